@@ -10,11 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pregao.operators import rules
 from pregao.plans import analytics as A
+from pregao.plans import charts as C
+from pregao.plans import exploration as X
+from pregao.plans import incremental as I
+from pregao.plans import profiling as P
+from pregao.plans import validation as V
 from pregao.plans import raw as R
 from pregao.plans import silver as S
 from pregao.plans import star as G
 from pregao.schemas import FACT_SCHEMA, SILVER_COLUMNS
+from pregao.session import new_run_dir
 from pregao.sources.store import derived_dir, is_complete, snapshot_key, write_parquet
 from pregao.sources.tables import Inputs
 
@@ -246,3 +253,213 @@ def search_supplier(spark, folder):
 
 def named_metrics(spark, folder):
     return A.named_metrics(star(spark, folder))
+
+
+def approx_value_percentiles(spark, folder):
+    return P.approx_value_percentiles(silver_contracts(spark, folder))
+
+
+# chart tables
+
+
+def type_year_pivot(spark, folder):
+    return C.type_year_pivot(star(spark, folder))
+
+
+def top_buyers_by_name(spark, folder):
+    return C.top_buyers_by_name(star(spark, folder))
+
+
+def pareto_by_name(spark, folder):
+    return C.pareto_by_name(star(spark, folder))
+
+
+def seasonality_all_values(spark, folder):
+    return C.seasonality_all_values(star(spark, folder))
+
+
+def boxplot_by_type(spark, folder):
+    return C.boxplot_by_type(star(spark, folder))
+
+
+def delay_distribution(spark, folder):
+    return C.delay_distribution(star(spark, folder))
+
+
+def buyer_top_suppliers(spark, folder):
+    return C.buyer_top_suppliers(star(spark, folder))
+
+
+def ticket_heatmap(spark, folder):
+    return C.ticket_heatmap(star(spark, folder))
+
+
+# exploration over silver
+
+
+def exploration_base(spark, folder):
+    return X.exploration_base(silver_contracts(spark, folder))
+
+
+def log_boxplot_by_year(spark, folder):
+    return X.log_boxplot_by_year(X.exploration_base(silver_contracts(spark, folder)))
+
+
+def log_histogram(spark, folder):
+    return X.log_histogram(X.exploration_base(silver_contracts(spark, folder)))
+
+
+def top_suppliers_dual(spark, folder):
+    return X.top_suppliers_dual(X.exploration_base(silver_contracts(spark, folder)))
+
+
+def monthly_series(spark, folder):
+    return X.monthly_series(X.exploration_base(silver_contracts(spark, folder)))
+
+
+def correlation_matrix(spark, folder):
+    return X.correlation_matrix(X.exploration_base(silver_contracts(spark, folder)))
+
+
+# quality profile
+
+
+def profile_overview(spark, folder):
+    return P.profile_overview(silver_contracts(spark, folder))
+
+
+def column_types(spark, folder):
+    return P.column_types(silver_contracts(spark, folder))
+
+
+def missing_profile(spark, folder):
+    return P.missing_profile(silver_contracts(spark, folder))
+
+
+def sentinel_zero_profile(spark, folder):
+    return P.sentinel_zero_profile(silver_contracts(spark, folder))
+
+
+def describe_values(spark, folder):
+    return P.describe_values(silver_contracts(spark, folder))
+
+
+def yearly_profile(spark, folder):
+    return P.yearly_profile(silver_contracts(spark, folder))
+
+
+def top_types(spark, folder):
+    return P.top_types(silver_contracts(spark, folder))
+
+
+def quality_issues(spark, folder):
+    return P.quality_issues(silver_contracts(spark, folder))
+
+
+def silver_quality_report(spark, folder):
+    return P.silver_quality_report(silver_contracts(spark, folder))
+
+
+# validation
+
+
+def _view(spark, folder):
+    return R.validation_view(inputs(spark, folder).contratos_bronze)
+
+
+def expect_not_null(spark, folder):
+    return rules.evaluate(_view(spark, folder), [rules.NotNull("numeroControlePNCP")])
+
+
+def expect_regex(spark, folder):
+    return rules.evaluate(_view(spark, folder), [rules.MatchRegex("orgaoEntidade_cnpj", regex=V.CNPJ_PATTERN)])
+
+
+def expect_between(spark, folder):
+    return rules.evaluate(_view(spark, folder), [rules.Between("valorGlobal", min_value=0, max_value=2e10)])
+
+
+def expect_in_set(spark, folder):
+    return rules.evaluate(_view(spark, folder), [rules.InSet("tipoPessoa", values=V.PERSON_TYPES)])
+
+
+def expect_unique(spark, folder):
+    return rules.evaluate(_view(spark, folder), [rules.Unique("numeroControlePNCP")])
+
+
+def expect_column_exists(spark, folder):
+    return rules.column_exists(_view(spark, folder), "niFornecedor")
+
+
+def bronze_validation_lenient(spark, folder):
+    return V.bronze_validation_lenient(inputs(spark, folder).contratos_bronze)
+
+
+def bronze_validation_strict(spark, folder):
+    return V.bronze_validation_strict(inputs(spark, folder).contratos_bronze)
+
+
+def bronze_validation_fifteen_rules(spark, folder):
+    return V.bronze_validation_fifteen_rules(inputs(spark, folder).contratos_bronze)
+
+
+def validation_summary(spark, folder):
+    raw = inputs(spark, folder).contratos_bronze
+    return rules.summary(V.bronze_validation_lenient(raw), V.lenient_rows(raw))
+
+
+def unexpected_values(spark, folder):
+    raw = inputs(spark, folder).contratos_bronze
+    rows = V.lenient_rows(raw)
+    suite = V.lenient_rules()
+    return rules.unexpected_values(rows, suite, rules.evaluate(rows, suite))
+
+
+# bookkeeping and incremental loads
+
+
+def ingest_manifest(spark, folder):
+    return I.ingest_manifest(inputs(spark, folder).paginas_bronze)
+
+
+def refresh_plan(spark, folder):
+    t = inputs(spark, folder)
+    return I.refresh_plan(t.manifestos, t.consultas_api)
+
+
+def pending_months(spark, folder):
+    t = inputs(spark, folder)
+    return I.pending_months(t.contratos_bronze, t.carregamentos, "silver")
+
+
+def _warehouse(spark, label):
+    return I.Warehouse(spark, new_run_dir(spark, label))
+
+
+def silver_incremental_build(spark, folder):
+    t = inputs(spark, folder)
+    return I.silver_incremental_build(t.contratos_bronze, t.carregamentos, _warehouse(spark, "silver"))
+
+
+def silver_parquet_scan(spark, folder):
+    t = inputs(spark, folder)
+    wh = _warehouse(spark, "silver")
+    I.silver_incremental_build(t.contratos_bronze, t.carregamentos.where("false"), wh)
+    return I.read_silver(spark, wh.root)
+
+
+def gold_incremental_load(spark, folder):
+    t = inputs(spark, folder)
+    return I.gold_incremental_load(
+        t.contratos_bronze, t.carregamentos, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold,
+        _warehouse(spark, "gold"),
+    )
+
+
+def late_month_refresh(spark, folder):
+    t = inputs(spark, folder)
+    wh = _warehouse(spark, "refresh")
+    none = t.carregamentos.where("false")
+    I.silver_incremental_build(t.contratos_bronze, none, wh)
+    I.gold_incremental_load(t.contratos_bronze, none, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold, wh)
+    return I.late_month_refresh(t.contratos_bronze, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold, wh)

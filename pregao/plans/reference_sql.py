@@ -1,0 +1,33 @@
+"""DuckDB SQL that states what some queries return, used to test them.
+
+Each query's SQL lives in sql/<query>.sql. Files may start with the line
+`-- base: <name>`, which prepends sql/<name>.sql (shared CTEs such as the
+silver clean) to the query's text.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def _load(name: str) -> str:
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    first = text.splitlines()[0] if text else ""
+    if first.startswith("-- base:"):
+        bases = [b.strip() for b in first[len("-- base:"):].split(",")]
+        prefix = ",\n".join(_load(b).strip().removeprefix("WITH ").rstrip(",") for b in bases)
+        body = "\n".join(text.splitlines()[1:]).strip()
+        if body.upper().startswith("WITH "):
+            return f"WITH {prefix},\n{body[5:]}"
+        return f"WITH {prefix}\n{body}"
+    return text
+
+
+def query(name: str) -> str:
+    return _load(name)
+
+
+def all_queries() -> dict[str, str]:
+    return {p.stem: _load(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}

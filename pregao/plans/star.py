@@ -231,62 +231,88 @@ def fact_contracts(silver: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, labe
 _FK_COLUMNS = ["orgao_entidade_id", "cnpj_contratada", "id_modalidade", "id_situacao", *DATE_COLUMNS]
 
 
-def dimension_key_months(
-    silver: DataFrame,
-    calendar: DataFrame,
-    fact: DataFrame,
-    stored_types: DataFrame | None,
-    stored_buyers: DataFrame | None,
-    stored_suppliers: DataFrame | None,
-) -> DataFrame:
-    """(chave, valor, desde): the first month from which each dimension key exists.
+def key_contributions(silver: DataFrame, fact: DataFrame) -> DataFrame:
+    """(chave, valor, mes): the dimension keys each collection month adds.
 
-    Stored keys and default calendar days exist from the start ('000000').
-    A key introduced by a month exists in the dimensions as they stand
-    after that month.
+    Buyers and suppliers: every key seen in the month. Contract types and
+    statuses: ids whose first row in the month has a non-blank name.
+    Calendar: the dates the month's facts use.
     """
-    start = F.lit("000000")
 
-    def picks_first(id_col: Column, name: Column | None, chave: str) -> DataFrame:
-        rows = silver.select(id_col.alias("_key"), F.col("ano_mes_coleta").alias("_mes"), "pagina", "posicao",
-                             (name if name is not None else F.lit("x")).alias("_name"))
-        rows = rows.where(F.col("_key").isNotNull())
+    def seen(key: Column, name: Column | None, chave: str) -> DataFrame:
+        rows = silver.select(
+            key.alias("_key"), F.col("ano_mes_coleta").alias("_mes"), "pagina", "posicao",
+            (name if name is not None else F.lit("x")).alias("_name"),
+        ).where(F.col("_key").isNotNull())
         if name is not None:
             rows = keep_first(rows, ["_key", "_mes"], FIRST_IN_MONTH).where(F.col("_name").isNotNull())
-        return rows.groupBy("_key").agg(F.min("_mes").alias("desde")).select(
-            F.lit(chave).alias("chave"), F.col("_key").cast("string").alias("valor"), "desde"
-        )
+        return rows.select(F.lit(chave).alias("chave"), F.col("_key").cast("string").alias("valor"), F.col("_mes").alias("mes"))
+
+    def code(c: str) -> Column:
+        return F.when(F.col(c) != 0, F.col(c)).try_cast("int")
 
     parts = [
-        picks_first(bounded_text(F.col("orgao_entidade_id"), 50), None, "orgao_entidade_id"),
-        picks_first(bounded_text(F.col("cnpj_contratada"), 14), None, "cnpj_contratada"),
-        picks_first(
-            F.when(F.col("modalidade_id") != 0, F.col("modalidade_id")).try_cast("int"),
-            bounded_text(F.col("modalidade_nome"), 100),
-            "id_modalidade",
-        ),
-        picks_first(
-            F.when(F.col("situacao_contrato_id") != 0, F.col("situacao_contrato_id")).try_cast("int"),
-            bounded_text(F.col("situacao_contrato_nome"), 100),
-            "id_situacao",
-        ),
+        seen(bounded_text(F.col("orgao_entidade_id"), 50), None, "orgao_entidade_id"),
+        seen(bounded_text(F.col("cnpj_contratada"), 14), None, "cnpj_contratada"),
+        seen(code("modalidade_id"), bounded_text(F.col("modalidade_nome"), 100), "id_modalidade"),
+        seen(code("situacao_contrato_id"), bounded_text(F.col("situacao_contrato_nome"), 100), "id_situacao"),
     ]
+    days = fact.select(F.col("ano_mes_coleta").alias("mes"), F.explode(F.array(*[F.col(c) for c in DATE_COLUMNS])).alias("d"))
+    days = days.where(F.col("d").isNotNull())
+    for c in DATE_COLUMNS:
+        parts.append(days.select(F.lit(c).alias("chave"), F.col("d").cast("string").alias("valor"), "mes"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
+def stored_keys(
+    calendar: DataFrame | None,
+    stored_types: DataFrame | None = None,
+    stored_buyers: DataFrame | None = None,
+    stored_suppliers: DataFrame | None = None,
+    stored_statuses: DataFrame | None = None,
+) -> DataFrame | None:
+    """(chave, valor) of keys the dimensions hold before any month loads."""
+    parts = []
     if stored_types is not None:
-        parts.append(stored_types.select(F.lit("id_modalidade").alias("chave"), F.col("id_modalidade").cast("int").cast("string").alias("valor"), start.alias("desde")))
+        parts.append(stored_types.select(F.lit("id_modalidade").alias("chave"), F.col("id_modalidade").cast("int").cast("string").alias("valor")))
+    if stored_statuses is not None:
+        parts.append(stored_statuses.select(F.lit("id_situacao").alias("chave"), F.col("id_situacao").cast("int").cast("string").alias("valor")))
     if stored_buyers is not None:
-        parts.append(stored_buyers.select(F.lit("orgao_entidade_id").alias("chave"), F.col("orgao_entidade_id").alias("valor"), start.alias("desde")))
+        parts.append(stored_buyers.select(F.lit("orgao_entidade_id").alias("chave"), F.col("orgao_entidade_id").alias("valor")))
     if stored_suppliers is not None:
-        parts.append(stored_suppliers.select(F.lit("cnpj_contratada").alias("chave"), F.col("cnpj_contratada").alias("valor"), start.alias("desde")))
-    fact_days = fact.select(
-        "ano_mes_coleta", F.explode(F.array(*[F.col(c) for c in DATE_COLUMNS])).alias("d")
-    ).where(F.col("d").isNotNull()).groupBy("d").agg(F.min("ano_mes_coleta").alias("desde"))
-    for c in DATE_COLUMNS:
-        parts.append(calendar.select(F.lit(c).alias("chave"), F.col("id_data").cast("string").alias("valor"), start.alias("desde")))
-        parts.append(fact_days.select(F.lit(c).alias("chave"), F.col("d").cast("string").alias("valor"), "desde"))
-    keys = parts[0]
+        parts.append(stored_suppliers.select(F.lit("cnpj_contratada").alias("chave"), F.col("cnpj_contratada").alias("valor")))
+    if calendar is not None:
+        for c in DATE_COLUMNS:
+            parts.append(calendar.select(F.lit(c).alias("chave"), F.col("id_data").cast("string").alias("valor")))
+    if not parts:
+        return None
+    out = parts[0]
     for p in parts[1:]:
-        keys = keys.unionByName(p)
-    return keys.groupBy("chave", "valor").agg(F.min("desde").alias("desde"))
+        out = out.unionByName(p)
+    return out
+
+
+def dimension_key_months(
+    silver: DataFrame,
+    calendar: DataFrame,
+    fact: DataFrame,
+    stored_types: DataFrame | None,
+    stored_buyers: DataFrame | None,
+    stored_suppliers: DataFrame | None,
+) -> DataFrame:
+    """(chave, valor, desde): the first month from which each dimension key exists.
+
+    Stored keys and default calendar days exist from the start ('000000').
+    A key a month adds exists in the dimensions as they stand after that month.
+    """
+    contrib = key_contributions(silver, fact).select("chave", "valor", F.col("mes").alias("desde"))
+    stored = stored_keys(calendar, stored_types, stored_buyers, stored_suppliers)
+    if stored is not None:
+        contrib = contrib.unionByName(stored.withColumn("desde", F.lit("000000")))
+    return contrib.groupBy("chave", "valor").agg(F.min("desde").alias("desde"))
 
 
 def fact_key_usage(fact: DataFrame) -> DataFrame:
