@@ -463,3 +463,33 @@ def late_month_refresh(spark, folder):
     I.silver_incremental_build(t.contratos_bronze, none, wh)
     I.gold_incremental_load(t.contratos_bronze, none, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold, wh)
     return I.late_month_refresh(t.contratos_bronze, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold, wh)
+
+
+# streaming
+
+
+def streaming_silver_ingest(spark, folder):
+    from pregao.streaming import ingest
+
+    root = new_run_dir(spark, "stream-silver")
+    q = ingest.start_silver_ingest(ingest.read_raw_stream(spark, folder, "contratos_bronze.parquet"), root)
+    q.awaitTermination()
+    return ingest.silver_from_kept(spark, root)
+
+
+def streaming_monthly_totals(spark, folder):
+    from pregao.streaming import ingest
+
+    root = new_run_dir(spark, "stream-totals")
+    q = ingest.start_monthly_totals(ingest.read_raw_stream(spark, folder, "contratos_bronze.parquet"), root)
+    q.awaitTermination()
+    return ingest.read_monthly_totals(spark, root)
+
+
+def streaming_page_manifest(spark, folder):
+    from pregao.streaming import ingest
+
+    root = new_run_dir(spark, "stream-manifest")
+    q = ingest.start_page_manifest(ingest.read_page_stream(spark, folder, "paginas_bronze.parquet"), root)
+    q.awaitTermination()
+    return ingest.read_manifest(spark, root)

@@ -84,8 +84,11 @@ def silver_with_lineage(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) ->
     Dimension picks need the raw position, so this is the shared base of
     the silver table and of the star schema.
     """
-    flat = flatten_records(raw)
-    first = dedup_keep_first(flat)
+    return clean_first_copies(dedup_keep_first(flatten_records(raw)), run_ts)
+
+
+def clean_first_copies(first: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Everything after the first-copy rule: strings, numbers, cap, lineage, dates."""
     typed = coerce_numbers(clean_strings(first))
     capped = _under_cap(typed)
     lineage = capped.withColumns(
