@@ -63,7 +63,7 @@ def silver_lineage(spark: SparkSession, folder: str) -> DataFrame:
 def star(spark: SparkSession, folder: str) -> G.Star:
     """The gold star over all months, from the raw records and the stored dimensions."""
     out = _stored(spark, folder)
-    fact = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/fato_contratos")
+    fact = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/fato_contratos").select(*FACT_SCHEMA.fieldNames())
     r = {t: spark.read.parquet(f"{out}/{t}") for t in STAR_TABLES[1:]}
     return G.Star(
         fact=fact,

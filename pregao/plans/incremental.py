@@ -193,6 +193,7 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(full).option("ignoreCorruptFiles", "true").parquet(self.path(table))
         cur = self.current(camada)
+        # The load log has one row per month and layer, so the current-load table is small.
         return rows.join(F.broadcast(cur), ["ano_mes_coleta", "carga"], "left_semi").select(*cols)
 
     def read_dim(self, name: str, fallback: DataFrame | None) -> DataFrame | None:

@@ -1,8 +1,10 @@
-"""DuckDB SQL that states what some queries return, used to test them.
+"""DuckDB SQL that states what queries return, used to test the Spark jobs.
 
-Each query's SQL lives in sql/<query>.sql. Files may start with the line
-`-- base: <name>`, which prepends sql/<name>.sql (shared CTEs such as the
-silver clean) to the query's text.
+Each query's SQL lives in sql/<query>.sql. A file may start with the line
+`-- base: <name>[, <name>]`; the named files in sql/ hold shared common
+table expressions (the silver clean, the star) and are placed in front of
+the query's text, which then continues the WITH list with `, name AS (...)`
+or goes straight to its SELECT.
 """
 
 from __future__ import annotations
@@ -12,22 +14,27 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def _load(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
-    first = text.splitlines()[0] if text else ""
-    if first.startswith("-- base:"):
-        bases = [b.strip() for b in first[len("-- base:"):].split(",")]
-        prefix = ",\n".join(_load(b).strip().removeprefix("WITH ").rstrip(",") for b in bases)
-        body = "\n".join(text.splitlines()[1:]).strip()
-        if body.upper().startswith("WITH "):
-            return f"WITH {prefix},\n{body[5:]}"
-        return f"WITH {prefix}\n{body}"
-    return text
+def _body(name: str) -> tuple[list[str], str]:
+    lines = (SQL_DIR / f"{name}.sql").read_text().splitlines()
+    bases: list[str] = []
+    while lines and lines[0].startswith("--"):
+        if lines[0].startswith("-- base:"):
+            bases = [b.strip() for b in lines[0][len("-- base:"):].split(",")]
+        lines = lines[1:]
+    return bases, "\n".join(lines).strip()
 
 
 def query(name: str) -> str:
-    return _load(name)
+    bases, body = _body(name)
+    if not bases:
+        return body
+    ctes = []
+    for b in bases:
+        _, text = _body(b)
+        ctes.append(text.removeprefix("WITH ").strip())
+    prefix = "WITH " + ",\n".join(ctes)
+    return f"{prefix}\n{body}"
 
 
 def all_queries() -> dict[str, str]:
-    return {p.stem: _load(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+    return {p.stem: query(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
