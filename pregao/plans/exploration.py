@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pregao.functions.money import exact_sum
 from pregao.operators.quantiles import box_stats, exact_median
 
 DEFAULT_AS_OF = dt.date(2026, 3, 21)
@@ -85,7 +86,7 @@ def _cut_label(name: Column, n: int = 35) -> Column:
 def top_suppliers_dual(base: DataFrame, n: int = 20) -> DataFrame:
     """Top n supplier names by total value and by contract count (individuals included)."""
     per_name = base.where(F.col("nome_contratada") != "").groupBy("nome_contratada").agg(
-        F.sum("valor_global").alias("valor_total"), F.count(F.lit(1)).alias("n_contratos")
+        exact_sum(F.col("valor_global")).alias("valor_total"), F.count(F.lit(1)).alias("n_contratos")
     )
 
     def ranking(criterio: str, key: str) -> DataFrame:
@@ -105,7 +106,7 @@ def top_suppliers_dual(base: DataFrame, n: int = 20) -> DataFrame:
 def monthly_series(base: DataFrame) -> DataFrame:
     """Sum and count of values per signing month; months without contracts are absent."""
     return base.groupBy("mes_ano").agg(
-        F.sum("valor_global").alias("valor_total"), F.count(F.lit(1)).cast("bigint").alias("n_contratos")
+        exact_sum(F.col("valor_global")).alias("valor_total"), F.count(F.lit(1)).cast("bigint").alias("n_contratos")
     ).orderBy("mes_ano")
 
 

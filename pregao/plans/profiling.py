@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pregao.functions.money import round_ratio
+from pregao.functions.money import exact_mean, exact_sum, round_ratio
 from pregao.functions.text import strip_ws
 from pregao.operators.quantiles import exact_median, exact_quantiles
 
@@ -106,8 +106,8 @@ def describe_values(silver: DataFrame) -> DataFrame:
     rows = filtered(silver)
     stats = rows.agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
-        (F.sum("valor_global") / 1e9).alias("soma_bilhoes"),
-        F.avg("valor_global").alias("media"),
+        (exact_sum(F.col("valor_global")) / 1e9).alias("soma_bilhoes"),
+        exact_mean(F.col("valor_global")).alias("media"),
         F.stddev_samp("valor_global").alias("desvio"),
         F.min("valor_global").alias("minimo"),
         F.max("valor_global").alias("maximo"),
@@ -136,8 +136,8 @@ def yearly_profile(silver: DataFrame) -> DataFrame:
     )
     stats = rows.groupBy("ano").agg(
         F.count(F.lit(1)).cast("bigint").alias("qtd"),
-        (F.sum("valor_global") / 1e9).alias("bilhoes"),
-        F.avg("valor_global").alias("media"),
+        (exact_sum(F.col("valor_global")) / 1e9).alias("bilhoes"),
+        exact_mean(F.col("valor_global")).alias("media"),
     )
     med = exact_median(rows, ["ano"], "valor_global").drop("n")
     return stats.join(med, "ano").select("ano", "qtd", "bilhoes", "media", "mediana").orderBy("ano")
@@ -146,7 +146,7 @@ def yearly_profile(silver: DataFrame) -> DataFrame:
 def top_types(silver: DataFrame, n: int = 10) -> DataFrame:
     """The n most frequent contract type names among filtered rows ('' is a group)."""
     per = filtered(silver).groupBy("modalidade_nome").agg(
-        F.count(F.lit(1)).cast("bigint").alias("qtd"), (F.sum("valor_global") / 1e9).alias("bilhoes")
+        F.count(F.lit(1)).cast("bigint").alias("qtd"), (exact_sum(F.col("valor_global")) / 1e9).alias("bilhoes")
     )
     return per.orderBy(F.col("qtd").desc(), F.col("modalidade_nome")).limit(n)
 

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pregao.functions.money import exact_sum
 from pregao.plans.incremental import manifest_from_status, page_status
 from pregao.plans.raw import flatten_records
 from pregao.plans.silver import DEFAULT_RUN_TS, clean_first_copies, dedup_keep_first
@@ -85,7 +86,7 @@ def monthly_totals(silver: DataFrame) -> DataFrame:
     return (
         silver.where(F.col("valor_global") > 0)
         .groupBy("ano_mes_coleta")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("qtd"), F.sum("valor_global").alias("valor_total"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("qtd"), exact_sum(F.col("valor_global")).alias("valor_total"))
     )
 
 
