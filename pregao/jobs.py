@@ -493,3 +493,9 @@ def streaming_page_manifest(spark, folder):
     q = ingest.start_page_manifest(ingest.read_page_stream(spark, folder, "paginas_bronze.parquet"), root)
     q.awaitTermination()
     return ingest.read_manifest(spark, root)
+
+
+def analytics_api_workload(spark, folder):
+    from pregao.plans import api
+
+    return api.workload(star(spark, folder))
