@@ -499,3 +499,12 @@ def analytics_api_workload(spark, folder):
     from pregao.plans import api
 
     return api.workload(star(spark, folder))
+
+
+def bronze_month_collection(spark, folder):
+    """Collect every month through the table-backed transport over the landed page table."""
+    from pregao.plans import collection
+
+    out = new_run_dir(spark, "collection")
+    options = {"transport": "table", "path": f"{folder}/paginas_bronze.parquet"}
+    return collection.bronze_month_collection(spark, out, options)
