@@ -451,7 +451,7 @@ def silver_parquet_scan(spark, folder):
 def gold_incremental_load(spark, folder):
     t = inputs(spark, folder)
     return I.gold_incremental_load(
-        t.contratos_bronze, t.carregamentos, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold,
+        silver_lineage(spark, folder), t.carregamentos, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold,
         _warehouse(spark, "gold"),
     )
 
@@ -461,7 +461,7 @@ def late_month_refresh(spark, folder):
     wh = _warehouse(spark, "refresh")
     none = t.carregamentos.where("false")
     I.silver_incremental_build(t.contratos_bronze, none, wh)
-    I.gold_incremental_load(t.contratos_bronze, none, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold, wh)
+    I.gold_incremental_load(silver_lineage(spark, folder), none, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold, wh)
     return I.late_month_refresh(t.contratos_bronze, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold, wh)
 
 

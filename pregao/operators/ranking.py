@@ -39,10 +39,17 @@ def group_key(cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
+PARTITIONS_CONF = "pregao.positions.partitions"
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
+    """Range partitions for numbering: the argument, else the session setting
+    pregao.positions.partitions, else spark.sql.shuffle.partitions. Large
+    inputs should set it so one partition holds about a gigabyte."""
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    conf = df.sparkSession.conf
+    return int(conf.get(PARTITIONS_CONF, None) or conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def positions_within(df: DataFrame, order_cols: Sequence[str], partitions: int | None = None) -> tuple[DataFrame, DataFrame]:

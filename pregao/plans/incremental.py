@@ -301,7 +301,7 @@ def _accepted_months(req: DataFrame, contrib: DataFrame, months: list[str]) -> s
 
 
 def gold_incremental_load(
-    raw: DataFrame,
+    silver_all: DataFrame,
     loads: DataFrame,
     stored_types: DataFrame,
     stored_buyers: DataFrame,
@@ -312,16 +312,16 @@ def gold_incremental_load(
 ) -> DataFrame:
     """Load pending silver months into the star; a month failing integrity is rejected whole.
 
-    Months load in order on the star left by earlier accepted months.
-    Dimensions and the calendar are written (as new versions) before the
-    facts; the load log marks accepted months last. Returns the fact rows
-    this run added.
+    silver_all is the silver layer with the page and position of each raw
+    row (silver_with_lineage). Months load in order on the star left by
+    earlier accepted months. Dimensions and the calendar are written (as
+    new versions) before the facts; the load log marks accepted months
+    last. Returns the fact rows this run added.
     """
-    spark = raw.sparkSession
+    spark = silver_all.sparkSession
     held = loads.where(F.col("camada") == "gold").select("ano_mes_coleta").unionByName(
         warehouse.log().where(F.col("camada") == "gold").select("ano_mes_coleta")
     )
-    silver_all = silver_with_lineage(raw, run_ts)
     months_df = silver_all.select("ano_mes_coleta").distinct().join(held, "ano_mes_coleta", "left_anti")
     months = sorted(r[0] for r in months_df.collect())
     types0 = warehouse.read_dim("dim_modalidades", stored_types)

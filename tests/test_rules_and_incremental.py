@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pregao.operators import rules
 from pregao.plans import incremental as I
-from pregao.plans.silver import silver_contracts
+from pregao.plans.silver import silver_contracts, silver_with_lineage
 from pregao.session import new_run_dir
 from tests.rows import raw_frame, record
 
@@ -72,9 +72,10 @@ def test_gold_load_rejects_month_with_orphan_type_and_refresh_replaces(spark):
     buyers = spark.createDataFrame([], "orgao_entidade_id string, nome_orgao string, codigo_unidade string, nome_unidade string")
     sups = spark.createDataFrame([], "cnpj_contratada string, nome_contratada string, nome_razao_social string, ni_fornecedor string")
     wh = I.Warehouse(spark, new_run_dir(spark, "test-gold"))
-    added = I.gold_incremental_load(raw, none, types, buyers, sups, wh)
+    sl = silver_with_lineage(raw)
+    added = I.gold_incremental_load(sl, none, types, buyers, sups, wh)
     assert sorted(r.ano_mes_coleta for r in added.collect()) == ["202401", "202403"]
-    assert I.gold_incremental_load(raw, none, types, buyers, sups, wh).count() == 0
+    assert I.gold_incremental_load(sl, none, types, buyers, sups, wh).count() == 0
     refreshed = raw.where(F.col("mes_coleta") != "2024_03")
     out = I.late_month_refresh(refreshed, types, buyers, sups, wh, months=["202403"])
     assert out.count() == 0
