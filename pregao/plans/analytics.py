@@ -433,7 +433,7 @@ def named_metrics(star: Star, by: Sequence[str] = (), where: str | Column | None
     measures = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("total_contratos"),
         F.sum(_v()).cast("decimal(38,2)").alias("valor_global_sum"),
-        F.avg(_v().cast("double")).alias("valor_global_avg"),
+        (F.sum(_v()) / F.count(_v())).cast("double").alias("valor_global_avg"),
         F.count_distinct("cnpj_contratada").cast("bigint").alias("fornecedores_distintos"),
         F.count_distinct("orgao_entidade_id").cast("bigint").alias("orgaos_distintos"),
     )

@@ -19,14 +19,15 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pregao.plans import star as G
 from pregao.plans.raw import page_record_count
 from pregao.plans.silver import DEFAULT_RUN_TS, silver_with_lineage
-from pregao.schemas import FACT_SCHEMA, SILVER_COLUMNS
+from pregao.schemas import FACT_SCHEMA, SILVER_COLUMNS, struct_of
 from pregao.sources.store import write_parquet
 
 DEFAULT_AS_OF = dt.date(2026, 3, 21)
@@ -166,16 +167,16 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _exists(self, *parts: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(*parts))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+    def _read(self, schema: T.StructType, *parts: str) -> DataFrame | None:
+        """The Parquet table at a path under the root, or None when nothing was written there yet."""
+        try:
+            return self.spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(self.path(*parts))
+        except AnalysisException:
+            return None
 
     def log(self) -> DataFrame:
-        if not self._exists("cargas"):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("cargas"))
+        rows = self._read(LOG_SCHEMA, "cargas")
+        return rows if rows is not None else self.spark.createDataFrame([], LOG_SCHEMA)
 
     def append_log(self, rows: DataFrame) -> None:
         rows.select(*[f.name for f in LOG_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(self.path("cargas"))
@@ -189,9 +190,9 @@ class Warehouse:
         """Rows of the current carga of every logged month of a month-partitioned table."""
         full = T.StructType(list(schema.fields) + [T.StructField("carga", T.StringType())])
         cols = [f.name for f in schema.fields]
-        if not self._exists(table):
+        rows = self._read(full, table)
+        if rows is None:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(full).option("ignoreCorruptFiles", "true").parquet(self.path(table))
         cur = self.current(camada)
         # The load log has one row per month and layer, so the current-load table is small.
         return rows.join(F.broadcast(cur), ["ano_mes_coleta", "carga"], "left_semi").select(*cols)
@@ -207,13 +208,7 @@ def _new_carga() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-SILVER_SCHEMA_WITH_LINEAGE = T.StructType(
-    [
-        *[T.StructField(n, {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(), "timestamp_ntz": T.TimestampNTZType()}[t]) for n, t in SILVER_COLUMNS],
-        T.StructField("pagina", T.IntegerType()),
-        T.StructField("posicao", T.IntegerType()),
-    ]
-)
+SILVER_SCHEMA_WITH_LINEAGE = struct_of(SILVER_COLUMNS + [("pagina", "int"), ("posicao", "int")])
 
 
 def _write_months(wh: Warehouse, table: str, camada: str, rows: DataFrame, months: list[str], run_ts: dt.datetime) -> str:

@@ -1,0 +1,33 @@
+"""Export of the star to a relational database over JDBC.
+
+Dimensions are written before facts, so foreign keys resolve as rows
+arrive. Facts are written one collection month at a time, each month in
+one partition so that Spark's per-partition commit makes the month one
+transaction, in batches of `batch_size` rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from pregao.plans.star import Star
+
+BATCH_SIZE = 10_000
+
+DIMENSION_TABLES = [
+    ("dim_tempo", "calendar"),
+    ("dim_modalidades", "types"),
+    ("dim_situacoes", "statuses"),
+    ("dim_orgaos", "buyers"),
+    ("dim_fornecedores", "suppliers"),
+]
+
+
+def export_star(star: Star, url: str, properties: dict, months: list[str], batch_size: int = BATCH_SIZE, mode: str = "append") -> None:
+    """Write the dimensions, then the facts of each given month (yyyyMM) in its own transaction."""
+    opts = {**properties, "batchsize": str(batch_size), "isolationLevel": "READ_COMMITTED"}
+    for table, attr in DIMENSION_TABLES:
+        getattr(star, attr).write.mode(mode).jdbc(url, table, properties=opts)
+    for month in months:
+        rows = star.fact.where(F.col("ano_mes_coleta") == month).coalesce(1)
+        rows.write.mode("append").jdbc(url, "fato_contratos", properties=opts)

@@ -29,13 +29,13 @@ def snapshot_key(folder: str, names: list[str]) -> str:
     """A short key of the input files' paths, sizes and modification times."""
     h = hashlib.sha1(folder.encode())
     for name in names:
-        p = os.path.join(folder, f"{name}.parquet")
-        for root, _, files in sorted(os.walk(p)) if os.path.isdir(p) else [(os.path.dirname(p), None, [os.path.basename(p)])]:
-            for f in sorted(files):
-                fp = os.path.join(root, f)
-                if os.path.exists(fp):
-                    st = os.stat(fp)
-                    h.update(f"{fp}:{st.st_size}:{st.st_mtime_ns}".encode())
+        top = os.path.join(folder, f"{name}.parquet")
+        files = [top] if os.path.isfile(top) else sorted(
+            os.path.join(root, f) for root, _, fs in os.walk(top) for f in fs
+        )
+        for fp in files:
+            st = os.stat(fp)
+            h.update(f"{fp}:{st.st_size}:{st.st_mtime_ns}".encode())
     return h.hexdigest()[:16]
 
 
