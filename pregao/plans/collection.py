@@ -30,7 +30,7 @@ def _read_pages(spark: SparkSession, pages: list[tuple[str, int]], options: dict
 def collect_months(spark: SparkSession, months: list[str], options: dict) -> DataFrame:
     """Fetch every page of the given months ('YYYY_MM'): page 1 first, then the rest in parallel.
 
-    Only the per-month page counts reach the driver (one row per month).
+    Only the per-month page counts reach the Spark driver (one row per month).
     """
     first = _read_pages(spark, [(m, 1) for m in months], options).persist()
     counts = {r.mes_coleta: (r.total_paginas or 0) for r in first.select("mes_coleta", "total_paginas").collect()}

@@ -237,7 +237,7 @@ def silver_incremental_build(
     """Clean and write only the months silver does not hold yet; return the rows written.
 
     Held months are those in the given load log or already logged in the
-    warehouse. Only the month list reaches the driver.
+    warehouse. Only the month list reaches the Spark driver.
     """
     held = loads.where(F.col("camada") == "silver").select("ano_mes_coleta").unionByName(
         warehouse.log().where(F.col("camada") == "silver").select("ano_mes_coleta")

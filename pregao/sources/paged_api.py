@@ -9,7 +9,7 @@ executors download in parallel. Each fetch retries with exponential
 backoff; an empty body is an empty page; a page that still fails is
 returned with its HTTP status so the month's manifest records it.
 
-The transport is pluggable: `http` calls the service; `table` serves pages
+The transport is pluggable: `http` calls the service at option `url`; `table` serves pages
 from a Parquet table of landed page files (mes_coleta, pagina, conteudo),
 which lets collection run where the service is not reachable.
 """
@@ -24,7 +24,6 @@ from collections.abc import Iterator
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-DEFAULT_URL = "https://pncp.gov.br/api/consulta/v1/contratos"
 PAGE_SIZE = 500
 ATTEMPTS = 5
 RETRY_STATUS = {429, 500, 502, 503, 504}
@@ -88,7 +87,7 @@ class TableTransport:
 def make_transport(options: dict):
     kind = options.get("transport", "http")
     if kind == "http":
-        return HttpTransport(options.get("url", DEFAULT_URL))
+        return HttpTransport(options["url"])
     if kind == "table":
         return TableTransport(options["path"])
     raise ValueError(f"unknown transport {kind!r}")
