@@ -39,7 +39,7 @@ def _stored(spark: SparkSession, folder: str) -> str:
     Later jobs over the same inputs read the stored Parquet tables instead
     of re-deriving them. Returns the folder holding the tables.
     """
-    out = derived_dir(spark, "gold", snapshot_key(folder, STAR_INPUTS))
+    out = derived_dir(spark, "gold", snapshot_key(spark, folder, STAR_INPUTS))
     if all(is_complete(f"{out}/{t}") for t in ["silver", *STAR_TABLES]):
         return out
     t = inputs(spark, folder)

@@ -25,17 +25,20 @@ def is_complete(path: str) -> bool:
     return os.path.exists(os.path.join(local, "_SUCCESS"))
 
 
-def snapshot_key(folder: str, names: list[str]) -> str:
-    """A short key of the input files' paths, sizes and modification times."""
+def snapshot_key(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A short key of the input tables' files: names always, sizes and times when local.
+
+    Tables written by Spark name their files uniquely, so a rewrite of an
+    input changes the key even where file times are not at hand.
+    """
     h = hashlib.sha1(folder.encode())
     for name in names:
-        top = os.path.join(folder, f"{name}.parquet")
-        files = [top] if os.path.isfile(top) else sorted(
-            os.path.join(root, f) for root, _, fs in os.walk(top) for f in fs
-        )
-        for fp in files:
-            st = os.stat(fp)
-            h.update(f"{fp}:{st.st_size}:{st.st_mtime_ns}".encode())
+        for fp in sorted(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").inputFiles()):
+            h.update(fp.encode())
+            local = fp[len("file:"):] if fp.startswith("file:") else fp
+            if os.path.exists(local):
+                st = os.stat(local)
+                h.update(f":{st.st_size}:{st.st_mtime_ns}".encode())
     return h.hexdigest()[:16]
 
 

@@ -98,3 +98,34 @@ def test_refresh_plan_rules(spark):
     assert (plan["2025_08"].buscar, plan["2025_08"].idade_meses) == (False, 7)
     assert (plan["2025_09"].buscar, plan["2025_09"].motivo) == (True, "sem_manifesto")
     assert len(plan) == 63
+
+
+def _loads(spark, rows=()):
+    return spark.createDataFrame(list(rows), "camada string, ano_mes_coleta string, concluido_em timestamp_ntz, linhas bigint")
+
+
+def test_stopped_run_leaves_nothing_visible_and_month_by_month_equals_one_run(spark):
+    recs = [
+        # made-up records over three months, with a repeated copy
+        record(m, 1, i, numeroControlePNCP=f"C{i % 4}", valorGlobal=str(i + 1))
+        for i, m in enumerate(["2024_01", "2024_01", "2024_02", "2024_03", "2024_03", "2024_03"])
+    ]
+    raw = raw_frame(spark, recs)
+    whole = I.Warehouse(spark, new_run_dir(spark, "test-whole"))
+    I.silver_incremental_build(raw, _loads(spark), whole)
+    expected = sorted(tuple(r) for r in I.read_silver(spark, whole.root).collect())
+
+    stepwise = I.Warehouse(spark, new_run_dir(spark, "test-steps"))
+    # a run that wrote data for 2024_01 but stopped before logging it
+    silver_with_lineage(raw.where(F.col("mes_coleta") == "2024_01")).withColumn("carga", F.lit("lost")).write.partitionBy(
+        "ano_mes_coleta", "carga"
+    ).parquet(stepwise.path("silver"))
+    assert I.read_silver(spark, stepwise.root).count() == 0
+    done = []
+    for month in ["2024_01", "2024_02", "2024_03"]:
+        held = [("silver", m, dt.datetime(2024, 1, 1), 0) for m in ["202401", "202402", "202403"] if m != month.replace("_", "") and m not in done]
+        I.silver_incremental_build(raw, _loads(spark, held), stepwise)
+        done.append(month.replace("_", ""))
+    got = sorted(tuple(r) for r in I.read_silver(spark, stepwise.root).collect())
+    assert got == expected
+    assert len(expected) == 6
