@@ -47,3 +47,8 @@ def parse_flexible_timestamp(c: Column) -> Column:
 def bounded_date(ts: Column, first_year: int = 2000, last_year: int = 2100) -> Column:
     """Date part of a timestamp when its year lies in [first_year, last_year], else NULL."""
     return F.when(F.year(ts).between(first_year, last_year), F.to_date(ts))
+
+
+def wall_time(ts) -> Column:
+    """A timestamp_ntz literal with the given wall-clock time, whatever the session time zone."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

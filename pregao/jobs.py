@@ -508,3 +508,7 @@ def bronze_month_collection(spark, folder):
     out = new_run_dir(spark, "collection")
     options = {"transport": "table", "path": f"{folder}/paginas_bronze.parquet"}
     return collection.bronze_month_collection(spark, out, options)
+
+
+def supplier_concentration(spark, folder):
+    return A.supplier_concentration(star(spark, folder))

@@ -473,3 +473,35 @@ def approx_distinct_by_year(star: Star, lg_config_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate("_hf").cast("double").alias("fornecedores_aprox"),
         F.hll_sketch_estimate("_ho").cast("double").alias("orgaos_aprox"),
     ).orderBy("ano")
+
+
+def supplier_concentration(star: Star, min_contratos: int = 1) -> DataFrame:
+    """Per buyer and signing year: how concentrated positive spending is among company suppliers.
+
+    hhi is the Herfindahl-Hirschman index, 10000 * sum of squared supplier
+    shares (10000 when one supplier takes everything), rounded to 2 places;
+    maior_pct is the largest supplier's share in percent. Shares are exact
+    ratios of cent totals. Contracts without a company supplier are left out.
+    """
+    rows = _positive(star.fact).where(F.col("data_assinatura").isNotNull() & F.col("cnpj_contratada").isNotNull())
+    cents = (F.sum(_v()) * 100).cast("decimal(38,0)")
+    per_supplier = rows.groupBy("orgao_entidade_id", _year().alias("ano"), "cnpj_contratada").agg(
+        F.count(F.lit(1)).alias("_n"), cents.alias("_c")
+    )
+    per_buyer = per_supplier.groupBy("orgao_entidade_id", "ano").agg(
+        F.sum("_n").alias("_n"),
+        F.count(F.lit(1)).alias("_f"),
+        F.sum("_c").alias("_t"),
+        F.sum(F.col("_c") * F.col("_c")).alias("_sq"),
+        F.max("_c").alias("_top"),
+    ).where(F.col("_n") >= min_contratos)
+    named = per_buyer.join(star.buyers.select("orgao_entidade_id", "nome_orgao"), "orgao_entidade_id", "left")
+    return named.select(
+        "orgao_entidade_id",
+        "nome_orgao",
+        "ano",
+        F.col("_n").cast("bigint").alias("qtd_contratos"),
+        F.col("_f").cast("bigint").alias("n_fornecedores"),
+        round_ratio(F.col("_sq") * 10000, F.col("_t") * F.col("_t"), 2).alias("hhi"),
+        round_ratio(F.col("_top") * 100, F.col("_t"), 2).alias("maior_pct"),
+    ).orderBy("orgao_entidade_id", "ano")

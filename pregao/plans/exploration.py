@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pregao.functions.dates import wall_time
 from pregao.functions.money import exact_sum
 from pregao.operators.quantiles import box_stats, exact_median
 
@@ -24,8 +25,8 @@ def exploration_base(silver: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
     rows = silver.where(
         d.isNotNull()
         & F.col("valor_global").between(1, 1e10)
-        & (d >= F.lit(dt.datetime(2021, 1, 1)).cast("timestamp_ntz"))
-        & (d < F.lit(dt.datetime(as_of.year + 1, 1, 1)).cast("timestamp_ntz"))
+        & (d >= wall_time(dt.datetime(2021, 1, 1)))
+        & (d < wall_time(dt.datetime(as_of.year + 1, 1, 1)))
     )
     return rows.withColumns(
         {"ano": F.year(d).cast("int"), "mes_ano": F.trunc(F.to_date(d), "month")}

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pregao.functions.dates import wall_time
 from pregao.plans import star as G
 from pregao.plans.raw import page_record_count
 from pregao.plans.silver import DEFAULT_RUN_TS, silver_with_lineage
@@ -224,7 +225,7 @@ def _write_months(wh: Warehouse, table: str, camada: str, rows: DataFrame, month
             F.lit(camada).alias("camada"),
             "ano_mes_coleta",
             F.lit(carga).alias("carga"),
-            F.lit(run_ts).cast("timestamp_ntz").alias("concluido_em"),
+            wall_time(run_ts).alias("concluido_em"),
             F.coalesce("linhas", F.lit(0)).cast("bigint").alias("linhas"),
         )
         wh.append_log(log)

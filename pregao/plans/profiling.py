@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pregao.functions.dates import wall_time
 from pregao.functions.money import exact_mean, exact_sum, round_ratio
 from pregao.functions.text import strip_ws
 from pregao.operators.quantiles import exact_median, exact_quantiles
@@ -163,7 +164,7 @@ def quality_issues(silver: DataFrame, missing: DataFrame | None = None) -> DataF
     cols = missing.where(F.col("pct") > 0).select(F.col("coluna").alias("problema"), "pct", level.alias("nivel"))
     d = F.col("data_assinatura")
     outside = _filtered_cond() & d.isNotNull() & (
-        (d < F.lit(dt.datetime(2021, 1, 1)).cast("timestamp_ntz")) | (d > F.lit(dt.datetime(2026, 12, 31)).cast("timestamp_ntz"))
+        (d < wall_time(dt.datetime(2021, 1, 1))) | (d > wall_time(dt.datetime(2026, 12, 31)))
     )
     dates = silver.agg(F.count_if(outside).alias("_bad"), F.count(F.lit(1)).alias("_rows")).where(F.col("_bad") > 0)
     pct = F.col("_bad") * 100.0 / F.col("_rows")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pregao.functions.dates import parse_flexible_timestamp
+from pregao.functions.dates import parse_flexible_timestamp, wall_time
 from pregao.functions.money import round_ratio
 from pregao.functions.numbers import amount_or_zero, id_or_zero
 from pregao.functions.text import clean_text
@@ -75,7 +75,7 @@ def value_cap_filter(df: DataFrame) -> DataFrame:
 
 
 def _lit_ts(run_ts: dt.datetime):
-    return F.lit(run_ts).cast("timestamp_ntz")
+    return wall_time(run_ts)
 
 
 def silver_with_lineage(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

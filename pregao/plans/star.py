@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.functions.dates import bounded_date
+from pregao.functions.dates import bounded_date, wall_time
 from pregao.functions.text import bounded_text
 from pregao.operators.picks import keep_first
 from pregao.operators.ranking import positions_within
@@ -203,7 +203,7 @@ def fact_rows(silver: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, label: st
         *[bounded_date(F.col(c)).alias(c) for c in DATE_COLUMNS],
         *[v.alias(k) for k, v in money.items()],
         bounded_text(F.col("ano_mes_coleta"), 6).alias("ano_mes_coleta"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("data_carga"),
+        wall_time(run_ts).alias("data_carga"),
         F.lit(label).alias("usuario_ingestao"),
     )
 
