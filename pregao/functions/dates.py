@@ -1,7 +1,8 @@
 """Date parsing that chooses the format per row.
 
 Raw dates arrive as yyyyMMdd, yyyy-MM-dd or yyyy-MM-ddTHH:mm:ss[.fraction]
-in the same column; anything else is not a date. Impossible calendar dates
+in the same column; anything else is not a date. Fractions beyond
+microseconds are cut. Impossible calendar dates
 give NULL instead of an error.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
 ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6})\d*)?$"
 
 
 def _part(c: Column, pattern: str, idx: int) -> Column:
@@ -37,9 +38,10 @@ def parse_flexible_timestamp(c: Column) -> Column:
     d = pick(3, 3, 3).cast("int")
     hh = F.when(is_dt, _part(c, ISO_DATETIME, 4).cast("int")).otherwise(F.lit(0))
     mi = F.when(is_dt, _part(c, ISO_DATETIME, 5).cast("int")).otherwise(F.lit(0))
-    ss = F.when(is_dt, _part(c, ISO_DATETIME, 6).cast("decimal(8,6)")).otherwise(
-        F.lit(0).cast("decimal(8,6)")
-    )
+    # Seconds with the fraction cut to microseconds.
+    frac = _part(c, ISO_DATETIME, 7)
+    seconds = F.concat(_part(c, ISO_DATETIME, 6), F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
+    ss = F.when(is_dt, seconds.cast("decimal(8,6)")).otherwise(F.lit(0).cast("decimal(8,6)"))
     ts = F.try_make_timestamp_ntz(y, m, d, hh, mi, ss)
     return F.when(is_compact | is_date | is_dt, ts)
 

@@ -444,7 +444,7 @@ def silver_incremental_build(spark, folder):
 def silver_parquet_scan(spark, folder):
     t = inputs(spark, folder)
     wh = _warehouse(spark, "silver")
-    I.silver_incremental_build(t.contratos_bronze, t.carregamentos.where("false"), wh)
+    I.silver_incremental_build(t.contratos_bronze, t.carregamentos, wh)
     return I.read_silver(spark, wh.root)
 
 

@@ -36,12 +36,12 @@ def test_amounts_and_ids(spark):
 
 
 def test_dates_choose_format_per_row(spark):
-    vals = ["20240115", "2024-01-15", "2024-01-15T10:20:30", "2024-01-15T10:20:30.5", "00000000",
+    vals = ["20240115", "2024-01-15", "2024-01-15T10:20:30", "2024-01-15T10:20:30.1234567", "00000000",
             "2024-02-30", "31/12/2023", "", "8406-05-01", "2024-01-15 10:20:30", None]
     out = [r[0] for r in one_col(spark, vals).select(parse_flexible_timestamp(F.col("s"))).collect()]
     assert out == [
         dt.datetime(2024, 1, 15), dt.datetime(2024, 1, 15), dt.datetime(2024, 1, 15, 10, 20, 30),
-        dt.datetime(2024, 1, 15, 10, 20, 30, 500000), None, None, None, None, dt.datetime(8406, 5, 1), None, None,
+        dt.datetime(2024, 1, 15, 10, 20, 30, 123456), None, None, None, None, dt.datetime(8406, 5, 1), None, None,
     ]
 
 
