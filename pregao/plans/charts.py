@@ -48,7 +48,8 @@ def type_year_pivot(star: Star, first_year: int = 2021, last_year: int = 2026) -
     types = [c for c in wide.columns if c != "ano"]
     if not types:
         return cells
-    long = wide.unpivot(["ano"], types, "modalidade", "valor_bilhoes")
+    # Type names become column names; quote them so dots or backticks in a name stay literal.
+    long = wide.unpivot(["ano"], [F.col("`" + t.replace("`", "``") + "`") for t in types], "modalidade", "valor_bilhoes")
     return long.select("ano", "modalidade", F.coalesce("valor_bilhoes", F.lit(0.0)).alias("valor_bilhoes"))
 
 

@@ -63,3 +63,16 @@ def test_far_years_stay_in_silver_and_calendar_grows(spark):
     assert fact["F1"].data_assinatura is None
     days = {r.id_data for r in star.calendar.collect()}
     assert dt.date(2035, 6, 30) in days and dt.date(2030, 12, 31) in days
+
+
+def test_type_year_pivot_fills_empty_cells_and_keeps_odd_names(spark):
+    from decimal import Decimal
+
+    fact = spark.createDataFrame(
+        [(1, Decimal("500000000.00"), dt.date(2024, 1, 1)), (2, Decimal("250000000.00"), dt.date(2025, 1, 1))],
+        "id_modalidade int, valor_global decimal(18,2), data_assinatura date",
+    )
+    types = spark.createDataFrame([(1, "Tipo A.1 `x`")], "id_modalidade int, nome_modalidade string")
+    star = G.Star(fact=fact, types=types, statuses=None, buyers=None, suppliers=None, calendar=None)
+    got = sorted(tuple(r) for r in C.type_year_pivot(star).collect())
+    assert got == [(2024, "N/I", 0.0), (2024, "Tipo A.1 `x`", 0.5), (2025, "N/I", 0.25), (2025, "Tipo A.1 `x`", 0.0)]
