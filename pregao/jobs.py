@@ -8,6 +8,8 @@ streams) use a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pregao.operators import rules
@@ -47,9 +49,13 @@ def _stored(spark: SparkSession, folder: str) -> str:
         write_parquet(S.silver_with_lineage(t.contratos_bronze), f"{out}/silver", mode="overwrite")
     sl = spark.read.parquet(f"{out}/silver")
     s = G.build_star(sl, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold)
-    write_parquet(s.fact, f"{out}/fato_contratos", ["ano_mes_coleta"], mode="overwrite")
-    for name, df in zip(STAR_TABLES[1:5], [s.types, s.statuses, s.buyers, s.suppliers]):
-        write_parquet(df.coalesce(1), f"{out}/{name}", mode="overwrite")
+    writes = [(s.fact, "fato_contratos", ["ano_mes_coleta"])] + [
+        (df.coalesce(1), name, None) for name, df in zip(STAR_TABLES[1:5], [s.types, s.statuses, s.buyers, s.suppliers])
+    ]
+    # The fact table and the dimensions depend only on silver: submit their jobs together.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(write_parquet, df, f"{out}/{name}", parts, "overwrite") for df, name, parts in writes]:
+            done.result()
     fact = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/fato_contratos")
     write_parquet(G.dim_calendar_extend(G.dim_calendar(spark), fact).coalesce(1), f"{out}/dim_tempo", mode="overwrite")
     return out
