@@ -25,6 +25,20 @@ from pregao.sources.store import is_complete, write_parquet
 
 PAGE_SCHEMA = "arquivo string, mes_coleta string, pagina int, gravado_em timestamp_ntz, conteudo string"
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose another store.
+
+    The first-copy state has one entry per (month, raw id), which grows with
+    the history; RocksDB keeps it on local disk instead of the JVM heap.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
 
 def _stream(spark: SparkSession, schema, folder: str, name_glob: str | None, files_per_batch: int) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -65,6 +79,7 @@ def first_copies_stream(raw_stream: DataFrame) -> DataFrame:
 
 def start_silver_ingest(raw_stream: DataFrame, root: str, available_now: bool = True):
     """Start the first-copy stream writing kept copies under root/kept; returns the query."""
+    use_rocksdb_state(raw_stream.sparkSession)
     q = (
         first_copies_stream(raw_stream)
         .writeStream.outputMode("update")
@@ -92,6 +107,7 @@ def monthly_totals(silver: DataFrame) -> DataFrame:
 
 def start_monthly_totals(raw_stream: DataFrame, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS):
     """First-copy stream whose sink also refreshes the running totals of the months each batch touched."""
+    use_rocksdb_state(raw_stream.sparkSession)
     kept_dir = f"{root}/kept"
     totals_dir = f"{root}/totals"
     keep = _batch_writer(kept_dir)
@@ -129,6 +145,7 @@ def read_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def start_page_manifest(page_stream: DataFrame, root: str):
     """Stream of landed files: each file counts once (state keyed by file name); month rows update per batch."""
+    use_rocksdb_state(page_stream.sparkSession)
     status = page_status(page_stream).dropDuplicates(["arquivo"])
     manifest = manifest_from_status(status)
     return (
