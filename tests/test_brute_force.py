@@ -62,9 +62,10 @@ def test_page_scan_matches_python_json(spark, data_root, sample):
     assert not only_spark and not only_python, (only_spark, only_python)
 
 
-def test_silver_from_page_files_matches_sql_over_python_records(spark, data_root, tmp_path):
+def test_silver_from_page_files_matches_sql_over_python_records(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     records = parse_pages(os.path.join(folder, "paginas_bronze.parquet"))
+
     def struct(names):
         return pa.struct([(n, pa.string()) for n in names])
 
