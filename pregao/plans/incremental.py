@@ -17,6 +17,7 @@ idempotent, and replacing a month (even by an empty one) needs no delete.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -170,6 +171,10 @@ class Warehouse:
 
     def _read(self, schema: T.StructType, *parts: str) -> DataFrame | None:
         """The Parquet table at a path under the root, or None when nothing was written there yet."""
+        path = self.path(*parts)
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if "://" not in local and not os.path.exists(local):
+            return None
         try:
             return self.spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(self.path(*parts))
         except AnalysisException:
