@@ -64,3 +64,37 @@ def test_rounding_and_ties_in_queries(spark):
     rows = A.supplier_pareto(star, 5).collect()
     assert [(r.rank, r.cnpj_contratada, r.pct_acumulado) for r in rows] == [(1, "S1", 80.0), (2, "S2", 80.0), (3, None, 100.0)]
     assert rows[0].nome == "S1"
+
+
+def test_integrity_violations_agree_with_sql(spark):
+    import duckdb
+
+    from pregao.plans import sql_statements
+    from tests.compare import diff
+
+    recs = [
+        # made-up records: type 5 only ever has a blank name, status 3 gets a name a month late
+        record("2024_01", 1, 0, numeroControlePNCP="A", valorGlobal="1", tipoContrato={"id": "5", "nome": " "}, situacaoContratoId="3"),
+        record("2024_02", 1, 0, numeroControlePNCP="B", valorGlobal="2", tipoContrato={"id": "1", "nome": "Um"},
+               situacaoContratoId="3", situacaoContratoNome="Ativo"),
+        record("2024_02", 1, 1, numeroControlePNCP="C", valorGlobal="3", tipoContrato={"id": "5", "nome": ""}),
+    ]
+    raw = raw_frame(spark, recs)
+    empty = {
+        "modalidades_gold": "id_modalidade bigint, nome_modalidade string",
+        "orgaos_gold": "orgao_entidade_id string, nome_orgao string, codigo_unidade string, nome_unidade string",
+        "fornecedores_gold": "cnpj_contratada string, nome_contratada string, nome_razao_social string, ni_fornecedor string",
+    }
+    stored = {k: spark.createDataFrame([], v) for k, v in empty.items()}
+    sl = silver_with_lineage(raw)
+    got = G.integrity_check(sl, G.fact_contracts(sl), G.dim_calendar(spark), stored["modalidades_gold"],
+                            stored["orgaos_gold"], stored["fornecedores_gold"]).collect()
+    con = duckdb.connect()
+    con.register("contratos_bronze", raw.toArrow())
+    for name, df in stored.items():
+        con.register(name, df.toArrow())
+    expected = con.execute(sql_statements.query("integrity_check")).fetchall()
+    assert sorted(tuple(r) for r in got) == sorted(expected) == [
+        ("202401", "id_modalidade", 1), ("202401", "id_situacao", 1), ("202402", "id_modalidade", 1)
+    ]
+    assert not any(diff(got, expected))
