@@ -217,14 +217,30 @@ def _new_carga() -> str:
 SILVER_SCHEMA_WITH_LINEAGE = struct_of(SILVER_COLUMNS + [("pagina", "int"), ("posicao", "int")])
 
 
-def _write_months(wh: Warehouse, table: str, camada: str, rows: DataFrame, months: list[str], run_ts: dt.datetime) -> str:
-    """Write rows of the given months under a new carga, then log each month as done (empty months too)."""
+def _write_months(
+    wh: Warehouse,
+    table: str,
+    camada: str,
+    rows: DataFrame,
+    months: list[str],
+    run_ts: dt.datetime,
+    cluster_by: list[str] | None = None,
+) -> str:
+    """Write rows of the given months under a new carga, then log each month as done (empty months too).
+
+    cluster_by range-partitions the rows first (on unique keys, so without
+    skew) so each month lands in few, evenly sized files. Logged row counts
+    are read back from the files just written, not recomputed.
+    """
     carga = _new_carga()
     spark = wh.spark
     if months:
+        if cluster_by:
+            rows = rows.repartitionByRange(*cluster_by)
         tagged = rows.withColumn("carga", F.lit(carga))
         write_parquet(tagged, wh.path(table), ["ano_mes_coleta", "carga"], mode="append")
-        counts = rows.groupBy("ano_mes_coleta").agg(F.count(F.lit(1)).alias("linhas"))
+        written = spark.read.schema(tagged.schema).parquet(wh.path(table)).where(F.col("carga") == carga)
+        counts = written.groupBy("ano_mes_coleta").agg(F.count(F.lit(1)).alias("linhas"))
         wanted = spark.createDataFrame([(m,) for m in months], "ano_mes_coleta string")
         log = wanted.join(counts, "ano_mes_coleta", "left").select(
             F.lit(camada).alias("camada"),
@@ -251,7 +267,7 @@ def silver_incremental_build(
     todo = [r[0] for r in pending_months(raw, held.withColumn("camada", F.lit("silver"))).collect()]
     if todo:
         rows = silver_with_lineage(raw.where(_yyyymm(F.col("mes_coleta")).isin(todo)), run_ts)
-        _write_months(warehouse, "silver", "silver", rows, todo, run_ts)
+        _write_months(warehouse, "silver", "silver", rows, todo, run_ts, ["ano_mes_coleta", "id"])
     written = warehouse.read_months("silver", "silver", SILVER_SCHEMA_WITH_LINEAGE)
     return written.where(F.col("ano_mes_coleta").isin(todo)).select(*[n for n, _ in SILVER_COLUMNS])
 
@@ -384,7 +400,7 @@ def late_month_refresh(
         recent = raw.select(_yyyymm(F.col("mes_coleta")).alias("m")).distinct().orderBy(F.col("m").desc()).limit(7)
         months = sorted(r[0] for r in recent.collect())
     fresh = silver_with_lineage(raw.where(_yyyymm(F.col("mes_coleta")).isin(months)), run_ts)
-    _write_months(warehouse, "silver", "silver", fresh, months, run_ts)
+    _write_months(warehouse, "silver", "silver", fresh, months, run_ts, ["ano_mes_coleta", "id"])
     silver_now = warehouse.read_months("silver", "silver", SILVER_SCHEMA_WITH_LINEAGE)
     refreshed = silver_now.where(F.col("ano_mes_coleta").isin(months))
     fact = G.fact_contracts(refreshed, run_ts, label)
