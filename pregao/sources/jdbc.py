@@ -1,9 +1,15 @@
 """Export of the star to a relational database over JDBC.
 
 Dimensions are written before facts, so foreign keys resolve as rows
-arrive. Facts are written one collection month at a time, each month in
-one partition so that Spark's per-partition commit makes the month one
-transaction, in batches of `batch_size` rows.
+arrive. Facts are written by many tasks at once, each committing its share
+in one transaction, in batches of `batch_size` rows; `connections` bounds
+how many tasks write concurrently, so the database is not flooded. No month
+is funnelled through one task: a month can hold a large share of all rows.
+
+Month-level atomicity stays with the stored star, whose load log makes a
+month visible only once it is fully written. The database is a downstream
+copy: with mode "overwrite" (truncating, so keys and indexes the database
+defines stay in place) a rerun replaces it instead of adding rows twice.
 """
 
 from __future__ import annotations
@@ -23,11 +29,26 @@ DIMENSION_TABLES = [
 ]
 
 
-def export_star(star: Star, url: str, properties: dict, months: list[str], batch_size: int = BATCH_SIZE, mode: str = "append") -> None:
-    """Write the dimensions, then the facts of each given month (yyyyMM) in its own transaction."""
-    opts = {**properties, "batchsize": str(batch_size), "isolationLevel": "READ_COMMITTED"}
+def export_star(
+    star: Star,
+    url: str,
+    properties: dict,
+    months: list[str] | None = None,
+    batch_size: int = BATCH_SIZE,
+    mode: str = "overwrite",
+    connections: int = 16,
+) -> None:
+    """Write the dimensions, then the facts of the given months (yyyyMM; all when None)."""
+    opts = {
+        **properties,
+        "batchsize": str(batch_size),
+        "isolationLevel": "READ_COMMITTED",
+        "truncate": "true",
+        "numPartitions": str(connections),
+    }
     for table, attr in DIMENSION_TABLES:
         getattr(star, attr).write.mode(mode).jdbc(url, table, properties=opts)
-    for month in months:
-        rows = star.fact.where(F.col("ano_mes_coleta") == month).coalesce(1)
-        rows.write.mode("append").jdbc(url, "fato_contratos", properties=opts)
+    facts = star.fact
+    if months is not None:
+        facts = facts.where(F.col("ano_mes_coleta").isin(list(months)))
+    facts.write.mode(mode).jdbc(url, "fato_contratos", properties=opts)
