@@ -49,8 +49,14 @@ def _stored(spark: SparkSession, folder: str) -> str:
         write_parquet(S.silver_with_lineage(t.contratos_bronze), f"{out}/silver", mode="overwrite")
     sl = spark.read.parquet(f"{out}/silver")
     s = G.build_star(sl, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold)
-    writes = [(s.fact, "fato_contratos", ["ano_mes_coleta"])] + [
-        (df.coalesce(1), name, None) for name, df in zip(STAR_TABLES[1:5], [s.types, s.statuses, s.buyers, s.suppliers])
+    # Types and statuses hold one row per id of a small code list, so one file each; buyers and
+    # suppliers grow with the data and keep their partitioning (adaptive execution merges small ones).
+    writes = [
+        (s.fact, "fato_contratos", ["ano_mes_coleta"]),
+        (s.types.coalesce(1), STAR_TABLES[1], None),
+        (s.statuses.coalesce(1), STAR_TABLES[2], None),
+        (s.buyers, STAR_TABLES[3], None),
+        (s.suppliers, STAR_TABLES[4], None),
     ]
     # The fact table and the dimensions depend only on silver: submit their jobs together.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
