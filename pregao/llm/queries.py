@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import main_text, neighbours, packing, private_data, quality, simhash, toxicity, vectors
+from pregao.llm import main_text, neighbours, packing, private_data, quality, simhash, subwords, toxicity, vectors
 from pregao.llm.tables import read
 
 #: Texts count as good or toxic from this probability on.
@@ -86,3 +86,8 @@ def packable(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence of every piece of every document."""
     return packing.pack(packable(read(spark, folder, "documents")), SEQUENCE_CHARS)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Subword ids of every document; long texts have one row per chunk."""
+    return subwords.encode(read(spark, folder, "documents"), subwords.Vocabulary.load())

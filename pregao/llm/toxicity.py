@@ -219,7 +219,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, sequence_
     rows = total.where((F.col("toxic") >= least) & (3 * F.col("toxic") >= F.col("seen"))).toPandas()
     rows["sure"] = surely_toxic(rows.toxic, rows.seen) if len(rows) else []
     known = tuple(dict(zip(part.beginning, part.sure.astype(float))) for part in (rows[rows.n == n] for n in BEGINNINGS))
-    model = ToxicityModel(known, np.zeros(FEATURES), np.ones((2, 2)), (0.0, 1.0))
+    model = ToxicityModel(known, np.zeros(FEATURES), np.ones((2, 2)), (0.0, 0.0))
     parts = [sample.where(F.col("label") == k).orderBy(F.xxhash64("text"), "text").limit(sequence_rows) for k in (0, 1)]
     chosen = parts[0].union(parts[1]).select(F.substring("text", 1, 20_000).alias("text"), "label").toPandas()
     _train(model, chosen.text.tolist(), chosen.label.to_numpy())
