@@ -138,8 +138,8 @@ def test_tool_calls_follow_what_they_use(spark):
         spark.createDataFrame([("find", '{"type":"object","required":["q"]}')], "name string, schema string"),
     ).orderBy("turn", "step", "call_id", "part").collect()
     assert len(found) == 11
-    assert [(r.call_id, r.step, r.part, r.problem) for r in found if r.turn == 1] == [("a", 0, 0, None), ("a", 0, 1, None), ("a", 0, 1, "repeated result"), ("b", 1, 0, None), ("b", 1, 1, None)] or \
-        [(r.call_id, r.problem) for r in found if r.turn == 1] == [("a", None), ("a", "repeated result"), ("a", None), ("b", None), ("b", None)]
+    first = sorted((r.call_id, r.step, r.part, r.problem or "") for r in found if r.turn == 1)
+    assert first == [("a", 0, 0, ""), ("a", 0, 1, ""), ("a", 0, 1, "repeated result"), ("b", 1, 0, ""), ("b", 1, 1, "")]
     assert {r.call_id: r.problem for r in found if r.turn > 1} == {"c": "circle of uses", "d": "circle of uses", "e": "no call", None: "arguments are not a JSON object"}
 
 
