@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6})\d*)?$"
+COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})\z"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
+ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)(?:\.(\d{1,6})\d*)?\z"
 
 
 def _part(c: Column, pattern: str, idx: int) -> Column:

@@ -51,14 +51,14 @@ def millions(total: Column, scale: int) -> Column:
 def exact_sum(c: Column) -> Column:
     """Sum of a double amount column, exact and independent of row order.
 
-    Amounts carry at most a few decimals, so each is converted to
-    decimal(38,4) before adding; the total is returned as a double.
+    Each amount is converted to a decimal with twelve places before adding,
+    which keeps its own digits; the total is returned as a double.
     Summing doubles directly would vary in the last digits with the order
     in which partitions are combined.
     """
-    return F.sum(c.cast("decimal(38,4)")).cast("double")
+    return F.sum(c.cast("decimal(38,12)")).cast("double")
 
 
 def exact_mean(c: Column) -> Column:
     """Mean of a double amount column from an exact sum."""
-    return (F.sum(c.cast("decimal(38,4)")) / F.count(c)).cast("double")
+    return (F.sum(c.cast("decimal(38,12)")) / F.count(c)).cast("double")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pregao.operators import rules
 from pregao.plans import analytics as A
+from pregao.plans import audits
 from pregao.plans import charts as C
 from pregao.plans import exploration as X
 from pregao.plans import incremental as I
@@ -24,7 +25,7 @@ from pregao.plans import silver as S
 from pregao.plans import star as G
 from pregao.schemas import FACT_SCHEMA, SILVER_COLUMNS
 from pregao.session import new_run_dir
-from pregao.sources.store import derived_dir, is_complete, snapshot_key, write_parquet
+from pregao.sources.store import built_once, snapshot_key, write_parquet
 from pregao.sources.tables import Inputs
 
 STAR_INPUTS = ["contratos_bronze", "modalidades_gold", "orgaos_gold", "fornecedores_gold"]
@@ -35,46 +36,53 @@ def inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(spark, folder)
 
 
-def _stored(spark: SparkSession, folder: str) -> str:
-    """Build silver and the star once per input snapshot, as a deployed pipeline stores them.
+def _stored_silver(spark: SparkSession, folder: str) -> str:
+    """Build silver once per snapshot of the raw records; returns the folder it is in."""
+
+    def build(out: str) -> None:
+        write_parquet(S.silver_with_lineage(inputs(spark, folder).contratos_bronze), f"{out}/silver")
+
+    return built_once(spark, "silver", snapshot_key(spark, folder, ["contratos_bronze"]), build)
+
+
+def _stored_star(spark: SparkSession, folder: str) -> str:
+    """Build the star once per snapshot of its inputs; returns the folder its tables are in.
 
     Later jobs over the same inputs read the stored Parquet tables instead
-    of re-deriving them. Returns the folder holding the tables.
+    of deriving them again, as a deployed pipeline would.
     """
-    out = derived_dir(spark, "gold", snapshot_key(spark, folder, STAR_INPUTS))
-    if all(is_complete(f"{out}/{t}") for t in ["silver", *STAR_TABLES]):
-        return out
-    t = inputs(spark, folder)
-    if not is_complete(f"{out}/silver"):
-        write_parquet(S.silver_with_lineage(t.contratos_bronze), f"{out}/silver", mode="overwrite")
-    sl = spark.read.parquet(f"{out}/silver")
-    s = G.build_star(sl, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold)
-    # Types and statuses hold one row per id of a small code list, so one file each; buyers and
-    # suppliers grow with the data and keep their partitioning (adaptive execution merges small ones).
-    writes = [
-        (s.fact, "fato_contratos", ["ano_mes_coleta"]),
-        (s.types.coalesce(1), STAR_TABLES[1], None),
-        (s.statuses.coalesce(1), STAR_TABLES[2], None),
-        (s.buyers, STAR_TABLES[3], None),
-        (s.suppliers, STAR_TABLES[4], None),
-    ]
-    # The fact table and the dimensions depend only on silver: submit their jobs together.
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(write_parquet, df, f"{out}/{name}", parts, "overwrite") for df, name, parts in writes]:
-            done.result()
-    fact = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/fato_contratos")
-    write_parquet(G.dim_calendar_extend(G.dim_calendar(spark), fact).coalesce(1), f"{out}/dim_tempo", mode="overwrite")
-    return out
+
+    def build(out: str) -> None:
+        t = inputs(spark, folder)
+        s = G.build_star(silver_lineage(spark, folder), t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold)
+        # Types and statuses hold one row per id of a small code list, so one file each; buyers and
+        # suppliers grow with the data and keep their partitioning (adaptive execution merges small ones).
+        writes = [
+            (s.fact, "fato_contratos", ["ano_mes_coleta"]),
+            (s.types.coalesce(1), STAR_TABLES[1], None),
+            (s.statuses.coalesce(1), STAR_TABLES[2], None),
+            (s.buyers, STAR_TABLES[3], None),
+            (s.suppliers, STAR_TABLES[4], None),
+        ]
+        # The fact table and the dimensions depend only on silver: submit their jobs together.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(write_parquet, df, f"{out}/{name}", parts) for df, name, parts in writes]:
+                done.result()
+        fact = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/fato_contratos")
+        # The distinct dates are gathered by parallel tasks; only the calendar itself, a row a day, goes to one file.
+        write_parquet(G.dim_calendar_extend(G.dim_calendar(spark), fact).repartition(1), f"{out}/dim_tempo")
+
+    return built_once(spark, "gold", snapshot_key(spark, folder, STAR_INPUTS), build)
 
 
 def silver_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows with the page and position of their raw row (stored once per input snapshot)."""
-    return spark.read.parquet(f"{_stored(spark, folder)}/silver")
+    return spark.read.parquet(f"{_stored_silver(spark, folder)}/silver")
 
 
 def star(spark: SparkSession, folder: str) -> G.Star:
     """The gold star over all months, from the raw records and the stored dimensions."""
-    out = _stored(spark, folder)
+    out = _stored_star(spark, folder)
     fact = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/fato_contratos").select(*FACT_SCHEMA.fieldNames())
     r = {t: spark.read.parquet(f"{out}/{t}") for t in STAR_TABLES[1:]}
     return G.Star(
@@ -477,6 +485,26 @@ def late_month_refresh(spark, folder):
     return I.late_month_refresh(t.contratos_bronze, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold, wh)
 
 
+# audits
+
+
+def star_sql(spark, folder):
+    return audits.star_sql(star(spark, folder))
+
+
+def contract_versions(spark, folder):
+    return audits.contract_versions(silver_lineage(spark, folder))
+
+
+def abnormal_values(spark, folder):
+    return audits.abnormal_values(star(spark, folder))
+
+
+def page_collection_check(spark, folder):
+    t = inputs(spark, folder)
+    return audits.page_collection_check(spark.read.parquet(f"{folder}/respostas_api.parquet"), t.contratos_bronze)
+
+
 # streaming
 
 
@@ -484,7 +512,7 @@ def streaming_silver_ingest(spark, folder):
     from pregao.streaming import ingest
 
     root = new_run_dir(spark, "stream-silver")
-    q = ingest.start_silver_ingest(ingest.read_raw_stream(spark, folder, "contratos_bronze.parquet"), root)
+    q = ingest.start_silver_ingest(ingest.read_raw_stream(spark, f"{folder}/contratos_bronze.parquet"), root)
     q.awaitTermination()
     return ingest.silver_from_kept(spark, root)
 
@@ -493,7 +521,7 @@ def streaming_monthly_totals(spark, folder):
     from pregao.streaming import ingest
 
     root = new_run_dir(spark, "stream-totals")
-    q = ingest.start_monthly_totals(ingest.read_raw_stream(spark, folder, "contratos_bronze.parquet"), root)
+    q = ingest.start_monthly_totals(ingest.read_raw_stream(spark, f"{folder}/contratos_bronze.parquet"), root)
     q.awaitTermination()
     return ingest.read_monthly_totals(spark, root)
 
@@ -502,7 +530,7 @@ def streaming_page_manifest(spark, folder):
     from pregao.streaming import ingest
 
     root = new_run_dir(spark, "stream-manifest")
-    q = ingest.start_page_manifest(ingest.read_page_stream(spark, folder, "paginas_bronze.parquet"), root)
+    q = ingest.start_page_manifest(ingest.read_page_stream(spark, f"{folder}/paginas_bronze.parquet"), root)
     q.awaitTermination()
     return ingest.read_manifest(spark, root)
 

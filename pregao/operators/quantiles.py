@@ -2,25 +2,24 @@
 
 A quantile p of n sorted values sits at 0-based position (n - 1) * p; the
 result interpolates between the values at the floor and the ceiling of
-that position. Values are located with distributed positions (see
-ranking), so no group's values are held by one task, and only the few
-rows at the wanted positions are brought together.
+that position. Equal values are counted first, so a value that half the rows
+share is one row; running counts over the distinct values (see ranking) then
+tell which value holds a position, and no task holds a whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pregao.operators.ranking import GROUP, group_key, positions_within
+from pregao.operators.ranking import GROUP, group_key, spans_within
 
 
 def _values(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
-    return df.select(group_key(group_cols).alias(GROUP), F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
+    vals = df.select(group_key(group_cols).alias(GROUP), F.col(value).cast("double").alias("_v"))
+    return vals.where(F.col("_v").isNotNull()).groupBy(GROUP, "_v").agg(F.count(F.lit(1)).alias("_w"))
 
 
 def _ungroup(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -28,40 +27,24 @@ def _ungroup(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return df.select(*cols, *[c for c in df.columns if c != GROUP])
 
 
-def _quantiles_keyed(vals: DataFrame, probs: Mapping[str, float]) -> DataFrame:
-    ranked, sizes = positions_within(vals, ["_v"])
-    wanted = sizes.select(
-        GROUP,
-        "_n",
-        *[((F.col("_n") - 1) * float(p)).alias(f"_at_{q}") for q, p in probs.items()],
-    )
-    wanted = wanted.withColumns(
-        {f"_lo_{q}": F.floor(f"_at_{q}") for q in probs} | {f"_hi_{q}": F.ceil(f"_at_{q}") for q in probs}
-    )
-    needed = wanted.select(
-        GROUP,
-        F.explode(F.array_distinct(F.array(*[F.col(f"_{s}_{q}") for q in probs for s in ("lo", "hi")]))).alias(
-            "_pos"
-        ),
-    )
-    picked = ranked.join(needed, [GROUP, "_pos"], "left_semi").join(wanted, GROUP)
+def _quantiles_keyed(counted: DataFrame, probs: Mapping[str, float]) -> DataFrame:
+    """Quantiles per group of values `_v` that occur `_w` times each."""
+    placed, sizes = spans_within(counted, "_v", "_w")
+    wanted = sizes.select(GROUP, "_n", *[((F.col("_n") - 1) * float(p)).alias(f"_at_{q}") for q, p in probs.items()])
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((F.col("_start") <= position) & (position < F.col("_start") + F.col("_w")), F.col("_v")))
+
     aggs = [F.first("_n").alias("n")]
     for q in probs:
-        aggs += [
-            F.first(f"_at_{q}").alias(f"_at_{q}"),
-            F.first(f"_lo_{q}").alias(f"_lo_{q}"),
-            F.max(F.when(F.col("_pos") == F.col(f"_lo_{q}"), F.col("_v"))).alias(f"_vlo_{q}"),
-            F.max(F.when(F.col("_pos") == F.col(f"_hi_{q}"), F.col("_v"))).alias(f"_vhi_{q}"),
-        ]
-    gathered = picked.groupBy(GROUP).agg(*aggs)
+        at = F.col(f"_at_{q}")
+        aggs += [F.first(at).alias(f"_at_{q}"), value_at(F.floor(at)).alias(f"_vlo_{q}"), value_at(F.ceil(at)).alias(f"_vhi_{q}")]
+    gathered = placed.join(wanted, GROUP).groupBy(GROUP).agg(*aggs)
     return gathered.select(
         GROUP,
         F.col("n").cast("bigint").alias("n"),
         *[
-            (
-                F.col(f"_vlo_{q}")
-                + (F.col(f"_vhi_{q}") - F.col(f"_vlo_{q}")) * (F.col(f"_at_{q}") - F.col(f"_lo_{q}"))
-            ).alias(q)
+            (F.col(f"_vlo_{q}") + (F.col(f"_vhi_{q}") - F.col(f"_vlo_{q}")) * (F.col(f"_at_{q}") - F.floor(f"_at_{q}"))).alias(q)
             for q in probs
         ],
     )
@@ -93,8 +76,8 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame
     tails = vals.join(fences, GROUP).groupBy(GROUP).agg(
         F.min(F.when(F.col("_v") >= F.col("_lo_f"), F.col("_v"))).alias("whisker_baixo"),
         F.max(F.when(F.col("_v") <= F.col("_hi_f"), F.col("_v"))).alias("whisker_alto"),
-        F.count_if(F.col("_v") < F.col("_lo_f")).cast("bigint").alias("outliers_baixo"),
-        F.count_if(F.col("_v") > F.col("_hi_f")).cast("bigint").alias("outliers_alto"),
+        F.coalesce(F.sum(F.when(F.col("_v") < F.col("_lo_f"), F.col("_w"))), F.lit(0)).cast("bigint").alias("outliers_baixo"),
+        F.coalesce(F.sum(F.when(F.col("_v") > F.col("_hi_f"), F.col("_w"))), F.lit(0)).cast("bigint").alias("outliers_alto"),
     )
     out = q.join(tails, GROUP).select(
         GROUP, "n", "q1", "mediana", "q3", "whisker_baixo", "whisker_alto", "outliers_baixo", "outliers_alto"

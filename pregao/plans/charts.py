@@ -33,24 +33,18 @@ def _type_label(df: DataFrame, star: Star) -> DataFrame:
 
 
 def type_year_pivot(star: Star, first_year: int = 2021, last_year: int = 2026) -> DataFrame:
-    """Positive value in billions per signing year and type, every year-type cell present (0 when empty).
-
-    Built as the year-by-type pivot the chart draws, then returned in long
-    form; the pivot's column values are the type names, a short list.
-    """
+    """Positive value in billions per signing year and type, every year-type cell present (0 when empty)."""
     rows = star.fact.where((_v() > 0) & _in_years(first_year, last_year))
     per_id = rows.groupBy(F.year("data_assinatura").cast("int").alias("ano"), "id_modalidade").agg(
         F.sum(_v()).alias("_s")
     )
-    cells = _type_label(per_id, star).groupBy("ano", "modalidade").agg(F.sum("_s").alias("_s"))
-    cells = cells.select("ano", "modalidade", billions(F.col("_s"), 4).alias("valor_bilhoes"))
-    wide = cells.groupBy("ano").pivot("modalidade").agg(F.first("valor_bilhoes"))
-    types = [c for c in wide.columns if c != "ano"]
-    if not types:
-        return cells
-    # Type names become column names; quote them so dots or backticks in a name stay literal.
-    long = wide.unpivot(["ano"], [F.col("`" + t.replace("`", "``") + "`") for t in types], "modalidade", "valor_bilhoes")
-    return long.select("ano", "modalidade", F.coalesce("valor_bilhoes", F.lit(0.0)).alias("valor_bilhoes"))
+    sums = _type_label(per_id, star).groupBy("ano", "modalidade").agg(F.sum("_s").alias("_s"))
+    # A few years, each with the list of type names, give every cell of the chart.
+    names = sums.agg(F.collect_set("modalidade").alias("_names"))
+    cells = sums.select("ano").distinct().join(F.broadcast(names)).select("ano", F.explode("_names").alias("modalidade"))
+    return cells.join(sums, ["ano", "modalidade"], "left").select(
+        "ano", "modalidade", F.coalesce(billions(F.col("_s"), 4), F.lit(0.0)).alias("valor_bilhoes")
+    )
 
 
 def top_buyers_by_name(star: Star, n: int = 10) -> DataFrame:

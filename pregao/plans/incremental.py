@@ -12,15 +12,16 @@ Data lands under a new carga folder first; the load log row that names it
 is appended last. Readers take, per month or table, the latest logged
 carga, so a run that stops midway leaves nothing visible, a rerun is
 idempotent, and replacing a month (even by an empty one) needs no delete.
+A carga's name starts with its number, one more than the highest logged so
+far, so loads have a true order whatever the clocks say. One run at a time
+writes to a warehouse.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,7 @@ from pregao.plans import star as G
 from pregao.plans.raw import page_record_count
 from pregao.plans.silver import DEFAULT_RUN_TS, silver_with_lineage
 from pregao.schemas import FACT_SCHEMA, SILVER_COLUMNS, struct_of
-from pregao.sources.store import write_parquet
+from pregao.sources.store import path_exists, write_parquet
 
 DEFAULT_AS_OF = dt.date(2026, 3, 21)
 FIRST_MONTH = dt.date(2021, 1, 1)
@@ -171,14 +172,9 @@ class Warehouse:
 
     def _read(self, schema: T.StructType, *parts: str) -> DataFrame | None:
         """The Parquet table at a path under the root, or None when nothing was written there yet."""
-        path = self.path(*parts)
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if "://" not in local and not os.path.exists(local):
-            return None
-        try:
-            return self.spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(self.path(*parts))
-        except AnalysisException:
+        if not path_exists(self.spark, self.path(*parts)):
             return None
+        return self.spark.read.schema(schema).parquet(self.path(*parts))
 
     def log(self) -> DataFrame:
         rows = self._read(LOG_SCHEMA, "cargas")
@@ -190,15 +186,27 @@ class Warehouse:
     def current(self, camada: str) -> DataFrame:
         """(ano_mes_coleta, carga) of the latest logged load per month of a layer."""
         log = self.log().where(F.col("camada") == camada)
-        return log.groupBy("ano_mes_coleta").agg(F.max_by("carga", "concluido_em").alias("carga"))
+        return log.groupBy("ano_mes_coleta").agg(F.max("carga").alias("carga"))
+
+    def new_carga(self) -> str:
+        """The name of the next load, after all logged ones."""
+        last = self.log().agg(F.max("carga")).first()[0]
+        return f"{int(last.split('-')[0]) + 1 if last else 1:012d}-{uuid.uuid4().hex[:8]}"
 
-    def read_months(self, camada: str, table: str, schema: T.StructType) -> DataFrame:
-        """Rows of the current carga of every logged month of a month-partitioned table."""
+    def read_months(self, camada: str, table: str, schema: T.StructType, skip_unreadable: bool = False) -> DataFrame:
+        """Rows of the current carga of every logged month of a month-partitioned table.
+
+        A damaged file is an error unless skip_unreadable is set.
+        """
         full = T.StructType(list(schema.fields) + [T.StructField("carga", T.StringType())])
         cols = [f.name for f in schema.fields]
         rows = self._read(full, table)
         if rows is None:
             return self.spark.createDataFrame([], schema)
+        if skip_unreadable:
+            rows = self.spark.read.schema(full).option("ignoreCorruptFiles", "true").parquet(self.path(table))
+        if not path_exists(self.spark, self.path("cargas")):
+            return rows.select(*cols)
         cur = self.current(camada)
         # The load log has one row per month and layer, so the current-load table is small.
         return rows.join(F.broadcast(cur), ["ano_mes_coleta", "carga"], "left_semi").select(*cols)
@@ -210,10 +218,6 @@ class Warehouse:
         return self.spark.read.parquet(self.path("dims", name, f"carga={cur[0]['carga']}"))
 
 
-def _new_carga() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
-
-
 SILVER_SCHEMA_WITH_LINEAGE = struct_of(SILVER_COLUMNS + [("pagina", "int"), ("posicao", "int")])
 
 
@@ -232,7 +236,7 @@ def _write_months(
     skew) so each month lands in few, evenly sized files. Logged row counts
     are read back from the files just written, not recomputed.
     """
-    carga = _new_carga()
+    carga = wh.new_carga()
     spark = wh.spark
     if months:
         if cluster_by:
@@ -282,7 +286,7 @@ def read_silver(spark: SparkSession, root: str, columns: list[str] | None = None
     types = dict(SILVER_COLUMNS)
     wh = Warehouse(spark, root)
     schema = T.StructType([f for f in SILVER_SCHEMA_WITH_LINEAGE.fields if f.name in set(cols) | {"ano_mes_coleta"}])
-    rows = wh.read_months("silver", "silver", schema)
+    rows = wh.read_months("silver", "silver", schema, skip_unreadable=True)
     return rows.select(*[F.col(c).cast(types[c]) for c in cols])
 
 
@@ -366,7 +370,7 @@ def gold_incremental_load(
             "dim_fornecedores": G.dim_supplier(sl_ok, suppliers0),
             "dim_tempo": G.dim_calendar_extend(calendar0, fact_ok),
         }
-        carga = _new_carga()
+        carga = warehouse.new_carga()
         for name, df in dims.items():
             write_parquet(df, warehouse.path("dims", name, f"carga={carga}"), mode="overwrite")
         warehouse.append_log(
@@ -392,8 +396,9 @@ def late_month_refresh(
 
     Default months: the seven most recent present in the raw records. A
     month left with no rows is logged with an empty load, which hides its
-    old rows. Dimensions are rebuilt over all silver months. Returns the
-    fact rows of the refreshed months.
+    old rows. Dimensions are rebuilt over all silver months and the calendar
+    is extended before the new facts become visible. Returns the fact rows of
+    the refreshed months.
     """
     spark = raw.sparkSession
     if months is None:
@@ -404,9 +409,10 @@ def late_month_refresh(
     silver_now = warehouse.read_months("silver", "silver", SILVER_SCHEMA_WITH_LINEAGE)
     refreshed = silver_now.where(F.col("ano_mes_coleta").isin(months))
     fact = G.fact_contracts(refreshed, run_ts, label)
-    _write_months(warehouse, "fato_contratos", "gold", fact, months, run_ts)
-    carga = _new_carga()
+    calendar = warehouse.read_dim("dim_tempo", None) or G.dim_calendar(spark)
+    carga = warehouse.new_carga()
     dims = {
+        "dim_tempo": G.dim_calendar_extend(calendar, fact),
         "dim_modalidades": G.dim_contract_type(silver_now, stored_types),
         "dim_situacoes": G.dim_status(silver_now),
         "dim_orgaos": G.dim_buyer(silver_now, stored_buyers),
@@ -415,4 +421,5 @@ def late_month_refresh(
     for name, df in dims.items():
         write_parquet(df, warehouse.path("dims", name, f"carga={carga}"), mode="overwrite")
     warehouse.append_log(spark.createDataFrame([(f"dim:{n}", "", carga, run_ts, None) for n in dims], LOG_SCHEMA))
+    _write_months(warehouse, "fato_contratos", "gold", fact, months, run_ts)
     return warehouse.read_months("gold", "fato_contratos", FACT_SCHEMA).where(F.col("ano_mes_coleta").isin(months))

@@ -19,8 +19,14 @@ def _numbers_as_text(body):
 
 
 def page_record_count(body) -> "F.Column":
-    """Number of elements when the text is a JSON array, else NULL."""
-    return F.json_array_length(body)
+    """Number of elements when the whole text is one JSON array, else NULL.
+
+    The parser stops after the first value, so anything behind it would go
+    unseen. Inside another array, text after the first value is an error, and
+    a second value makes that array longer than one.
+    """
+    wrapped = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(wrapped == 1, F.json_array_length(body))
 
 
 def raw_page_scan(pages: DataFrame) -> DataFrame:

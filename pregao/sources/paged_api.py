@@ -26,7 +26,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 PAGE_SIZE = 500
 ATTEMPTS = 5
-RETRY_STATUS = {429, 500, 502, 503, 504}
+#: Stands for a request that got no answer at all.
+NO_ANSWER = 0
+RETRY_STATUS = {NO_ANSWER, 429, 500, 502, 503, 504}
 
 PAGE_SCHEMA = StructType(
     [
@@ -59,6 +61,8 @@ class HttpTransport:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as e:
             return e.code, ""
+        except OSError:  # no connection, a broken one or a timeout
+            return NO_ANSWER, ""
 
 
 class TableTransport:

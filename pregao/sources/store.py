@@ -1,9 +1,10 @@
-"""Writing and reading the tables a pipeline run produces."""
+"""Writing and reading the tables a pipeline run produces, on any file system Spark can reach."""
 
 from __future__ import annotations
 
 import hashlib
-import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,32 +20,55 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def is_complete(path: str) -> bool:
-    """True when a Parquet write to a local path finished (its _SUCCESS marker exists)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(os.path.join(local, "_SUCCESS"))
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and the path as it takes it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
-def snapshot_key(spark: SparkSession, folder: str, names: list[str]) -> str:
-    """A short key of the input tables' files: names always, sizes and times when local.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, target = _file_system(spark, path)
+    return files.exists(target)
 
-    Tables written by Spark name their files uniquely, so a rewrite of an
-    input changes the key even where file times are not at hand.
-    """
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet write to the path finished (its _SUCCESS marker exists)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def snapshot_key(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A short key of the input tables' files: names, sizes and modification times."""
     h = hashlib.sha1(folder.encode())
     for name in names:
-        for fp in sorted(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").inputFiles()):
-            h.update(fp.encode())
-            local = fp[len("file:"):] if fp.startswith("file:") else fp
-            if os.path.exists(local):
-                st = os.stat(local)
-                h.update(f":{st.st_size}:{st.st_mtime_ns}".encode())
+        files, target = _file_system(spark, f"{folder.rstrip('/')}/{name}.parquet")
+        found, each = [], files.listFiles(target, True)
+        while each.hasNext():
+            status = each.next()
+            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
-def derived_dir(spark: SparkSession, label: str, key: str) -> str:
-    """Folder under the shared folder for tables derived from one input snapshot."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return f"{base.rstrip('/')}/{label}-{key}"
+def built_once(spark: SparkSession, label: str, key: str, build: Callable[[str], None]) -> str:
+    """The folder of the tables that `build(folder)` writes for one input snapshot, built on first use.
+
+    Every build writes to a folder of its own under the shared folder and is
+    published by a marker at its end. A folder that someone may be reading is
+    never written again; when two sessions build at once, all later readers
+    take the same one of the two.
+    """
+    root = f"{shared_dir(spark).rstrip('/')}/{label}-{key}"
+    files, target = _file_system(spark, root)
+    published = f"{root}/published"
+
+    def first() -> str | None:
+        marks = _file_system(spark, published)[1]
+        names = sorted(s.getPath().getName() for s in files.listStatus(marks)) if files.exists(marks) else []
+        return f"{root}/{names[0]}" if names else None
+
+    if found := first():
+        return found
+    name = f"build-{uuid.uuid4().hex}"
+    build(f"{root}/{name}")
+    files.mkdirs(_file_system(spark, f"{published}/{name}")[1])
+    return first() or f"{root}/{name}"

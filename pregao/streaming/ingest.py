@@ -60,7 +60,7 @@ def read_page_stream(spark: SparkSession, folder: str, name_glob: str | None = N
 def _batch_writer(folder: str, partition_by: list[str] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{folder}/batch={batch_id}"
-        if is_complete(target):
+        if is_complete(batch.sparkSession, target):
             return
         write_parquet(batch, target, partition_by, mode="overwrite")
 
@@ -115,7 +115,7 @@ def start_monthly_totals(raw_stream: DataFrame, root: str, run_ts: dt.datetime =
     def sink(batch: DataFrame, batch_id: int) -> None:
         keep(batch, batch_id)
         target = f"{totals_dir}/batch={batch_id}"
-        if is_complete(target):
+        if is_complete(batch.sparkSession, target):
             return
         spark = batch.sparkSession
         months = batch.select(F.regexp_replace("mes_coleta", "_", "").alias("ano_mes_coleta")).distinct()
