@@ -512,7 +512,7 @@ def streaming_silver_ingest(spark, folder):
     from pregao.streaming import ingest
 
     root = new_run_dir(spark, "stream-silver")
-    q = ingest.start_silver_ingest(ingest.read_raw_stream(spark, f"{folder}/contratos_bronze.parquet"), root)
+    q = ingest.start_silver_ingest(ingest.read_raw_stream(spark, ingest.table_pattern(folder, "contratos_bronze")), root)
     q.awaitTermination()
     return ingest.silver_from_kept(spark, root)
 
@@ -521,7 +521,7 @@ def streaming_monthly_totals(spark, folder):
     from pregao.streaming import ingest
 
     root = new_run_dir(spark, "stream-totals")
-    q = ingest.start_monthly_totals(ingest.read_raw_stream(spark, f"{folder}/contratos_bronze.parquet"), root)
+    q = ingest.start_monthly_totals(ingest.read_raw_stream(spark, ingest.table_pattern(folder, "contratos_bronze")), root)
     q.awaitTermination()
     return ingest.read_monthly_totals(spark, root)
 
@@ -530,7 +530,7 @@ def streaming_page_manifest(spark, folder):
     from pregao.streaming import ingest
 
     root = new_run_dir(spark, "stream-manifest")
-    q = ingest.start_page_manifest(ingest.read_page_stream(spark, f"{folder}/paginas_bronze.parquet"), root)
+    q = ingest.start_page_manifest(ingest.read_page_stream(spark, ingest.table_pattern(folder, "paginas_bronze")), root)
     q.awaitTermination()
     return ingest.read_manifest(spark, root)
 

@@ -205,8 +205,6 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         if skip_unreadable:
             rows = self.spark.read.schema(full).option("ignoreCorruptFiles", "true").parquet(self.path(table))
-        if not path_exists(self.spark, self.path("cargas")):
-            return rows.select(*cols)
         cur = self.current(camada)
         # The load log has one row per month and layer, so the current-load table is small.
         return rows.join(F.broadcast(cur), ["ano_mes_coleta", "carga"], "left_semi").select(*cols)
@@ -279,8 +277,8 @@ def silver_incremental_build(
 def read_silver(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Read back a silver folder: the requested columns (NULL where a month file lacks one).
 
-    Unreadable files are skipped. ano_mes_coleta stays text. When the
-    folder has a load log, only each month's current load is read.
+    Unreadable files are skipped. ano_mes_coleta stays text. Only each
+    month's current load is read, so what no finished run has logged stays hidden.
     """
     cols = columns or [n for n, _ in SILVER_COLUMNS]
     types = dict(SILVER_COLUMNS)

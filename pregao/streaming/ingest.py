@@ -47,6 +47,14 @@ def _stream(spark: SparkSession, schema, folder: str, name_glob: str | None, fil
     return reader.parquet(folder)
 
 
+def table_pattern(folder: str, name: str) -> str:
+    """A path pattern that matches just the named table, be it one file or a folder of files.
+
+    File streams read a single file only if its path is a pattern.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_raw_stream(spark: SparkSession, folder: str, name_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Raw record files arriving in a folder (optionally only names matching a glob)."""
     return _stream(spark, RAW_SCHEMA, folder, name_glob, files_per_batch)
