@@ -37,6 +37,7 @@ class Vocabulary:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]) -> None:
         self.pieces, self.byte_ids = pieces, byte_ids
         self.longest = max(map(len, pieces), default=1)
+        self.beginnings = {p[:n] for p in pieces for n in range(1, len(p) + 1)}
         self.unknown = min((s for _, s in pieces.values()), default=0.0) - UNKNOWN
         # Words can be encoded one by one if no piece goes on from a word into the next space.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
@@ -61,7 +62,10 @@ class Vocabulary:
         """(end, score, id) of the pieces at a position; id -1 for a character in bytes."""
         single = False
         for end in range(start + 1, min(len(text), start + self.longest) + 1):
-            if (found := self.pieces.get(text[start:end])) is not None:
+            part = text[start:end]
+            if part not in self.beginnings:
+                break
+            if (found := self.pieces.get(part)) is not None:
                 single |= end == start + 1
                 yield end, found[1], found[0]
         if not single:
