@@ -13,53 +13,79 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pregao.llm.tables import stored
 
 SPACE = "▁"
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+#: Kinds of pieces in a model file.
+NORMAL, UNKNOWN_PIECE, CONTROL, UNUSED, BYTE = 1, 2, 3, 5, 6
+#: Settings of a model file: search for the best sum of scores, with bytes for what no piece fits, and leave texts as they are.
+BEST_SCORES = b"\x12\x05\x18\x01\x98\x02\x01" + b"\x1a\x12\x0a\x08identity\x12\x00\x18\x00\x20\x00\x28\x00"
 #: Characters of a chunk.
 CHUNK = 32_768
 #: Words whose best pieces are remembered by a task.
 REMEMBERED = 200_000
 #: Below every piece, so that bytes are used only where no piece fits.
 UNKNOWN = 10.0
+#: Least score of a piece. Some vocabularies give pieces of last resort far less, at which the library's sums are too coarse to tell paths apart.
+LOWEST = -1e6
+
+
+def _piece(name: str, score: float, kind: int) -> bytes:
+    """A piece as a model file has it."""
+
+    def sized(tag: bytes, data: bytes) -> bytes:
+        return tag + bytes([len(data) & 127 | 128, len(data) >> 7]) + data
+
+    return sized(b"\x0a", sized(b"\x0a", name.encode()) + b"\x15" + struct.pack("<f", score) + b"\x18" + bytes([kind]))
 
 
 class Vocabulary:
     """Pieces, scores and byte pieces of a SentencePiece model, small enough to travel with each task."""
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]) -> None:
-        self.pieces, self.byte_ids = pieces, byte_ids
-        self.longest = max(map(len, pieces), default=1)
-        self.beginnings = {p[:n] for p in pieces for n in range(1, len(p) + 1)}
-        self.unknown = min((s for _, s in pieces.values()), default=0.0) - UNKNOWN
-        # Words can be encoded one by one if no piece goes on from a word into the next space.
-        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
-        self.words: dict[str, tuple[float, list[int]]] = {}
+    def __init__(self, model: bytes) -> None:
+        self.model = model
+        given = sentencepiece.SentencePieceProcessor(model_proto=model)
+        ids = range(given.get_piece_size())
+        names, scores = [given.id_to_piece(i) for i in ids], np.array([max(given.get_score(i), LOWEST) for i in ids])
+        other = ((given.is_unknown, UNKNOWN_PIECE), (given.is_control, CONTROL), (given.is_unused, UNUSED), (given.is_byte, BYTE))
+        kinds = [next((kind for test, kind in other if test(i)), NORMAL) for i in ids]
+        self.pieces = {names[i]: (i, float(scores[i])) for i in ids if kinds[i] == NORMAL}
+        self.byte_ids = [given.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        if not all(map(given.is_byte, self.byte_ids)):
+            raise ValueError("the vocabulary has no byte pieces")
+        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces):
+            raise ValueError("the vocabulary has pieces that go on into the next word")
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=b"".join(map(_piece, names, scores, kinds)) + BEST_SCORES)
+        self.longest = max(map(len, self.pieces), default=1)
+        self.beginnings = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
+        self.unknown = min((s for _, s in self.pieces.values()), default=0.0) - UNKNOWN
+        self.scores = np.where(np.array(kinds) == NORMAL, scores, 0.0)
+        # A character in bytes counts once, at its first byte.
+        self.scores[[i for b, i in enumerate(self.byte_ids) if b >> 6 != 2]] = self.unknown
+        self.words: dict[str, bytes] = {}
 
     def __reduce__(self):
-        return Vocabulary, (self.pieces, self.byte_ids)
+        return Vocabulary, (self.model,)
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
         """Read a model file; by default piece_bpe_32k.model in the folder TOKENIZER_DIR."""
-        import sentencepiece
+        with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+            return cls(file.read())
 
-        model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-        plain = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))]
-        byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        if not all(map(model.is_byte, byte_ids)):
-            raise ValueError("the vocabulary has no byte pieces")
-        return cls({model.id_to_piece(i): (i, model.get_score(i)) for i in plain}, byte_ids)
-
-    def edges(self, text: str, start: int) -> Iterator[tuple[int, float, int]]:
-        """(end, score, id) of the pieces at a position; id -1 for a character in bytes."""
+    def edges(self, text: str, start: int) -> Iterator[tuple[int, float]]:
+        """(end, score) of the pieces at a position, or of its character in bytes."""
         single = False
         for end in range(start + 1, min(len(text), start + self.longest) + 1):
             part = text[start:end]
@@ -67,54 +93,37 @@ class Vocabulary:
                 break
             if (found := self.pieces.get(part)) is not None:
                 single |= end == start + 1
-                yield end, found[1], found[0]
+                yield end, found[1]
         if not single:
-            yield start + 1, self.unknown, -1
-
-    def best(self, text: str) -> tuple[float, list[int]]:
-        """Score and ids of the best segmentation of a stretch."""
-        scores, back = [0.0] + [-np.inf] * len(text), [(0, 0)] * (len(text) + 1)
-        for start in range(len(text)):
-            for end, score, piece in self.edges(text, start):
-                if scores[start] + score > scores[end]:
-                    scores[end], back[end] = scores[start] + score, (start, piece)
-        ids, at = [], len(text)
-        while at:
-            start, piece = back[at]
-            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[start:at].encode("utf-8", "replace"))]
-            at = start
-        return scores[-1], ids[::-1]
-
-    def word(self, text: str) -> tuple[float, list[int]]:
-        if (found := self.words.get(text)) is None:
-            found = self.best(text)
-            if len(text) <= 64:
-                if len(self.words) >= REMEMBERED:
-                    self.words.clear()
-                self.words[text] = found
-        return found
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a stretch of text in which spaces are already marked."""
-        if not self.by_word:
-            return self.best(text)[1]
-        return [i for w in re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", text) for i in self.word(w)[1]]
+            yield start + 1, self.unknown
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of the best segmentation of a stretch of text in which spaces are already marked.
+
+        No piece goes on from a word into the next space, so words are encoded one by one.
+        """
+        words = WORD.findall(text)
+        if len(self.words) > REMEMBERED:
+            self.words = {}
+        new = [w for w in set(words) if w not in self.words]
+        for word, ids in zip(new, self.library.encode(new, num_threads=1)):
+            self.words[word] = array("i", ids).tobytes()
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def matrix(self, text: str, size: int) -> np.ndarray:
         """Best scores from offset i after the chunk's start to offset j after its end, at `size`; text goes on beyond it."""
         width = self.longest
         at = np.full((size + width, width), -np.inf)
         at[np.arange(min(width, len(at))), np.arange(min(width, len(at)))] = 0.0
-        words = {m.start(): m.end() for m in re.finditer(f"{SPACE}+[^{SPACE}]*", text)} if self.by_word else {}
+        # Every path passes the start of each word that no piece from before the chunk can reach.
+        passed = [m.end() - 1 for m in re.finditer(f"[^{SPACE}]{SPACE}", text) if width < m.end() <= size + 1]
         start = 0
         while start < size:
-            # Every path passes the start of a word once no piece can cross into it from before the chunk.
-            end = words.get(start, size + 1)
-            if start >= width and end <= size and end < len(text):
-                at[end] = np.maximum(at[end], at[start] + self.word(text[start:end])[0])
-                start = end
+            if passed and start == passed[0] < passed[-1]:
+                at[passed[-1]] = at[start] + self.scores[self.encode(text[start:passed[-1]])].sum()
+                start = passed[-1]
                 continue
-            for end, score, _ in self.edges(text, start):
+            for end, score in self.edges(text, start):
                 if end < len(at):
                     at[end] = np.maximum(at[end], at[start] + score)
             start += 1
