@@ -16,6 +16,7 @@ import re
 import struct
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ BEST_SCORES = b"\x12\x05\x18\x01\x98\x02\x01" + b"\x1a\x12\x0a\x08identity\x12\x
 #: Characters of a chunk.
 CHUNK = 32_768
 #: Words whose best pieces are remembered by a task.
-REMEMBERED = 200_000
+REMEMBERED = 50_000
 #: Below every piece, so that bytes are used only where no piece fits.
 UNKNOWN = 10.0
 #: Least score of a piece. Some vocabularies give pieces of last resort far less, at which the library's sums are too coarse to tell paths apart.
@@ -76,7 +77,7 @@ class Vocabulary:
         self.words: dict[str, bytes] = {}
 
     def __reduce__(self):
-        return Vocabulary, (self.model,)
+        return _loaded, (self.model,)
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -130,6 +131,12 @@ class Vocabulary:
         return at[size:size + width].T
 
 
+@lru_cache(1)
+def _loaded(model: bytes) -> Vocabulary:
+    """The tasks of a Python process share one vocabulary."""
+    return Vocabulary(model)
+
+
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Best scores through two neighbouring stretches; associative."""
     return (a[:, :, None] + b[None, :, :]).max(1)
