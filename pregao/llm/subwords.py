@@ -166,8 +166,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataF
     if chunk <= width:
         raise ValueError("chunks must be longer than pieces")
     text = F.coalesce("text", F.lit(""))
-    marked = F.when(text == "", "").otherwise(F.concat(F.lit(SPACE), F.translate(text, " ", SPACE)))
-    sized = docs.select("doc_id", marked.alias("text")).withColumn("size", F.length("text"))
+    spaced = F.when(text == "", "").otherwise(F.concat(F.lit(" "), text))
+    sized = docs.select("doc_id", spaced.alias("text")).withColumn("size", F.length("text"))
     numbers = F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / chunk).cast("int") - 1, F.lit(0)))
     cut = sized.select("doc_id", "size", "text", F.explode(numbers).alias("chunk")).select(
         "doc_id", "chunk", (F.col("size") > chunk).alias("long"), F.least(F.lit(chunk), F.col("size") - F.col("chunk") * chunk).alias("size"),
@@ -177,11 +177,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataF
 
     @F.pandas_udf("array<double>")
     def matrices(texts: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series([vocabulary.matrix(t, n).ravel() for t, n in zip(texts, sizes)], dtype=object)
+        return pd.Series([vocabulary.matrix(t.replace(" ", SPACE), n).ravel() for t, n in zip(texts, sizes)], dtype=object)
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series([vocabulary.encode(t[a:b]) for t, a, b in zip(texts, starts, ends)], dtype=object)
+        return pd.Series([vocabulary.encode(t[a:b].replace(" ", SPACE)) for t, a, b in zip(texts, starts, ends)], dtype=object)
 
     def traced(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("chunk")
