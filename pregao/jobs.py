@@ -552,3 +552,12 @@ def bronze_month_collection(spark, folder):
 
 def supplier_concentration(spark, folder):
     return A.supplier_concentration(star(spark, folder))
+
+
+def resumed_collection(spark, folder):
+    """Collect only the months that the refresh plan selects, from the logged answers of the source."""
+    from pregao.plans import collection
+
+    t = inputs(spark, folder)
+    answers = spark.read.parquet(f"{folder}/respostas_api.parquet")
+    return collection.resume_collection(refresh_plan(spark, folder), answers, t.contratos_bronze, new_run_dir(spark, "collection"))

@@ -12,7 +12,8 @@ from pyspark import cloudpickle
 
 from pregao.plans.incremental import DEFAULT_AS_OF, manifest_from_status, month_spine, page_status
 from pregao.sources import paged_api
-from pregao.sources.paged_api import ContractsApiSource
+from pregao.sources.paged_api import ATTEMPTS, ContractsApiSource
+from pregao.sources.store import path_exists
 
 # The source module needs only the standard library and PySpark, so it is
 # shipped to Python workers by value and the package need not be installed there.
@@ -76,3 +77,63 @@ def bronze_month_collection(
     manifest = manifest_from_status(status)
     manifest.write.mode("overwrite").parquet(f"{folder}/manifestos")
     return spark.read.parquet(f"{folder}/manifestos").orderBy("mes_coleta")
+
+
+def fetch_outcomes(answers: DataFrame, records: DataFrame, attempts: int = ATTEMPTS) -> DataFrame:
+    """Per requested page: whether it came, the requests it took and its number of records.
+
+    answers: mes_coleta, pagina, tentativa, http_status (null: connection
+    error), one row per request. A page fails after `attempts` requests.
+    """
+    page = ["mes_coleta", "pagina"]
+    tried = answers.groupBy(*page, "tentativa").agg(F.bool_or(F.coalesce(F.col("http_status") == 200, F.lit(False))).alias("came"))
+    in_turn = F.transform(F.array_sort(F.collect_list(F.struct("tentativa", "came"))), lambda a: a["came"])
+    first = tried.groupBy(*page).agg(F.array_position(F.slice(in_turn, 1, attempts), True).alias("_first"))
+    held = records.select(*page, "posicao").distinct().groupBy(*page).agg(F.count("*").alias("registros"))
+    came = F.col("_first") > 0
+    return first.join(held, page, "left").select(
+        *page, came.alias("recebida"), F.when(came, F.col("_first")).otherwise(attempts).alias("requisicoes"), F.coalesce("registros", F.lit(0)).alias("registros")
+    )
+
+
+def month_outcomes(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per month that `plan` selects: 'ok' with its counts, or 'falha' without any if a page did not come."""
+    lowest = outcomes.groupBy("mes_coleta").agg(F.min("pagina").alias("_lowest"))
+    months = outcomes.join(F.broadcast(lowest), "mes_coleta").groupBy("mes_coleta").agg(
+        F.bool_and("recebida").alias("_all"),
+        F.count("*").alias("total_paginas"),
+        F.sum("registros").alias("total_registros"),
+        F.count_if((F.col("registros") == 0) & (F.col("pagina") > F.col("_lowest"))).alias("paginas_vazias"),
+        F.sum("requisicoes").alias("requisicoes"),
+    )
+    complete = F.coalesce("_all", F.lit(True))
+    counts = [F.when(complete, F.coalesce(c, F.lit(0)).cast("long")).alias(c) for c in ("total_paginas", "total_registros", "paginas_vazias", "requisicoes")]
+    return plan.where("buscar").select("mes_coleta", "motivo").join(months, "mes_coleta", "left").select(
+        "mes_coleta", "motivo", F.when(complete, "ok").otherwise("falha").alias("status"), *counts
+    )
+
+
+def resume_collection(plan: DataFrame, answers: DataFrame, records: DataFrame, folder: str, parallel: int = 5, months_at_once: int = 12) -> DataFrame:
+    """Collect the months that a refresh plan selects and that have no manifest in `folder` yet.
+
+    Pages are landed by month and page under folder/paginas by at most
+    `parallel` tasks, so that the source never gets more requests at once. A
+    month's manifest follows once all its pages have landed. Months go in
+    groups, so a run that was stopped goes on with the unfinished ones. Returns
+    the outcome of every month that this run fetched.
+    """
+    spark = plan.sparkSession
+    manifests = f"{folder}/manifestos"
+    schema = "mes_coleta string, motivo string, status string, total_paginas long, total_registros long, paginas_vazias long, requisicoes long"
+    chosen = {r.mes_coleta for r in plan.where("buscar").select("mes_coleta").collect()}
+    done = {r.mes_coleta for r in spark.read.schema(schema).parquet(manifests).select("mes_coleta").collect()} if path_exists(spark, manifests) else set()
+    waiting = sorted(chosen - done)
+    for k in range(0, len(waiting), months_at_once):
+        now = F.col("mes_coleta").isin(waiting[k:k + months_at_once])
+        outcomes = fetch_outcomes(answers.where(now), records.where(now))
+        came = outcomes.where("recebida").select("mes_coleta", "pagina")
+        pages = records.where(now).join(came, ["mes_coleta", "pagina"], "left_semi").repartition(parallel, "mes_coleta", "pagina")
+        pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mes_coleta", "pagina").parquet(f"{folder}/paginas")
+        month_outcomes(plan.where(now), outcomes).where("status = 'ok'").coalesce(1).write.mode("append").parquet(manifests)
+    fetched = F.col("mes_coleta").isin(waiting)
+    return month_outcomes(plan.where(fetched), fetch_outcomes(answers.where(fetched), records.where(fetched)))

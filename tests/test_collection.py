@@ -41,3 +41,28 @@ def test_collection_lands_pages_and_writes_manifests(spark):
     assert (man["2024_01"].status, man["2024_01"].paginas, man["2024_01"].registros) == ("ok", 2, 3)
     assert (man["2024_02"].status, man["2024_02"].paginas_ilegiveis) == ("falha", 1)
     assert (man["2024_03"].status, man["2024_03"].registros, man["2024_03"].paginas_vazias) == ("ok", 0, 1)
+
+
+def test_resumed_collection_fetches_only_unfinished_months(spark):
+    # Made-up answers: month 01 needs a second request and has an empty page, 02 never gives its second page in five
+    # requests, 03 has no data, and 04 is not selected.
+    answers = [("2024_01", 1, 1, None), ("2024_01", 1, 3, 200), ("2024_01", 2, 1, 200), ("2024_02", 1, 1, 200), ("2024_04", 1, 1, 200)]
+    answers += [("2024_02", 2, n, 503) for n in range(1, 6)] + [("2024_02", 2, 6, 200)]
+    records = [("2024_01", 1, 0, "A"), ("2024_01", 1, 0, "A"), ("2024_01", 1, 1, "B"), ("2024_02", 1, 0, "C"), ("2024_04", 1, 0, "D")]
+    plan = spark.createDataFrame([(f"2024_0{n}", n < 4, "sem_manifesto" if n < 4 else None) for n in range(1, 5)], "mes_coleta string, buscar boolean, motivo string")
+    given = spark.createDataFrame(answers, "mes_coleta string, pagina int, tentativa int, http_status int")
+    held = spark.createDataFrame(records, "mes_coleta string, pagina int, posicao int, id string")
+    out = new_run_dir(spark, "test-resumed")
+
+    def run(answers):
+        return sorted(tuple(r) for r in collection.resume_collection(plan, answers, held, out, months_at_once=2).collect())
+
+    assert run(given) == [
+        ("2024_01", "sem_manifesto", "ok", 2, 2, 1, 3),
+        ("2024_02", "sem_manifesto", "falha", None, None, None, None),
+        ("2024_03", "sem_manifesto", "ok", 0, 0, 0, 0),
+    ]
+    assert {r.id for r in spark.read.parquet(f"{out}/paginas").collect()} == {"A", "B", "C"}
+    # The source has recovered; only the month that failed is fetched again.
+    assert run(given.where("http_status = 200")) == [("2024_02", "sem_manifesto", "ok", 2, 1, 1, 2)]
+    assert run(given) == []
