@@ -114,7 +114,7 @@ def month_outcomes(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def resume_collection(plan: DataFrame, answers: DataFrame, records: DataFrame, folder: str, parallel: int = 5, months_at_once: int = 12) -> DataFrame:
-    """Collect the months that a refresh plan selects and that have no manifest in `folder` yet.
+    """Collect the months that a refresh plan selects and that `folder` has no sufficient manifest of yet.
 
     Pages are landed by month and page under folder/paginas by at most
     `parallel` tasks, so that the source never gets more requests at once. A
@@ -125,9 +125,13 @@ def resume_collection(plan: DataFrame, answers: DataFrame, records: DataFrame, f
     spark = plan.sparkSession
     manifests = f"{folder}/manifestos"
     schema = "mes_coleta string, motivo string, status string, total_paginas long, total_registros long, paginas_vazias long, requisicoes long"
-    chosen = {r.mes_coleta for r in plan.where("buscar").select("mes_coleta").collect()}
-    done = {r.mes_coleta for r in spark.read.schema(schema).parquet(manifests).select("mes_coleta").collect()} if path_exists(spark, manifests) else set()
-    waiting = sorted(chosen - done)
+    chosen, done = plan.where("buscar").select("mes_coleta", "motivo", "fonte_paginas"), set()
+    if path_exists(spark, manifests):
+        landed = spark.read.schema(schema).parquet(manifests).groupBy("mes_coleta").agg(F.max("total_paginas").alias("_landed"))
+        # A month that has grown is finished only once all the pages that the source reports have landed.
+        finished = chosen.join(landed, "mes_coleta").where("motivo = 'sem_manifesto' or _landed >= fonte_paginas")
+        done = {r.mes_coleta for r in finished.select("mes_coleta").collect()}
+    waiting = sorted({r.mes_coleta for r in chosen.select("mes_coleta").collect()} - done)
     for k in range(0, len(waiting), months_at_once):
         now = F.col("mes_coleta").isin(waiting[k:k + months_at_once])
         outcomes = fetch_outcomes(answers.where(now), records.where(now))

@@ -49,7 +49,9 @@ def test_resumed_collection_fetches_only_unfinished_months(spark):
     answers = [("2024_01", 1, 1, None), ("2024_01", 1, 3, 200), ("2024_01", 2, 1, 200), ("2024_02", 1, 1, 200), ("2024_04", 1, 1, 200)]
     answers += [("2024_02", 2, n, 503) for n in range(1, 6)] + [("2024_02", 2, 6, 200)]
     records = [("2024_01", 1, 0, "A"), ("2024_01", 1, 0, "A"), ("2024_01", 1, 1, "B"), ("2024_02", 1, 0, "C"), ("2024_04", 1, 0, "D")]
-    plan = spark.createDataFrame([(f"2024_0{n}", n < 4, "sem_manifesto" if n < 4 else None) for n in range(1, 5)], "mes_coleta string, buscar boolean, motivo string")
+    plan = spark.createDataFrame(
+        [(f"2024_0{n}", n < 4, "sem_manifesto" if n < 4 else None, None) for n in range(1, 5)], "mes_coleta string, buscar boolean, motivo string, fonte_paginas int"
+    )
     given = spark.createDataFrame(answers, "mes_coleta string, pagina int, tentativa int, http_status int")
     held = spark.createDataFrame(records, "mes_coleta string, pagina int, posicao int, id string")
     out = new_run_dir(spark, "test-resumed")
@@ -66,3 +68,6 @@ def test_resumed_collection_fetches_only_unfinished_months(spark):
     # The source has recovered; only the month that failed is fetched again.
     assert run(given.where("http_status = 200")) == [("2024_02", "sem_manifesto", "ok", 2, 1, 1, 2)]
     assert run(given) == []
+    # The source now reports a third page of the first month, so that month is fetched again.
+    plan = spark.createDataFrame([("2024_01", True, "mais_paginas", 3)], plan.schema)
+    assert [r[0] for r in run(given)] == ["2024_01"]
