@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ BEST_SCORES = b"\x12\x05\x18\x01\x98\x02\x01" + b"\x1a\x12\x0a\x08identity\x12\x
 CHUNK = 32_768
 #: Words whose best pieces are remembered by a task.
 REMEMBERED = 50_000
+#: Chunks encoded at once, which bounds the strings and ids that a task holds besides its input.
+AT_ONCE = 256
 #: Below every piece, so that bytes are used only where no piece fits.
 UNKNOWN = 10.0
 #: Least score of a piece. Some vocabularies give pieces of last resort far less, at which the library's sums are too coarse to tell paths apart.
@@ -179,9 +182,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataF
     def matrices(texts: pd.Series, sizes: pd.Series) -> pd.Series:
         return pd.Series([vocabulary.matrix(t.replace(" ", SPACE), n).ravel() for t, n in zip(texts, sizes)], dtype=object)
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series([vocabulary.encode(t[a:b].replace(" ", SPACE)) for t, a, b in zip(texts, starts, ends)], dtype=object)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, AT_ONCE):
+                part = batch.slice(k, AT_ONCE)
+                texts, starts, ends = (part.column(name).to_pylist() for name in ("text", "enter", "end"))
+                found = [vocabulary.encode(t[a:b].replace(" ", SPACE)) for t, a, b in zip(texts, starts, ends)]
+                bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("chunk"), ids], ["doc_id", "chunk", "ids"])
 
     def traced(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("chunk")
@@ -189,13 +198,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataF
         return pd.DataFrame({"doc_id": rows.doc_id, "chunk": rows.chunk, "enter": offsets[:-1], "leave": offsets[1:]})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    short = cut.where("not long").select("doc_id", "chunk", ids("text", F.lit(0), "size").alias("ids"))
+    short = cut.where("not long").select("doc_id", "chunk", "text", F.lit(0).alias("enter"), F.col("size").cast("int").alias("end"))
     parts = stored(cut.where("long"))
     scored = parts.select("doc_id", "chunk", matrices("text", "size").alias("matrix"))
     # A text is at most 2 GB, so its matrices take some hundred megabytes at most.
     found = scored.groupBy("doc_id").applyInPandas(traced, f"doc_id {id_type}, chunk int, enter int, leave int")
-    joined = parts.join(found, ["doc_id", "chunk"])
-    return short.union(joined.select("doc_id", "chunk", ids("text", "enter", F.col("size") + F.col("leave")).alias("ids")))
+    joined = parts.join(found, ["doc_id", "chunk"]).select("doc_id", "chunk", "text", "enter", (F.col("size") + F.col("leave")).cast("int").alias("end"))
+    return short.union(joined).mapInArrow(encoded, f"doc_id {id_type}, chunk int, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
