@@ -423,6 +423,10 @@ def bronze_validation_fifteen_rules(spark, folder):
     return V.bronze_validation_fifteen_rules(inputs(spark, folder).contratos_bronze)
 
 
+def bronze_quarantine(spark, folder):
+    return V.bronze_quarantine(inputs(spark, folder).contratos_bronze, new_run_dir(spark, "quarantine"))
+
+
 def validation_summary(spark, folder):
     raw = inputs(spark, folder).contratos_bronze
     return rules.summary(V.bronze_validation_lenient(raw), V.lenient_rows(raw))
@@ -496,6 +500,14 @@ def contract_versions(spark, folder):
     return audits.contract_versions(silver_lineage(spark, folder))
 
 
+def star_snapshot_by_month(spark, folder):
+    """Facts and names as they stood after the last month of the load log."""
+    t = inputs(spark, folder)
+    return audits.facts_with_names(audits.star_as_of(
+        star(spark, folder).fact, silver_lineage(spark, folder), t.carregamentos, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold,
+    ))
+
+
 def abnormal_values(spark, folder):
     return audits.abnormal_values(star(spark, folder))
 

@@ -42,6 +42,10 @@ class Rule:
         """True for a non-null value that breaks the rule."""
         raise NotImplementedError
 
+    def broken(self, c: Column) -> Column:
+        """True for any value that breaks the rule; only not-null rules look at nulls."""
+        return c.isNotNull() & self.unexpected(c)
+
 
 @dataclass(frozen=True)
 class NotNull(Rule):
@@ -50,6 +54,9 @@ class NotNull(Rule):
     def unexpected(self, c: Column) -> Column:
         return c.isNull()
 
+    def broken(self, c: Column) -> Column:
+        return self.unexpected(c)
+
 
 @dataclass(frozen=True)
 class MatchRegex(Rule):
@@ -129,8 +136,7 @@ def evaluate(df: DataFrame, rules: list[Rule]) -> DataFrame:
         aggs.append(F.count_if(c.isNull()).alias(f"_m{i}"))
         if isinstance(r, Unique):
             continue
-        cond = r.unexpected(c) if isinstance(r, NotNull) else (c.isNotNull() & r.unexpected(c))
-        aggs.append(F.count_if(cond).alias(f"_u{i}"))
+        aggs.append(F.count_if(r.broken(c)).alias(f"_u{i}"))
     counts = df.agg(*aggs)
     for i, r in enumerate(rules):
         if isinstance(r, Unique):

@@ -1,4 +1,4 @@
-"""Questions an auditor asks: how contracts changed, which values stand out, what a collection missed, and free SQL."""
+"""Questions an auditor asks: how contracts changed, which values stand out, what a collection missed, how the star stood before, and free SQL."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pregao.operators.quantiles import exact_quantiles
-from pregao.plans.star import Star
+from pregao.plans.star import Star, dim_buyer, dim_calendar, dim_calendar_extend, dim_contract_type, dim_status, dim_supplier
 
 #: Columns whose changes between republications are listed, in this order.
 TRACKED = (
@@ -95,3 +95,31 @@ def page_collection_check(answers: DataFrame, raw: DataFrame) -> DataFrame:
     )
     state = F.when(F.col("previstos").isNull(), "sem_resposta").when(F.col("gravados") == F.col("previstos"), "completa")
     return found.withColumn("situacao", state.when(F.col("gravados") < F.col("previstos"), "incompleta").otherwise("excedente"))
+
+
+def star_as_of(fact: DataFrame, silver: DataFrame, loads: DataFrame, types: DataFrame, buyers: DataFrame, suppliers: DataFrame, month: str | None = None) -> Star:
+    """The six tables of the star as they stood after a collection month (yyyyMM; by default the last loaded one).
+
+    Only months that the load log has for the gold layer count, so a month
+    that was never loaded gives the star of the last one before it. types,
+    buyers and suppliers are the dimensions stored before the first load. The list of
+    months, one entry each, is all that the Spark driver sees.
+    """
+    logged = loads.where("camada = 'gold'").select("ano_mes_coleta").distinct().collect()
+    included = F.col("ano_mes_coleta").isin([r[0] for r in logged if month is None or r[0] <= month])
+    fact, silver = fact.where(included), silver.where(included)
+    return Star(
+        fact=fact, types=dim_contract_type(silver, types), statuses=dim_status(silver), buyers=dim_buyer(silver, buyers),
+        suppliers=dim_supplier(silver, suppliers), calendar=dim_calendar_extend(dim_calendar(fact.sparkSession), fact),
+    )
+
+
+def facts_with_names(star: Star) -> DataFrame:
+    """Every fact row with the names that the star's dimensions hold for its keys; nulls where a key is null or unknown."""
+    named = (
+        star.fact.join(star.types, "id_modalidade", "left").join(star.statuses, "id_situacao", "left")
+        .join(star.buyers, "orgao_entidade_id", "left").join(star.suppliers.drop("ni_fornecedor"), "cnpj_contratada", "left")
+    )
+    return named.select(
+        *star.fact.columns, "nome_orgao", "codigo_unidade", "nome_unidade", "nome_contratada", "nome_razao_social", "nome_modalidade", "nome_situacao"
+    )

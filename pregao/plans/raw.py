@@ -111,11 +111,8 @@ VALIDATION_COLUMNS = [
 ]
 
 
-def validation_view(raw: DataFrame, extended: bool = False) -> DataFrame:
-    """Uncleaned flat view that the bronze rules check; repeats kept.
-
-    The extended view adds the four columns of the fifteen-rule suite.
-    """
+def validation_columns(extended: bool = False) -> "list[F.Column]":
+    """The columns of the validation view, as expressions over raw records."""
     c = F.col
     cols = [
         _fallback_id().alias("numeroControlePNCP"),
@@ -136,7 +133,15 @@ def validation_view(raw: DataFrame, extended: bool = False) -> DataFrame:
             c("tipoContrato.nome").alias("tipoContrato_nome"),
             c("categoriaProcesso.nome").alias("categoriaProcesso_nome"),
         ]
-    return raw.select(*cols)
+    return cols
+
+
+def validation_view(raw: DataFrame, extended: bool = False) -> DataFrame:
+    """Uncleaned flat view that the bronze rules check; repeats kept.
+
+    The extended view adds the four columns of the fifteen-rule suite.
+    """
+    return raw.select(*validation_columns(extended))
 
 
 def latest_months(raw: DataFrame, n: int | None) -> DataFrame:

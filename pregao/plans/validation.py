@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pregao.operators.rules import Between, ColumnExists, InSet, MatchRegex, NotNull, Rule, Unique, evaluate
-from pregao.plans.raw import recent_months_scan, validation_view
+from pregao.plans.raw import recent_months_scan, validation_columns, validation_view
+from pregao.schemas import RAW_SCHEMA
+from pregao.sources.store import write_parquet
 
 CNPJ_PATTERN = r"^\d{14}$"
 PERSON_TYPES = ("PJ", "PF")
@@ -72,3 +75,24 @@ def bronze_validation_strict(raw: DataFrame, months: int = 3) -> DataFrame:
 
 def bronze_validation_fifteen_rules(raw: DataFrame) -> DataFrame:
     return evaluate(validation_view(raw, extended=True), fifteen_rules())
+
+
+def broken_rules(raw: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Raw records with `regras`, the columns of the rules that each breaks, in the order given."""
+    seen = raw.select("*", F.struct(*validation_columns()).alias("_seen"))
+    broken = [F.when(r.broken(F.col(f"_seen.{r.column}")), F.lit(r.column)) for r in rules]
+    return seen.withColumn("regras", F.array_compact(F.array(*broken))).drop("_seen")
+
+
+def bronze_quarantine(raw: DataFrame, folder: str) -> DataFrame:
+    """Set records aside that break a lenient rule, and pass the others on.
+
+    Writes folder/quarentena, whole records with `regras`, and folder/aceitos,
+    the accepted records unchanged. Both keep repeated rows; the result has one
+    row per page and position in quarantine.
+    """
+    checked = broken_rules(raw.select(*RAW_SCHEMA.fieldNames()), lenient_rules())
+    write_parquet(checked.where(F.size("regras") > 0), f"{folder}/quarentena")
+    write_parquet(checked.where(F.size("regras") == 0).drop("regras"), f"{folder}/aceitos")
+    held = raw.sparkSession.read.parquet(f"{folder}/quarentena")
+    return held.select("mes_coleta", "pagina", "posicao", F.struct(*validation_columns())["numeroControlePNCP"].alias("numeroControlePNCP"), "regras").distinct()

@@ -38,7 +38,7 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dict):
         return tuple(norm(x) for x in v.values())
-    if hasattr(v, "asDict"):
+    if isinstance(v, list) or hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     return v
 

@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from pregao.plans import audits
+from pregao.plans import audits, validation
 from pregao.plans.silver import silver_with_lineage
-from pregao.plans.star import Star
+from pregao.plans.star import Star, fact_contracts
+from pregao.session import new_run_dir
 from pregao.sources.paged_api import HttpTransport, fetch
 from tests.rows import raw_frame, record
 
@@ -71,3 +72,36 @@ def test_requests_without_an_answer_are_repeated(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert fetch(HttpTransport("http://example.org"), "2024_01", 1, attempts=3, pause=0.0)[0] == 0 and len(calls) == 3
+
+
+def test_each_record_is_accepted_or_set_aside_with_what_it_breaks(spark):
+    fine = {"numeroControlePNCP": "A", "orgaoEntidade": {"cnpj": "1" * 14}, "valorGlobal": "1", "tipoPessoa": "PJ", "anoContrato": "2024"}
+    rows = [
+        record(posicao=0, **fine), record(posicao=0, **fine), record(posicao=1, numeroControlePncpCompra="B"), record(posicao=2),
+        record(posicao=3, **fine | {"numeroControlePNCP": " ", "valorGlobal": "abc", "anoContrato": "20255", "tipoPessoa": "pj", "orgaoEntidade": {"cnpj": "12"}}),
+    ]
+    folder = new_run_dir(spark, "test-quarantine")
+    found = validation.bronze_quarantine(raw_frame(spark, rows * 2), folder).orderBy("posicao").collect()
+    assert [(r.posicao, r.numeroControlePNCP, r.regras) for r in found] == [
+        (2, None, ["numeroControlePNCP"]), (3, " ", ["orgaoEntidade_cnpj", "valorGlobal", "tipoPessoa", "anoContrato"]),
+    ]
+    accepted, held = spark.read.parquet(f"{folder}/aceitos"), spark.read.parquet(f"{folder}/quarentena")
+    assert sorted(r.posicao for r in accepted.collect()) == [0] * 4 + [1] * 2 and held.count() == 4
+    assert accepted.columns == raw_frame(spark, rows).columns and held.columns == [*accepted.columns, "regras"]
+
+
+def test_star_as_of_a_month_knows_nothing_of_later_ones(spark):
+    def of(month, name):
+        return record(month, 1, 0, numeroControlePNCP="A", tipoPessoa="PJ", niFornecedor="7", nomeRazaoSocialFornecedor=name, dataAssinatura="2040-01-0" + month[-1])
+
+    silver = silver_with_lineage(raw_frame(spark, [of("2024_01", "Old"), of("2024_02", "Never loaded"), of("2024_03", "New")]))
+    loads = spark.createDataFrame([("gold", "202401"), ("gold", "202401"), ("silver", "202402"), ("gold", "202403")], "camada string, ano_mes_coleta string")
+    types = spark.createDataFrame([], "id_modalidade bigint, nome_modalidade string")
+    buyers = spark.createDataFrame([], "orgao_entidade_id string, nome_orgao string, codigo_unidade string, nome_unidade string")
+    suppliers = spark.createDataFrame([("8", "Stored", None, None)], "cnpj_contratada string, nome_contratada string, nome_razao_social string, ni_fornecedor string")
+    fact = fact_contracts(silver)
+    for month, expected in {"202312": [], "202401": [("202401", "Old")], "202402": [("202401", "Old")], None: [("202401", "New"), ("202403", "New")]}.items():
+        star = audits.star_as_of(fact, silver, loads, types, buyers, suppliers, month)
+        named = audits.facts_with_names(star).orderBy("ano_mes_coleta").collect()
+        assert [(r.ano_mes_coleta, r.nome_contratada) for r in named] == expected
+        assert star.calendar.where("ano = 2040").count() == len(expected) and star.suppliers.where("cnpj_contratada = '8'").count() == 1
