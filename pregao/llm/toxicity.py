@@ -122,6 +122,15 @@ class ToxicityModel:
         top = np.clip(tagged.max(initial=0.0), 1e-6, 1 - 1e-6)
         return float(1 / (1 + np.exp(-(self.scale[0] + self.scale[1] * np.log(top / (1 - top))))))
 
+    def surest_word(self, text):
+        """Column: the highest probability of any word of the document; 0 if it has none."""
+
+        @F.pandas_udf("double")
+        def of(texts: pd.Series) -> pd.Series:
+            return pd.Series([p.max(initial=0.0) for part in _slices(texts.fillna("")) for p in self.probabilities(part)], dtype=float)
+
+        return of(text)
+
     def score(self, text):
         """Column: probability that the document is toxic."""
 
@@ -161,21 +170,20 @@ def _slices(texts: pd.Series) -> Iterator[list[str]]:
         yield part
 
 
-def _train(model: ToxicityModel, texts: list[str], labels: np.ndarray, rounds: int = 100) -> None:
-    """Fit the field's weights to the labelled words, then the document scale to the labels.
+def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All words of each text, in sequences of at most SEQUENCE."""
+    for batch in batches:
+        cut = [(words[k:k + SEQUENCE], label) for words, label in ((WORD.findall(t.lower()), l) for t, l in zip(batch.text, batch.label)) for k in range(0, len(words), SEQUENCE)]
+        yield pd.DataFrame({"words": pd.Series([w for w, _ in cut], dtype=object), "label": np.array([l for _, l in cut], "int32")})
 
-    Texts are cut into sequences of SEQUENCE words for training only.
-    """
-    parts = []
-    for text, label in zip(texts, labels):
-        words = WORD.findall(text.lower())
-        parts += [(words[k:k + SEQUENCE], label == 1) for k in range(0, len(words), SEQUENCE)]
-    if not parts:
-        return
-    parts.sort(key=lambda p: -len(p[0]))
-    lengths = np.array([len(w) for w, _ in parts])
-    x = model.features([w for words, _ in parts for w in words])
-    tags = (x[:, -1] > 0) & np.repeat([toxic for _, toxic in parts], lengths)
+
+def _train(model: ToxicityModel, sequences: list[list[str]], toxic: np.ndarray, rounds: int = 100) -> None:
+    """Fit the field's weights to the labelled words of sequences; `toxic` marks those of toxic documents."""
+    lengths = np.array([len(words) for words in sequences])
+    order = np.argsort(-lengths, kind="stable")
+    lengths = lengths[order]
+    x = model.features([w for i in order for w in sequences[i]])
+    tags = (x[:, -1] > 0) & np.repeat(toxic[order], lengths)
     inside = np.ones(len(tags), bool)
     inside[np.cumsum(lengths) - lengths] = False
     at = np.nonzero(inside)[0]
@@ -193,20 +201,25 @@ def _train(model: ToxicityModel, texts: list[str], labels: np.ndarray, rounds: i
         model.weights = model.weights + 0.5 * step_w / np.sqrt(memory_w + 1e-12)
         moves = moves + 0.5 * step_m / np.sqrt(memory_m + 1e-12)
     model.moves = np.exp(moves)
-    top = np.array([np.clip(p.max(initial=0.0), 1e-6, 1 - 1e-6) for p in model.probabilities(texts)])
+
+
+def _scale(top: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Logistic fit of the labels of whole documents to their surest words."""
+    top = np.clip(top, 1e-6, 1 - 1e-6)
     z = np.column_stack([np.ones(len(top)), np.log(top / (1 - top))])
     scale = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-z @ scale))
         scale = scale + np.linalg.solve((z.T * (p * (1 - p))) @ z + 0.05 * np.eye(2), z.T @ (labels - p) - 0.05 * scale)
-    model.scale = tuple(scale)
+    return tuple(scale)
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, sequence_rows: int = 300, least_share: float = 0.01) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, sequence_rows: int = 300, sequences: int = 10_000, least_share: float = 0.01) -> ToxicityModel:
     """Train on documents (doc_id, text) that `labels` (doc_id, toxic) marks.
 
     sample_rows bounds the labelled documents whose words are counted,
-    sequence_rows those of each label whose words train the field. A word beginning counts
+    sequence_rows those of each label that train the field, by at most `sequences`
+    passages of SEQUENCE words from anywhere in them. A word beginning counts
     as toxic only if at least least_share of the toxic documents have it,
     which keeps out the chance words of a few copied passages. Without any
     labels every score is near the middle.
@@ -221,6 +234,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, sequence_
     known = tuple(dict(zip(part.beginning, part.sure.astype(float))) for part in (rows[rows.n == n] for n in BEGINNINGS))
     model = ToxicityModel(known, np.zeros(FEATURES), np.ones((2, 2)), (0.0, 0.0))
     parts = [sample.where(F.col("label") == k).orderBy(F.xxhash64("text"), "text").limit(sequence_rows) for k in (0, 1)]
-    chosen = parts[0].union(parts[1]).select(F.substring("text", 1, 20_000).alias("text"), "label").toPandas()
-    _train(model, chosen.text.tolist(), chosen.label.to_numpy())
+    chosen = stored(parts[0].union(parts[1]))
+    passages = chosen.mapInPandas(_sequences, "words array<string>, label int").orderBy(F.xxhash64("words"), "words", "label").limit(sequences).toPandas()
+    if len(passages):
+        _train(model, passages.words.tolist(), passages.label.to_numpy() == 1)
+        tops = chosen.select(model.surest_word(F.col("text")).alias("top"), "label").toPandas()
+        model.scale = _scale(tops.top.to_numpy(), tops.label.to_numpy())
     return model
