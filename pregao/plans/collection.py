@@ -43,11 +43,11 @@ def collect_months(spark: SparkSession, months: list[str], options: dict) -> Dat
 def land_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Write fetched pages as landed page rows, partitioned by collection month; returns what was landed.
 
-    Pages after the first that came back empty are counted, not written.
-    A page that failed is landed with no content so the month's manifest
-    shows it as unreadable.
+    Empty pages are landed too, so that the month's manifest counts them. A
+    page that failed is landed with no content, which the manifest shows as
+    unreadable.
     """
-    landed = pages.where(~((F.col("pagina") > 1) & (F.col("conteudo") == "[]"))).select(
+    landed = pages.select(
         F.format_string("%s/pagina_%04d.json", "mes_coleta", "pagina").alias("arquivo"),
         "mes_coleta",
         "pagina",

@@ -6,6 +6,7 @@ run live under a warehouse folder:
   silver/ano_mes_coleta=YYYYMM/carga=<run>/     silver rows of a month
   fato_contratos/ano_mes_coleta=YYYYMM/carga=<run>/   fact rows of a month
   dims/<table>/carga=<run>/                       a whole dimension version
+  auditoria/carga=<run>/                          rows read, dropped and written per silver month
   cargas/                                         load log, appended
 
 Data lands under a new carga folder first; the load log row that names it
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 from pregao.functions.dates import wall_time
 from pregao.plans import star as G
 from pregao.plans.raw import page_record_count
-from pregao.plans.silver import DEFAULT_RUN_TS, silver_with_lineage
+from pregao.plans.silver import DEFAULT_RUN_TS, load_audit, silver_with_lineage
 from pregao.schemas import FACT_SCHEMA, SILVER_COLUMNS, struct_of
 from pregao.sources.store import path_exists, write_parquet
 
@@ -209,6 +210,14 @@ class Warehouse:
         # The load log has one row per month and layer, so the current-load table is small.
         return rows.join(F.broadcast(cur), ["ano_mes_coleta", "carga"], "left_semi").select(*cols)
 
+    def audit(self) -> DataFrame:
+        """Per silver month, what its current load read, dropped as repeated or over the cap, and wrote."""
+        schema = struct_of([("ano_mes_coleta", "string"), *[(c, "bigint") for c in ("lidos", "duplicados", "acima_teto", "gravados")], ("carga", "string")])
+        rows = self._read(schema, "auditoria")
+        if rows is None:
+            return self.spark.createDataFrame([], schema).drop("carga")
+        return rows.join(F.broadcast(self.current("silver")), ["ano_mes_coleta", "carga"], "left_semi").drop("carga")
+
     def read_dim(self, name: str, fallback: DataFrame | None) -> DataFrame | None:
         cur = self.current(f"dim:{name}").collect()
         if not cur:
@@ -227,12 +236,14 @@ def _write_months(
     months: list[str],
     run_ts: dt.datetime,
     cluster_by: list[str] | None = None,
+    audit: DataFrame | None = None,
 ) -> str:
     """Write rows of the given months under a new carga, then log each month as done (empty months too).
 
     cluster_by range-partitions the rows first (on unique keys, so without
     skew) so each month lands in few, evenly sized files. Logged row counts
-    are read back from the files just written, not recomputed.
+    are read back from the files just written, not recomputed. An audit of the
+    months is kept with the load.
     """
     carga = wh.new_carga()
     spark = wh.spark
@@ -241,6 +252,8 @@ def _write_months(
             rows = rows.repartitionByRange(*cluster_by)
         tagged = rows.withColumn("carga", F.lit(carga))
         write_parquet(tagged, wh.path(table), ["ano_mes_coleta", "carga"], mode="append")
+        if audit is not None:
+            write_parquet(audit, wh.path("auditoria", f"carga={carga}"))
         written = spark.read.schema(tagged.schema).parquet(wh.path(table)).where(F.col("carga") == carga)
         counts = written.groupBy("ano_mes_coleta").agg(F.count(F.lit(1)).alias("linhas"))
         wanted = spark.createDataFrame([(m,) for m in months], "ano_mes_coleta string")
@@ -268,8 +281,8 @@ def silver_incremental_build(
     )
     todo = [r[0] for r in pending_months(raw, held.withColumn("camada", F.lit("silver"))).collect()]
     if todo:
-        rows = silver_with_lineage(raw.where(_yyyymm(F.col("mes_coleta")).isin(todo)), run_ts)
-        _write_months(warehouse, "silver", "silver", rows, todo, run_ts, ["ano_mes_coleta", "id"])
+        pending = raw.where(_yyyymm(F.col("mes_coleta")).isin(todo))
+        _write_months(warehouse, "silver", "silver", silver_with_lineage(pending, run_ts), todo, run_ts, ["ano_mes_coleta", "id"], load_audit(pending))
     written = warehouse.read_months("silver", "silver", SILVER_SCHEMA_WITH_LINEAGE)
     return written.where(F.col("ano_mes_coleta").isin(todo)).select(*[n for n, _ in SILVER_COLUMNS])
 
@@ -402,8 +415,8 @@ def late_month_refresh(
     if months is None:
         recent = raw.select(_yyyymm(F.col("mes_coleta")).alias("m")).distinct().orderBy(F.col("m").desc()).limit(7)
         months = sorted(r[0] for r in recent.collect())
-    fresh = silver_with_lineage(raw.where(_yyyymm(F.col("mes_coleta")).isin(months)), run_ts)
-    _write_months(warehouse, "silver", "silver", fresh, months, run_ts, ["ano_mes_coleta", "id"])
+    chosen = raw.where(_yyyymm(F.col("mes_coleta")).isin(months))
+    _write_months(warehouse, "silver", "silver", silver_with_lineage(chosen, run_ts), months, run_ts, ["ano_mes_coleta", "id"], load_audit(chosen))
     silver_now = warehouse.read_months("silver", "silver", SILVER_SCHEMA_WITH_LINEAGE)
     refreshed = silver_now.where(F.col("ano_mes_coleta").isin(months))
     fact = G.fact_contracts(refreshed, run_ts, label)

@@ -32,13 +32,14 @@ def test_collection_lands_pages_and_writes_manifests(spark):
     rows = [
         ("2024_01", 1, '[{"numeroControlePNCP": "A"}, {"numeroControlePNCP": "B"}]'),
         ("2024_01", 2, '[{"numeroControlePNCP": "C"}]'),
+        ("2024_01", 3, "[]"),
         ("2024_02", 1, '[{"numeroControlePNCP": "D"'),
     ]
     spark.createDataFrame(rows, "mes_coleta string, pagina int, conteudo string").coalesce(1).write.parquet(os.path.join(src, "pages"))
     out = new_run_dir(spark, "test-landed")
     options = {"transport": "table", "path": os.path.join(src, "pages")}
     man = {r.mes_coleta: r for r in collection.bronze_month_collection(spark, out, options, months=["2024_01", "2024_02", "2024_03"]).collect()}
-    assert (man["2024_01"].status, man["2024_01"].paginas, man["2024_01"].registros) == ("ok", 2, 3)
+    assert (man["2024_01"].status, man["2024_01"].paginas, man["2024_01"].registros, man["2024_01"].paginas_vazias) == ("ok", 3, 3, 1)
     assert (man["2024_02"].status, man["2024_02"].paginas_ilegiveis) == ("falha", 1)
     assert (man["2024_03"].status, man["2024_03"].registros, man["2024_03"].paginas_vazias) == ("ok", 0, 1)
 

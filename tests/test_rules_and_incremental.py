@@ -49,12 +49,14 @@ def test_rules_count_like_brute_force(spark):
 
 def test_incremental_silver_is_idempotent(spark):
     recs = [record(m, 1, i, numeroControlePNCP=f"C{i}", valorGlobal="1") for i, m in enumerate(["2024_01", "2024_02", "2024_03"])]
+    recs += [record("2024_02", 2, 0, numeroControlePNCP="C1", valorGlobal="1"), record("2024_03", 2, 0, numeroControlePNCP="C9", valorGlobal="1e11")]
     raw = raw_frame(spark, recs)
     loads = spark.createDataFrame([("silver", "202401", dt.datetime(2024, 1, 1), 1)], "camada string, ano_mes_coleta string, concluido_em timestamp_ntz, linhas bigint")
     wh = I.Warehouse(spark, new_run_dir(spark, "test-silver"))
     first = I.silver_incremental_build(raw, loads, wh)
     assert sorted(r.ano_mes_coleta for r in first.collect()) == ["202402", "202403"]
     assert I.silver_incremental_build(raw, loads, wh).count() == 0
+    assert sorted(map(tuple, wh.audit().collect())) == [("202402", 2, 1, 0, 1), ("202403", 2, 0, 1, 1)]
     back = I.read_silver(spark, wh.root, ["id", "ano_mes_coleta"]).collect()
     assert sorted(tuple(r) for r in back) == [("C1", "202402"), ("C2", "202403")]
 
