@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import main_text, neighbours, packing, private_data, quality, simhash, subwords, toxicity, vectors
+from pregao.llm import copies, main_text, neighbours, packing, private_data, quality, simhash, subwords, toxicity, vectors
 from pregao.llm.tables import read
 
 #: Texts count as good or toxic from this probability on.
@@ -78,9 +78,8 @@ def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packable(docs: DataFrame) -> DataFrame:
-    """Lengths, sources and groups of equal texts (letter case aside) of documents, as packing takes them."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "source", F.length(text).cast("long").alias("length"), F.xxhash64(F.lower(text)).alias("copies"))
+    """Lengths, sources and groups of equal or nearly equal texts of documents, as packing takes them."""
+    return copies.grouped(docs.select("doc_id", "source", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("length"), "text"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

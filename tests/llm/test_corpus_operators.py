@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pregao.llm import neighbours, packing, private_data, quality, simhash, subwords, tool_chats, toxicity, vectors
+from pregao.llm import neighbours, packing, private_data, quality, queries, simhash, subwords, tool_chats, toxicity, vectors
 from pregao.llm.components import connected_components
 
 # All texts in this file are made up for the tests.
@@ -90,6 +90,17 @@ def test_packing_keeps_every_piece(spark):
     assert "".join(r.text for r in texts) == rows[0][1]
 
 
+def test_near_copies_of_other_sources_are_packed_apart(spark):
+    words = [f"word{i}" for i in range(300)]
+    edited = words[:100] + ["new"] + words[101:200] + ["other"] + words[201:]
+    rows = [(1, " ".join(words), "a"), (2, " ".join(edited), "b"), (None, " ".join(edited).upper(), "c"), (4, "unlike the others", "d"), (4, "unlike the others", "e"), (5, None, "f")]
+    found = queries.packable(documents(spark, rows)).toPandas().set_index("source").copies
+    assert found.a == found.b == found.c and found.d == found.e and found.nunique() == 3
+    plan = packing.pack(queries.packable(documents(spark, rows)), 8192).toPandas()
+    assert len(plan) == 6 and plan[plan.length > 100].bin_id.nunique() == 3
+    assert queries.packable(documents(spark, [])).count() == 0
+
+
 def labelled(spark):
     """Good texts are sentences, bad ones shout; toxic ones hold a made-up insult."""
     rng = np.random.default_rng(6)
