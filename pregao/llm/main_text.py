@@ -21,6 +21,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("b i u s em strong small big font tt sub sup mark code abbr cite q kbd del ins".split())
 TRACKED_INLINE = frozenset("a span label time".split())
 SILENT = frozenset("script style noscript template title head svg math iframe object".split())
+#: Elements that can stand in a head; any other ends it, since its end tag is optional.
+HEAD_PARTS = frozenset("base basefont bgsound link meta title style script noscript template".split())
 OTHER_PARTS = frozenset("nav header footer aside form button select textarea dialog menu".split())
 #: Words of class, id and role that mark parts beside the article.
 OTHER_NAMES = frozenset(
@@ -61,8 +63,13 @@ class _Lines(HTMLParser):
             if name in within:
                 return
 
+    def in_head(self) -> bool:
+        return self.elements[self.open[-1]][1] == "head"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag == "body" or self.in_head() and tag not in HEAD_PARTS:
+            self.close_to("head")
         if tag in INLINE:
             return
         if tag not in TRACKED_INLINE and tag != "wbr":
@@ -101,6 +108,8 @@ class _Lines(HTMLParser):
         self.close_to(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and not data.isspace():
+            self.close_to("head")
         if not self.elements[self.open[-1]][2]:
             self.parts.append(data)
 

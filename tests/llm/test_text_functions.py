@@ -82,6 +82,12 @@ def test_main_text_without_the_rest_of_the_page(body):
     assert main_text.main_text(PAGE.replace("{}", body if "<main>" not in body else body + "</main>")) == text
 
 
+@pytest.mark.parametrize("start", ["<body>", "<p>", "<b>", "", "<body><article>"])
+def test_main_text_after_a_head_without_end_tag(start):
+    page = f"<html><head><meta charset=utf-8><title>No</title>\n<noscript><img src=x></noscript><style>p{{}}</style>\n{start}one two three"
+    assert main_text.main_text(page) == "one two three"
+
+
 def test_main_text_of_odd_pages():
     assert [main_text.main_text(p) for p in (None, "", "<p>", "plain  words", "<nav>menu</nav>")] == ["", "", "", "plain words", ""]
     assert main_text.main_text("<p>x " * 5000) == " ".join(["x"] * 5000)
