@@ -2,9 +2,10 @@
 
 The standard library's parser streams a page's events; every block of text
 becomes a line with its ratio of characters to tags. The ratios are smoothed
-with a Gaussian, and lines above a threshold form the content clusters. The
-innermost element that holds nearly all of them is the content region; all its
-lines count, short ones too, except parts that say they are something else.
+with a Gaussian, and lines above a threshold form the content clusters. A
+page's articles and main part are its content if they hold most of the clustered
+text, otherwise the innermost element that holds every cluster is. All lines of
+the content count, short ones too, except parts that say they are something else.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ OTHER_NAMES = frozenset(
 )
 NAME = re.compile(r"[a-z]+")
 CLOSES_PARAGRAPH = frozenset("p div article section main ul ol li table tr td h1 h2 h3 h4 h5 h6 blockquote pre figure footer header nav aside form hr".split())
-#: Share of the clustered text that the content region must hold.
-HELD = 0.9
+#: Share of the clustered text that articles and main part must hold to be the whole content.
+HELD = 0.5
+#: Characters a tag from which a line is plain text; more do not count, so one long paragraph leaves the others their weight.
+DENSE = 100
 
 
 class _Lines(HTMLParser):
@@ -46,6 +49,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[int, str, int]] = []
         self.parts: list[str] = []
         self.tags = 0
+        self.articles = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -85,9 +89,11 @@ class _Lines(HTMLParser):
             return
         above = self.elements[self.open[-1]]
         other = above[2] or tag in OTHER_PARTS or tag in SILENT
-        if not other and tag not in ("html", "body", "article", "main"):
+        # The first article is never something else; later ones are if a whole name says so, as those of comments do.
+        later, self.articles = tag == "article" and self.articles > 0, self.articles + (tag == "article")
+        if not other and (later or tag not in ("html", "body", "article", "main")):
             for name, value in attrs:
-                if name in ("class", "id", "role") and value and not OTHER_NAMES.isdisjoint(NAME.findall(value.lower())):
+                if name in ("class", "id", "role") and value and not OTHER_NAMES.isdisjoint(value.lower().split() if later else NAME.findall(value.lower())):
                     other = True
                 elif name == "hidden" or name == "aria-hidden" and value == "true":
                     other = True
@@ -133,28 +139,22 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     parents = [p for p, _, _ in page.elements]
-    chosen = clusters(np.array([len(text) / max(1, tags) for _, text, tags in lines]))
-    own, named = np.zeros(len(parents)), np.zeros(len(parents))
+    chosen = clusters(np.array([min(DENSE, len(text) / max(1, tags)) for _, text, tags in lines]))
+    own = np.zeros(len(parents))
     for (element, text, _), content in zip(lines, chosen):
         own[element] += len(text) * content
-        named[element] += len(text)
     for e in range(len(parents) - 1, 0, -1):
         own[parents[e]] += own[e]
-        named[parents[e]] += named[e]
-    # Elements come in page order, so the last one that holds enough is the innermost.
-    articles = [e for e, (_, tag, other) in enumerate(page.elements) if tag in ("article", "main") and not other and named[e]]
-    region = max((e for e in range(len(parents)) if own[e] >= HELD * own[0]), default=0)
-    outermost = region
-    while outermost and page.elements[outermost][1] not in ("article", "main"):
-        outermost = parents[outermost]
-    if outermost:
-        region = outermost
-    elif articles:
-        region = max(articles, key=lambda e: (own[e], named[e], -e))
     inside = np.zeros(len(parents), bool)
-    inside[region] = True
-    for e in range(region + 1, len(parents)):
-        inside[e] = inside[parents[e]]
+    for e in range(1, len(parents)):
+        inside[e] = inside[parents[e]] or page.elements[e][1] in ("article", "main")
+    if sum(len(text) for (element, text, _), content in zip(lines, chosen) if content and inside[element]) < HELD * own[0]:
+        # Elements come in page order, so the last one that holds all is the innermost.
+        region = max(e for e in range(len(parents)) if own[e] == own[0])
+        inside[:] = False
+        inside[region] = True
+        for e in range(region + 1, len(parents)):
+            inside[e] = inside[parents[e]]
     return " ".join(text for element, text, _ in lines if inside[element])
 
 

@@ -88,6 +88,23 @@ def test_main_text_after_a_head_without_end_tag(start):
     assert main_text.main_text(page) == "one two three"
 
 
+@pytest.mark.parametrize("body", [
+    "<div><h1>title</h1><p>{long}</p><p>{short}</p></div>",
+    "<div><div><h1>title</h1><p>{long}</p></div>" + "<div><h2>part</h2><p>{short}</p><p>{short}</p></div>" * 6 + "</div>",
+    "<article><h1>title</h1><p>{long}</p></article><article><p>{short}</p></article><article><p>end</p></article>",
+    "<article>teaser</article><div><p>{long}</p><p>{short}</p></div>",
+])
+def test_main_text_keeps_all_parts_beside_a_dominant_paragraph(body):
+    body = body.format(long="long text " * 500, short="short text " * 27)
+    whole = " ".join(re.sub("<[^>]*>", " ", body).split())
+    assert main_text.main_text(PAGE.replace("{}", body)) == whole
+
+
+def test_main_text_without_articles_of_comments():
+    page = "<article class='post comment'>one two</article><article class='post comments-open'>three</article><article class='comment odd'>me too</article>"
+    assert main_text.main_text(page) == "one two three"
+
+
 def test_main_text_of_odd_pages():
     assert [main_text.main_text(p) for p in (None, "", "<p>", "plain  words", "<nav>menu</nav>")] == ["", "", "", "plain words", ""]
     assert main_text.main_text("<p>x " * 5000) == " ".join(["x"] * 5000)
