@@ -26,9 +26,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id or component_id is null").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))).select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Documents count by their texts alone, so unlike ones that share an id or have none all stay.
+    """
+    rows = tables.numbered(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("member"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.select("doc_id", "row_key").join(groups, F.col("row_key") == F.col("member")).groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return rows.join(first.select("row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +45,9 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of all documents with their text and training sequence."""
-    return packing.sequences(docs, packing.pack(queries.packable(docs), queries.SEQUENCE_CHARS))
+    rows = tables.numbered(docs)
+    plan = packing.pack(queries.packable(rows.withColumn("doc_id", F.col("row_key"))), queries.SEQUENCE_CHARS)
+    return packing.sequences(rows, plan, "row_key")
 
 
 STAGES = [

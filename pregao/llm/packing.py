@@ -84,8 +84,12 @@ def pack(docs: DataFrame, capacity: int) -> DataFrame:
     return dealt.groupBy("block").applyInPandas(packed, f"bin_id long, doc_id {id_type}, start long, length long")
 
 
-def sequences(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The plan's pieces with their text; lengths must have counted code points, and ids must be unique."""
-    texts = docs.select(F.col("doc_id").alias("text_id"), "text")
+def sequences(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The plan's pieces with their text; lengths must have counted code points.
+
+    `key` names the column of `docs` that the plan has as doc_id. It must be
+    unique; the documents' own ids, which the result has, need not be.
+    """
+    texts = docs.select(F.col(key).alias("text_id"), F.col("doc_id").alias("own_id"), "text")
     piece = F.substring(F.coalesce("text", F.lit("")), (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-    return plan.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("bin_id", "doc_id", "start", "length", piece.alias("text"))
+    return plan.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("bin_id", F.col("own_id").alias("doc_id"), "start", "length", piece.alias("text"))

@@ -26,6 +26,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """The rows with a number of their own, `row_key`, stored so that it stays the same."""
+    return stored(df.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """Texts of at most `rows` labelled documents as (text, label), equal texts once.
 
