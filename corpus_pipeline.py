@@ -20,9 +20,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of good quality."""
+    """Documents of good quality; all documents if the labels are too few to train and calibrate a model."""
     model = quality.fit(docs, tables.read(spark, folder, "labels"))
-    return docs.where(model.score(F.col("text")) >= queries.DECIDED)
+    return docs.where(model.score(F.col("text")) >= queries.DECIDED) if model.usable else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -75,6 +75,8 @@ class QualityModel:
     weights: np.ndarray
     steps: np.ndarray
     levels: np.ndarray
+    #: Whether labels of both kinds were there to fit the weights and the levels; if not, scores say nothing.
+    usable: bool = False
 
     def mapped(self, found: np.ndarray) -> np.ndarray:
         """Random Fourier features, with a constant."""
@@ -105,6 +107,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, features:
     sample_rows bounds the labelled documents used. Four fifths of them fit
     the ridge weights, the rest the isotonic levels. width is the kernel's, in
     standard deviations of the statistics. Without labels every score is 0.5.
+    The model is `usable` only if both parts had labels of both kinds.
     """
     sample = labelled_sample(docs, labels, "quality", sample_rows)
     known = stored(sample.repartition(32, "text").mapInPandas(_measured, "found array<double>, label int, part int"))
@@ -142,6 +145,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, features:
         # One made-up row of either label at the ends keeps every score between 0 and 1.
         steps = np.concatenate([bins.value[:1], bins.value, bins.value[-1:]])
         good = np.concatenate([[0.0], bins.good, [1.0]])
+        fitted, good_fitted = sums[0, 0], sums[0, -1]
+        model.usable = bool(0 < good_fitted < fitted and 0 < bins.good.sum() < bins.n.sum())
         model.steps, model.levels = isotonic(steps, good, np.concatenate([[1.0], bins.n, [1.0]]))
     return model
 
