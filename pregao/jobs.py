@@ -554,12 +554,10 @@ def analytics_api_workload(spark, folder):
 
 
 def bronze_month_collection(spark, folder):
-    """Collect every month through the table-backed transport over the landed page table."""
+    """Land the pages of the latest collection run by month and write the months' manifests."""
     from pregao.plans import collection
 
-    out = new_run_dir(spark, "collection")
-    options = {"transport": "table", "path": f"{folder}/paginas_bronze.parquet"}
-    return collection.bronze_month_collection(spark, out, options)
+    return collection.land_collected(inputs(spark, folder).paginas_bronze, new_run_dir(spark, "collection"))
 
 
 def supplier_concentration(spark, folder):

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
 
-from pregao.plans.incremental import DEFAULT_AS_OF, manifest_from_status, month_spine, page_status
+from pregao.plans.incremental import FIRST_MONTH, REFRESH_WINDOW_MONTHS, manifest_from_status, month_spine, page_flags
+from pregao.session import new_run_dir
 from pregao.sources import paged_api
 from pregao.sources.paged_api import ATTEMPTS, ContractsApiSource
 from pregao.sources.store import path_exists
@@ -20,63 +21,109 @@ from pregao.sources.store import path_exists
 cloudpickle.register_pickle_by_value(paged_api)
 
 
-def _read_pages(spark: SparkSession, pages: list[tuple[str, int]], options: dict) -> DataFrame:
-    spark.dataSource.register(ContractsApiSource)
-    reader = spark.read.format("contracts_api").option("pages", json.dumps(pages))
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load()
+MANIFEST_SCHEMA = (
+    "mes_coleta string, ano int, mes int, status string, paginas long, registros long, paginas_vazias long, "
+    "paginas_ilegiveis long, coletado_em timestamp_ntz, total_paginas int"
+)
 
 
-def collect_months(spark: SparkSession, months: list[str], options: dict) -> DataFrame:
-    """Fetch every page of the given months ('YYYY_MM'): page 1 first, then the rest in parallel.
+def land_pages(pages: DataFrame, folder: str) -> None:
+    """Write fetched pages under folder/paginas by month and block of pages, with what the manifest needs to know of each.
 
-    Only the per-month page counts reach the Spark driver (one row per month).
-    """
-    first = _read_pages(spark, [(m, 1) for m in months], options).persist()
-    counts = {r.mes_coleta: (r.total_paginas or 0) for r in first.select("mes_coleta", "total_paginas").collect()}
-    rest = [(m, p) for m, n in sorted(counts.items()) for p in range(2, int(n) + 1)]
-    pages = first if not rest else first.unionByName(_read_pages(spark, rest, options))
-    return pages
-
-
-def land_pages(pages: DataFrame, folder: str) -> DataFrame:
-    """Write fetched pages as landed page rows, partitioned by collection month; returns what was landed.
-
-    Empty pages are landed too, so that the month's manifest counts them. A
-    page that failed is landed with no content, which the manifest shows as
+    `pages` has the columns of the API source. A block that is fetched again
+    replaces the former one. A page that failed has no content and counts as
     unreadable.
     """
-    landed = pages.select(
+    failed = F.coalesce(F.col("http_status") != 200, F.lit(False))
+    records, empty, broken = page_flags()
+    landed = pages.withColumn("conteudo", F.coalesce("conteudo", F.lit(""))).select(
         F.format_string("%s/pagina_%04d.json", "mes_coleta", "pagina").alias("arquivo"),
-        "mes_coleta",
-        "pagina",
-        "gravado_em",
-        F.coalesce("conteudo", F.lit("")).alias("conteudo"),
-        "http_status",
+        "pagina", "gravado_em", "conteudo", "total_paginas",
+        records, (empty & ~failed).alias("vazia"), (broken | failed).alias("ilegivel"),
+        "mes_coleta", F.floor((F.col("pagina") - 1) / paged_api.BLOCK).alias("bloco"),
     )
-    landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mes_coleta").parquet(folder)
-    return landed
+    landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mes_coleta", "bloco").parquet(f"{folder}/paginas")
+
+
+def landed_pages(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The pages landed so far, or None."""
+    schema = (
+        "arquivo string, pagina int, gravado_em timestamp_ntz, conteudo string, total_paginas int, "
+        "registros long, vazia boolean, ilegivel boolean, mes_coleta string, bloco long"
+    )
+    return spark.read.schema(schema).parquet(f"{folder}/paginas") if path_exists(spark, f"{folder}/paginas") else None
+
 
+def write_manifests(spark: SparkSession, folder: str, months: list[str]) -> None:
+    """Renew the manifests of these months from their landed pages; ok only if all reported pages came and are readable."""
+    landed = landed_pages(spark, folder).where(F.col("mes_coleta").isin(months))
+    reported = landed.groupBy("mes_coleta").agg(F.max("total_paginas").alias("total_paginas"))
+    manifests = manifest_from_status(landed).join(reported, "mes_coleta")
+    missing = F.coalesce(F.col("paginas") < F.col("total_paginas"), F.lit(False))
+    manifests = manifests.withColumn("status", F.when(missing, "falha").otherwise(F.col("status")))
+    manifests.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mes_coleta").parquet(f"{folder}/manifestos")
 
-def bronze_month_collection(
-    spark: SparkSession,
-    folder: str,
-    options: dict,
-    as_of: dt.date = DEFAULT_AS_OF,
-    months: list[str] | None = None,
+
+def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per collected month."""
+    if not path_exists(spark, f"{folder}/manifestos"):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifestos")
+
+
+def months_to_collect(spark: SparkSession, folder: str, as_of: dt.date, first: dt.date = FIRST_MONTH) -> dict[str, int]:
+    """Months to ask the source for, each with the number of its pages that need not be fetched again.
+
+    Months with an ok manifest are left alone, except recent ones, which may have
+    grown. Of an unfinished month the blocks count that landed whole, up to the first gap.
+    """
+    spine = month_spine(spark, as_of, first).select("mes_coleta", "ano", "mes")
+    done = read_manifests(spark, folder).where("status = 'ok'").select("mes_coleta", F.col("paginas").alias("ok_pages"))
+    recent = F.lit(as_of.year * 12 + as_of.month) - (F.col("ano") * 12 + F.col("mes")) <= REFRESH_WINDOW_MONTHS
+    months = {r.mes_coleta: r.ok_pages for r in spine.join(done, "mes_coleta", "left").where(F.col("ok_pages").isNull() | recent).collect()}
+    found = dict.fromkeys(months, 0) | {m: n for m, n in months.items() if n}
+    landed = landed_pages(spark, folder)
+    unfinished = [m for m, n in months.items() if n is None]
+    if landed is not None and unfinished:
+        blocks = landed.where(F.col("mes_coleta").isin(unfinished)).groupBy("mes_coleta", "bloco").agg(F.count_if(~F.col("ilegivel")).alias("good"))
+        whole = blocks.where(F.col("good") == paged_api.BLOCK).withColumn("place", F.row_number().over(Window.partitionBy("mes_coleta").orderBy("bloco")) - 1)
+        leading = whole.where(F.col("place") == F.col("bloco")).groupBy("mes_coleta").count()
+        found |= {r.mes_coleta: r["count"] * paged_api.BLOCK for r in leading.collect()}
+    return found
+
+
+def collect_from_api(
+    spark: SparkSession, folder: str, options: dict[str, str], as_of: dt.date, first: dt.date = FIRST_MONTH,
+    source: type[ContractsApiSource] = ContractsApiSource,
 ) -> DataFrame:
-    """Collect all months from January 2021 to as_of (or the given ones), land pages, return the manifests."""
-    wanted = months or [r.mes_coleta for r in month_spine(spark, as_of).select("mes_coleta").collect()]
-    pages = collect_months(spark, wanted, options)
-    land_pages(pages, f"{folder}/paginas")
-    landed = spark.read.parquet(f"{folder}/paginas")
-    failed = landed.where(F.col("http_status") != 200).select(F.col("arquivo"))
-    status = page_status(landed).join(failed.withColumn("_falhou", F.lit(True)), "arquivo", "left")
-    status = status.withColumn("ilegivel", F.col("ilegivel") | F.coalesce("_falhou", F.lit(False)))
-    manifest = manifest_from_status(status)
-    manifest.write.mode("overwrite").parquet(f"{folder}/manifestos")
-    return spark.read.parquet(f"{folder}/manifestos").orderBy("mes_coleta")
+    """Fetch what the folder lacks of all months up to as_of; returns the manifests.
+
+    Pages land batch by batch and a month's manifest follows its last page. What
+    has landed is the only state: a run that was stopped, or had pages fail, is
+    followed by one that fetches the unfinished blocks. The driver holds one number a month.
+    """
+    months = months_to_collect(spark, folder, as_of, first)
+    spark.dataSource.register(source)
+    pages = spark.readStream.format(source.name()).options(**options, months=json.dumps(months)).load()
+
+    def land(batch: DataFrame, _: int) -> None:
+        land_pages(batch, folder)
+        write_manifests(batch.sparkSession, folder, sorted(months))
+
+    query = pages.writeStream.option("checkpointLocation", new_run_dir(spark, "collection")).foreachBatch(land).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return read_manifests(spark, folder)
+
+
+def land_collected(pages: DataFrame, folder: str) -> DataFrame:
+    """Land pages that were fetched elsewhere (mes_coleta, pagina, gravado_em, conteudo); returns their months' manifests."""
+    spark = pages.sparkSession
+    land_pages(pages.select("mes_coleta", "pagina", "gravado_em", "conteudo", F.lit(200).alias("http_status"), F.lit(None).cast("int").alias("total_paginas")), folder)
+    write_manifests(spark, folder, [r.mes_coleta for r in landed_pages(spark, folder).select("mes_coleta").distinct().collect()])
+    return read_manifests(spark, folder)
 
 
 def fetch_outcomes(answers: DataFrame, records: DataFrame, attempts: int = ATTEMPTS) -> DataFrame:

@@ -110,18 +110,20 @@ def refresh_plan(manifests: DataFrame, probes: DataFrame, as_of: dt.date = DEFAU
     ).orderBy("mes_coleta")
 
 
-def page_status(pages: DataFrame) -> DataFrame:
-    """Per landed file: records in it, and whether it is empty or unreadable."""
+def page_flags() -> list[Column]:
+    """From a page's text: its number of records, and whether it is empty or unreadable."""
     n = page_record_count(F.col("conteudo"))
     blank = F.trim(F.col("conteudo")) == ""
-    return pages.select(
-        "arquivo",
-        "mes_coleta",
-        "gravado_em",
+    return [
         F.coalesce(n, F.lit(0)).cast("bigint").alias("registros"),
         ((n == 0) | (n.isNull() & blank)).alias("vazia"),
         (n.isNull() & ~blank).alias("ilegivel"),
-    )
+    ]
+
+
+def page_status(pages: DataFrame) -> DataFrame:
+    """Per landed file: records in it, and whether it is empty or unreadable."""
+    return pages.select("arquivo", "mes_coleta", "gravado_em", *page_flags())
 
 
 def manifest_from_status(status: DataFrame) -> DataFrame:

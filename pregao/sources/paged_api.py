@@ -1,34 +1,39 @@
-"""Collection from the paged contracts API as a Spark data source.
+"""Collection from the paged contracts API as a stream of pages.
 
 The API answers, per month (dataInicial, dataFinal as yyyyMMdd) and page
 (pagina, tamanhoPagina), an envelope {"data": [...], "totalPaginas",
-"totalRegistros"}. Collection has two reads of the `contracts_api` data
-source: first one partition per month fetches page 1 to learn the page
-count; then one partition per (month, page) fetches every page, so
-executors download in parallel. Each fetch retries with exponential
-backoff; an empty body is an empty page; a page that still fails is
-returned with its HTTP status so the month's manifest records it.
-
-The transport is pluggable: `http` calls the service at option `url`; `table` serves pages
-from a Parquet table of landed page files (mes_coleta, pagina, conteudo),
-which lets collection run where the service is not reachable.
+"totalRegistros"}. The `contracts_api` source reads months as a stream reads
+the partitions of a log: an offset says how many pages of each month have been
+read, and grows while the source reports more. Each micro-batch takes so many
+pages and deals them out to a few tasks, so the service never gets more
+requests at once. A task asks for one page after the other with a pause
+between them; requests that fail or are cut off are repeated with growing
+pauses. A page that still fails is passed on with its status.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import time
+import urllib.error
+import urllib.parse
+import urllib.request
 from collections.abc import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 PAGE_SIZE = 500
 ATTEMPTS = 5
-#: Stands for a request that got no answer at all.
-NO_ANSWER = 0
-RETRY_STATUS = {NO_ANSWER, 429, 500, 502, 503, 504}
+#: Tasks, and so requests, at once; seconds between two pages of a task and before the first repetition.
+PARALLEL, PAUSE, BACKOFF = 5, 0.15, 2.0
+#: Pages that land, and are fetched again after a failure, together.
+BLOCK = 50
+#: Stand for a request without an answer, and for an answer that holds no envelope.
+NO_ANSWER, BROKEN = 0, 599
+RETRY_STATUS = {NO_ANSWER, BROKEN, 429, 500, 502, 503, 504}
 
 PAGE_SCHEMA = StructType(
     [
@@ -46,57 +51,20 @@ PAGE_SCHEMA = StructType(
 class HttpTransport:
     """GET requests to the contracts service."""
 
-    def __init__(self, url: str, timeout: float = 60.0):
-        self.url = url
-        self.timeout = timeout
+    def __init__(self, options: dict):
+        self.url, self.timeout = options["url"], float(options.get("timeout", 180))
 
     def get(self, params: dict) -> tuple[int, str]:
-        import urllib.error
-        import urllib.parse
-        import urllib.request
-
-        query = urllib.parse.urlencode(params)
+        """Status and body of the answer."""
         try:
-            with urllib.request.urlopen(f"{self.url}?{query}", timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8")
+            with urllib.request.urlopen(f"{self.url}?{urllib.parse.urlencode(params)}", timeout=self.timeout) as answer:
+                return answer.status, answer.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as e:
             return e.code, ""
-        except OSError:  # no connection, a broken one or a timeout
+        except (OSError, http.client.HTTPException):  # no connection, a timeout, or an answer that broke off
             return NO_ANSWER, ""
 
 
-class TableTransport:
-    """Serves pages from a Parquet table of landed page files (one row per month and page)."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def get(self, params: dict) -> tuple[int, str]:
-        import pyarrow.compute as pc
-        import pyarrow.parquet as pq
-
-        month = f"{params['dataInicial'][:4]}_{params['dataInicial'][4:6]}"
-        table = pq.read_table(self.path, columns=["mes_coleta", "pagina", "conteudo"], filters=[("mes_coleta", "=", month)])
-        pages = sorted(table.column("pagina").to_pylist()) if table.num_rows else []
-        total_pages = len(pages)
-        wanted = table.filter(pc.equal(table.column("pagina"), int(params["pagina"])))
-        if wanted.num_rows == 0:
-            return 200, json.dumps({"data": [], "totalPaginas": total_pages, "totalRegistros": 0})
-        body = wanted.column("conteudo")[0].as_py() or ""
-        if not body.strip():
-            return 204, ""
-        return 200, '{"data": ' + body + ', "totalPaginas": ' + str(total_pages) + ', "totalRegistros": 0}'
-
-
-def make_transport(options: dict):
-    kind = options.get("transport", "http")
-    if kind == "http":
-        return HttpTransport(options["url"])
-    if kind == "table":
-        return TableTransport(options["path"])
-    raise ValueError(f"unknown transport {kind!r}")
-
-
 def month_params(month: str, page: int, page_size: int) -> dict:
     first = dt.date(int(month[:4]), int(month[5:7]), 1)
     nxt = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
@@ -109,52 +77,93 @@ def month_params(month: str, page: int, page_size: int) -> dict:
     }
 
 
-def fetch(transport, month: str, page: int, page_size: int = PAGE_SIZE, attempts: int = ATTEMPTS, pause: float = 0.5) -> tuple:
-    """One page with retries; (status, total_pages, total_records, data array text or None)."""
-    status, body = 0, ""
-    for attempt in range(attempts):
-        status, body = transport.get(month_params(month, page, page_size))
-        if status not in RETRY_STATUS:
-            break
-        time.sleep(pause * (2**attempt))
+def _opened(status: int, body: str) -> tuple:
+    """(status, total_pages, total_records, data array text or None) of an answer; an empty body is an empty page."""
     if status == 204 or (status == 200 and not body.strip()):
         return 200, None, 0, "[]"
     if status != 200:
         return status, None, None, None
     try:
-        env = json.loads(body)
+        envelope = json.loads(body)
     except ValueError:
-        return 599, None, None, None
-    data = env.get("data") if isinstance(env, dict) else None
-    if not isinstance(data, list):
-        return 598, None, None, None
-    return 200, env.get("totalPaginas"), env.get("totalRegistros"), json.dumps(data, ensure_ascii=False)
+        envelope = None
+    if not isinstance(envelope, dict) or not isinstance(envelope.get("data"), list):
+        return BROKEN, None, None, None
+    return 200, envelope.get("totalPaginas"), envelope.get("totalRegistros"), json.dumps(envelope["data"], ensure_ascii=False)
 
 
-class _Page(InputPartition):
-    def __init__(self, month: str, page: int):
-        self.month = month
-        self.page = page
-
-
-class _Reader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.options = options
-        self.pages = json.loads(options["pages"])
-
-    def partitions(self):
-        return [_Page(m, p) for m, p in self.pages]
-
-    def read(self, partition: _Page) -> Iterator[tuple]:
-        transport = make_transport(self.options)
-        size = int(self.options.get("page_size", PAGE_SIZE))
-        status, total_pages, total_records, data = fetch(transport, partition.month, partition.page, size)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        yield (partition.month, partition.page, status, total_pages, total_records, data, now)
+def fetch(transport, month: str, page: int, page_size: int = PAGE_SIZE, attempts: int = ATTEMPTS, backoff: float = BACKOFF) -> tuple:
+    """One page as _opened gives it, after up to so many requests."""
+    for attempt in range(attempts):
+        if attempt:
+            time.sleep(backoff * 2 ** (attempt - 1))
+        found = _opened(*transport.get(month_params(month, page, page_size)))
+        if found[0] not in RETRY_STATUS:
+            break
+    return found
+
+
+class Share(InputPartition):
+    """Every `parallel`-th page, from place `place` on, of ranges of pages (month, first, last)."""
+
+    def __init__(self, place: int, parallel: int, ranges: list[tuple[str, int, int]]):
+        self.place, self.parallel, self.ranges = place, parallel, ranges
+
+    def pages(self) -> Iterator[tuple[str, int]]:
+        before = 0
+        for month, first, last in self.ranges:
+            for page in range(first + (self.place - before) % self.parallel, last + 1, self.parallel):
+                yield month, page
+            before += last - first + 1
+
+
+class PageStream(DataSourceStreamReader):
+    """Offsets are {month: pages read}; option `months` has the months to read and the pages already landed."""
+
+    def __init__(self, transport, options: dict):
+        self.transport = transport
+        self.reached: dict[str, int] = dict(sorted(json.loads(options["months"]).items()))
+        self.page_size, self.parallel = int(options.get("page_size", PAGE_SIZE)), int(options.get("parallel", PARALLEL))
+        self.pause, self.backoff = float(options.get("pause", PAUSE)), float(options.get("backoff", BACKOFF))
+        self.blocks = int(options.get("blocks_per_batch", 10))
+        self.totals: dict[str, int] = {}
+
+    def initialOffset(self) -> dict:
+        return self.reached
+
+    def latestOffset(self) -> dict:
+        """The end of the next batch: the next blocks of pages that the source reports, month by month."""
+        offset, left = dict(self.reached), self.blocks
+        for month, reached in self.reached.items():
+            if left <= 0:
+                break
+            if month not in self.totals:
+                # Months without data and months that can't be reached have a first page that says so.
+                self.totals[month] = fetch(self.transport, month, 1, self.page_size, backoff=self.backoff)[1] or 1
+            if self.totals[month] > reached:
+                block = reached // BLOCK
+                offset[month] = min(self.totals[month], (block + left) * BLOCK)
+                left -= -(-offset[month] // BLOCK) - block
+        return offset
+
+    def partitions(self, start: dict, end: dict) -> list[Share]:
+        self.reached = end
+        # The last block may have landed in part, or have changed since; it is read whole.
+        ranges = [(m, start.get(m, 0) // BLOCK * BLOCK + 1, n) for m, n in end.items() if n > start.get(m, 0)]
+        return [Share(k, self.parallel, ranges) for k in range(self.parallel)] if ranges else []
+
+    def read(self, partition: Share) -> Iterator[tuple]:
+        for k, (month, page) in enumerate(partition.pages()):
+            if k:
+                time.sleep(self.pause)
+            found = fetch(self.transport, month, page, self.page_size, backoff=self.backoff)
+            yield (month, page, *found, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
 
 class ContractsApiSource(DataSource):
-    """`spark.read.format("contracts_api")`; option `pages` is a JSON list of [month 'YYYY_MM', page]."""
+    """`spark.readStream.format("contracts_api")` with the options of PageStream and of its transport."""
+
+    transport = HttpTransport
 
     @classmethod
     def name(cls) -> str:
@@ -163,5 +172,5 @@ class ContractsApiSource(DataSource):
     def schema(self):
         return PAGE_SCHEMA
 
-    def reader(self, schema):
-        return _Reader(self.options)
+    def streamReader(self, schema):
+        return PageStream(self.transport(self.options), self.options)

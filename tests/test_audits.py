@@ -71,7 +71,7 @@ def test_requests_without_an_answer_are_repeated(monkeypatch):
         raise TimeoutError
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert fetch(HttpTransport("http://example.org"), "2024_01", 1, attempts=3, pause=0.0)[0] == 0 and len(calls) == 3
+    assert fetch(HttpTransport({"url": "http://example.org"}), "2024_01", 1, attempts=3, backoff=0.0)[0] == 0 and len(calls) == 3
 
 
 def test_each_record_is_accepted_or_set_aside_with_what_it_breaks(spark):

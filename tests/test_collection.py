@@ -1,47 +1,129 @@
 import datetime as dt
+import http.client
+import json
 import os
+import time
+import urllib.request
+import uuid
 
 from pregao.plans import collection
 from pregao.session import new_run_dir
-from pregao.sources.paged_api import fetch
+from pregao.sources import paged_api
+from pregao.sources.paged_api import ContractsApiSource, HttpTransport, Share, fetch
 
 
 class _Flaky:
-    """A made-up transport: fails twice with 503, then answers."""
+    """A made-up transport: no answer, a cut-off one, an error, then a whole answer."""
 
     def __init__(self):
-        self.calls = 0
+        self.answers = [(0, ""), (200, '{"data": [{"numero'), (503, ""), (200, '{"data": [{"numeroControlePNCP": "X"}], "totalPaginas": 1, "totalRegistros": 1}')]
 
     def get(self, params):
-        self.calls += 1
-        if self.calls < 3:
-            return 503, ""
-        return 200, '{"data": [{"numeroControlePNCP": "X"}], "totalPaginas": 1, "totalRegistros": 1}'
+        return self.answers.pop(0)
 
 
-def test_fetch_retries_then_reads_envelope():
-    t = _Flaky()
-    status, pages, records, data = fetch(t, "2024_01", 1, pause=0.0)
-    assert (status, pages, records, t.calls) == (200, 1, 1, 3)
-    assert data == '[{"numeroControlePNCP": "X"}]'
+def test_fetch_retries_every_broken_answer():
+    assert fetch(_Flaky(), "2024_01", 1, backoff=0.0) == (200, 1, 1, '[{"numeroControlePNCP": "X"}]')
+    assert fetch(_Flaky(), "2024_01", 1, attempts=2, backoff=0.0)[0] == paged_api.BROKEN
 
 
-def test_collection_lands_pages_and_writes_manifests(spark):
-    src = new_run_dir(spark, "test-served")
-    # made-up landed pages served as if by the API: month 2024_02 has a page cut off mid-write
+def test_an_answer_that_breaks_off_is_no_answer(monkeypatch):
+    class Cut:
+        status = 200
+        __enter__ = lambda self: self
+        __exit__ = lambda self, *_: None
+
+        def read(self):
+            raise http.client.IncompleteRead(b"{")
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda *_, **__: Cut())
+    assert HttpTransport({"url": "http://nowhere.invalid"}).get({}) == (paged_api.NO_ANSWER, "")
+
+
+def test_shares_deal_out_every_page_once():
+    ranges = [("2024_01", 51, 57), ("2024_02", 1, 1), ("2024_03", 1, 12)]
+    shares = [list(Share(k, 5, ranges).pages()) for k in range(5)]
+    assert sorted(sum(shares, [])) == [(m, p) for m, a, b in ranges for p in range(a, b + 1)]
+    assert {len(s) for s in shares} == {4}
+
+
+def _made_up_source(folder):
+    """An API whose months and faults are files in a folder: pages.json has each month's pages, broken.json pages that fail."""
+
+    class Transport:
+        def __init__(self, options):
+            pass
+
+        def get(self, params):
+            month, page, began = params["dataInicial"][:6], params["pagina"], time.time()
+            pages = json.load(open(f"{folder}/pages.json")).get(month, 0)
+            time.sleep(0.002)
+            with open(f"{folder}/asked/{uuid.uuid4().hex}", "w") as f:
+                json.dump([month, page, began, time.time(), os.getpid()], f)
+            if [month, page] in json.load(open(f"{folder}/broken.json")):
+                return 500, ""
+            return 200, json.dumps({"data": [{"numeroControlePNCP": f"{month}-{page}"}] if page <= pages else [], "totalPaginas": pages, "totalRegistros": pages})
+
+    class Source(ContractsApiSource):
+        transport = Transport
+
+        @classmethod
+        def name(cls):
+            return "made_up_api"
+
+    return Source
+
+
+def test_collection_from_the_api_resumes_with_unfinished_blocks(spark, tmp_path, monkeypatch):
+    folder, out = str(tmp_path), new_run_dir(spark, "test-api")
+    os.mkdir(f"{folder}/asked")
+
+    def serve(pages, broken=()):
+        json.dump(pages, open(f"{folder}/pages.json", "w"))
+        json.dump(list(broken), open(f"{folder}/broken.json", "w"))
+
+    def run():
+        """Manifests, and the pages asked for apart from the probes of first pages."""
+        found = collection.collect_from_api(
+            spark, out, {"pause": "0", "backoff": "0", "blocks_per_batch": "6"}, dt.date(2024, 10, 5), dt.date(2024, 1, 1), _made_up_source(folder)
+        )
+        manifests = {r.mes_coleta: (r.status, r.paginas, r.registros) for r in found.collect()}
+        asked = [json.load(open(f"{folder}/asked/{x}")) for x in os.listdir(f"{folder}/asked")]
+        for x in os.listdir(f"{folder}/asked"):
+            os.remove(f"{folder}/asked/{x}")
+        return manifests, asked
+
+    pages = {"202401": 230, "202402": 3, "202409": 60}
+    serve(pages, [["202401", 120]])
+    manifests, asked = run()
+    assert {(m, p) for m, p, *_ in asked} >= {(m, p) for m, n in pages.items() for p in range(1, n + 1)}
+    assert max(sum(a <= t < b for _, _, a, b, _ in asked) for _, _, t, _, _ in asked) <= 5
+    assert manifests["2024_01"] == ("falha", 230, 229) and manifests["2024_02"] == ("ok", 3, 3)
+    assert manifests["2024_03"] == ("ok", 1, 0) and len(manifests) == 10
+
+    # The service is well again, and a recent month has grown.
+    serve(pages | {"202409": 61})
+    manifests, asked = run()
+    again = {(m, p) for m, p, *_ in asked if p > 1}
+    assert again == {("202401", p) for p in range(101, 231)} | {("202409", p) for p in range(51, 62)}
+    assert manifests["2024_01"] == ("ok", 230, 230) and manifests["2024_09"] == ("ok", 61, 61)
+    assert not {(m, p) for m, p, *_ in run()[1] if p > 1}
+    landed = collection.landed_pages(spark, out)
+    assert landed.count() == landed.select("mes_coleta", "pagina").distinct().count() == 230 + 3 + 61 + 7
+
+
+def test_collected_pages_land_with_their_manifests(spark):
+    # Made-up landed pages: month 2024_02 has a page cut off mid-write.
     rows = [
         ("2024_01", 1, '[{"numeroControlePNCP": "A"}, {"numeroControlePNCP": "B"}]'),
         ("2024_01", 2, '[{"numeroControlePNCP": "C"}]'),
         ("2024_01", 3, "[]"),
         ("2024_02", 1, '[{"numeroControlePNCP": "D"'),
     ]
-    spark.createDataFrame(rows, "mes_coleta string, pagina int, conteudo string").coalesce(1).write.parquet(os.path.join(src, "pages"))
-    out = new_run_dir(spark, "test-landed")
-    options = {"transport": "table", "path": os.path.join(src, "pages")}
-    man = {r.mes_coleta: r for r in collection.bronze_month_collection(spark, out, options, months=["2024_01", "2024_02", "2024_03"]).collect()}
-    assert (man["2024_01"].status, man["2024_01"].paginas, man["2024_01"].registros, man["2024_01"].paginas_vazias) == ("ok", 3, 3, 1)
-    assert (man["2024_02"].status, man["2024_02"].paginas_ilegiveis) == ("falha", 1)
-    assert (man["2024_03"].status, man["2024_03"].registros, man["2024_03"].paginas_vazias) == ("ok", 0, 1)
+    pages = spark.createDataFrame([(*r, dt.datetime(2024, 3, 1)) for r in rows], "mes_coleta string, pagina int, conteudo string, gravado_em timestamp_ntz")
+    found = {r.mes_coleta: r for r in collection.land_collected(pages, new_run_dir(spark, "test-landed")).collect()}
+    assert (found["2024_01"].status, found["2024_01"].paginas, found["2024_01"].registros, found["2024_01"].paginas_vazias) == ("ok", 3, 3, 1)
+    assert (found["2024_02"].status, found["2024_02"].paginas_ilegiveis) == ("falha", 1)
 
 
 def test_resumed_collection_fetches_only_unfinished_months(spark):
