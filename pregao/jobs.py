@@ -526,7 +526,7 @@ def streaming_silver_ingest(spark, folder):
     root = new_run_dir(spark, "stream-silver")
     q = ingest.start_silver_ingest(ingest.read_raw_stream(spark, ingest.table_pattern(folder, "contratos_bronze")), root)
     q.awaitTermination()
-    return ingest.silver_from_kept(spark, root)
+    return ingest.read_ingested(spark, root)
 
 
 def streaming_monthly_totals(spark, folder):

@@ -84,6 +84,38 @@ def positions_within(df: DataFrame, order_cols: Sequence[str], partitions: int |
     return ranked, sizes
 
 
+#: Sampled keys for each range of ranked rows.
+SAMPLES = 20
+
+
+def ranks_by_range(df: DataFrame, key: str, ties: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+    """Add `_rank`, the 1-based rank of each row within its `_g` group by `key`, then `ties`.
+
+    For wide rows: they are shuffled once and never stored. A group's keys are cut
+    into ranges at values from a sample that hashing picks, so every computation
+    cuts them alike. A narrow pass counts the rows of each range; a row's rank is its
+    place in its range after the rows of the ranges before. Few rows may share a key,
+    since they share a range. `df` is read three times, twice for these columns only.
+    """
+    spark, narrow = df.sparkSession, df.select(GROUP, key)
+    every = max(1, narrow.count() // (_partitions(df, partitions) * SAMPLES))
+    picked = narrow.where(F.pmod(F.xxhash64(GROUP, key), F.lit(every)) == 0).groupBy(GROUP).agg(F.sort_array(F.collect_set(key)).alias("_keys"))
+    cuts = picked.select(GROUP, F.filter("_keys", lambda _, k: k % SAMPLES == SAMPLES - 1).alias("_cuts"))
+    # At most one cut for every partition, and one row for every group.
+    cuts = F.broadcast(spark.createDataFrame(cuts.collect(), cuts.schema))
+
+    def ranged(rows: DataFrame) -> DataFrame:
+        passed = F.size(F.filter(F.coalesce("_cuts", F.array()), lambda cut: cut <= F.col(key)))
+        return rows.join(cuts, GROUP, "left").withColumn("_range", passed).drop("_cuts")
+
+    before = Window.partitionBy(GROUP).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged(narrow).groupBy(GROUP, "_range").count()
+    offsets = sizes.select(GROUP, "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(GROUP, "_range").orderBy(key, *ties)
+    placed = ranged(df).withColumn("_place", F.row_number().over(inside)).join(F.broadcast(offsets), [GROUP, "_range"])
+    return placed.withColumn("_rank", F.col("_before") + F.col("_place")).drop("_range", "_before", "_place")
+
+
 def spans_within(df: DataFrame, value: str, weight: str) -> tuple[DataFrame, DataFrame]:
     """Add `_start`, the summed weight of all smaller values of the row's `_g` group.
 

@@ -6,6 +6,7 @@ run live under a warehouse folder:
   silver/ano_mes_coleta=YYYYMM/carga=<run>/     silver rows of a month
   fato_contratos/ano_mes_coleta=YYYYMM/carga=<run>/   fact rows of a month
   dims/<table>/carga=<run>/                       a whole dimension version
+  dims/chaves/carga=<run>/                        index of the dimensions' keys with the month each first appeared
   auditoria/carga=<run>/                          rows read, dropped and written per silver month
   cargas/                                         load log, appended
 
@@ -30,8 +31,9 @@ from pyspark.sql import types as T
 from pregao.functions.dates import wall_time
 from pregao.plans import star as G
 from pregao.plans.raw import page_record_count
-from pregao.plans.silver import DEFAULT_RUN_TS, load_audit, silver_with_lineage
+from pregao.plans.silver import DEFAULT_RUN_TS, audit_of_load, silver_with_lineage
 from pregao.schemas import FACT_SCHEMA, SILVER_COLUMNS, struct_of
+from pregao.session import checkpointed
 from pregao.sources.store import path_exists, write_parquet
 
 DEFAULT_AS_OF = dt.date(2026, 3, 21)
@@ -230,7 +232,7 @@ class Warehouse:
 SILVER_SCHEMA_WITH_LINEAGE = struct_of(SILVER_COLUMNS + [("pagina", "int"), ("posicao", "int")])
 
 
-def _write_months(
+def write_months(
     wh: Warehouse,
     table: str,
     camada: str,
@@ -238,14 +240,14 @@ def _write_months(
     months: list[str],
     run_ts: dt.datetime,
     cluster_by: list[str] | None = None,
-    audit: DataFrame | None = None,
+    raw: DataFrame | None = None,
 ) -> str:
     """Write rows of the given months under a new carga, then log each month as done (empty months too).
 
     cluster_by range-partitions the rows first (on unique keys, so without
     skew) so each month lands in few, evenly sized files. Logged row counts
-    are read back from the files just written, not recomputed. An audit of the
-    months is kept with the load.
+    are read back from the files just written, not recomputed. Given the raw
+    records of the months, an audit of them is kept with the load.
     """
     carga = wh.new_carga()
     spark = wh.spark
@@ -254,10 +256,10 @@ def _write_months(
             rows = rows.repartitionByRange(*cluster_by)
         tagged = rows.withColumn("carga", F.lit(carga))
         write_parquet(tagged, wh.path(table), ["ano_mes_coleta", "carga"], mode="append")
-        if audit is not None:
-            write_parquet(audit, wh.path("auditoria", f"carga={carga}"))
         written = spark.read.schema(tagged.schema).parquet(wh.path(table)).where(F.col("carga") == carga)
         counts = written.groupBy("ano_mes_coleta").agg(F.count(F.lit(1)).alias("linhas"))
+        if raw is not None:
+            write_parquet(audit_of_load(raw, counts), wh.path("auditoria", f"carga={carga}"))
         wanted = spark.createDataFrame([(m,) for m in months], "ano_mes_coleta string")
         log = wanted.join(counts, "ano_mes_coleta", "left").select(
             F.lit(camada).alias("camada"),
@@ -284,7 +286,7 @@ def silver_incremental_build(
     todo = [r[0] for r in pending_months(raw, held.withColumn("camada", F.lit("silver"))).collect()]
     if todo:
         pending = raw.where(_yyyymm(F.col("mes_coleta")).isin(todo))
-        _write_months(warehouse, "silver", "silver", silver_with_lineage(pending, run_ts), todo, run_ts, ["ano_mes_coleta", "id"], load_audit(pending))
+        write_months(warehouse, "silver", "silver", silver_with_lineage(pending, run_ts), todo, run_ts, ["ano_mes_coleta", "id"], pending)
     written = warehouse.read_months("silver", "silver", SILVER_SCHEMA_WITH_LINEAGE)
     return written.where(F.col("ano_mes_coleta").isin(todo)).select(*[n for n, _ in SILVER_COLUMNS])
 
@@ -311,8 +313,7 @@ def _accepted_months(req: DataFrame, contrib: DataFrame, months: list[str]) -> s
 
     req: (mes, chave, valor) keys a month's facts need that neither the
     stored dimensions nor the month itself provide; contrib: (mes, chave,
-    valor) keys each month adds. Both are small (code lists per month);
-    the loop converges in as many rounds as the longest chain of months
+    valor) months that add such keys. Both are small and stored; the loop converges in as many rounds as the longest chain of months
     depending on each other, usually one or two.
     """
     accepted = set(months)
@@ -366,22 +367,21 @@ def gold_incremental_load(
     if not months:
         return spark.createDataFrame([], FACT_SCHEMA)
     sl = silver_all.where(F.col("ano_mes_coleta").isin(months))
-    fact = G.fact_contracts(sl, run_ts, label)
-    contrib = G.key_contributions(sl, fact)
-    usage = G.fact_key_usage(fact).select(F.col("ano_mes_coleta").alias("mes"), "chave", "valor")
-    need = usage.join(contrib, ["mes", "chave", "valor"], "left_anti")
-    stored = G.stored_keys(calendar0, types0, buyers0, suppliers0, statuses0)
-    req = need.join(stored, ["chave", "valor"], "left_anti") if stored is not None else need
+    index = warehouse.read_dim("chaves", None) or G.stored_keys(calendar0, types0, buyers0, suppliers0, statuses0)
+    keys = checkpointed(G.month_keys(sl))
+    req = checkpointed(keys.where("not acrescenta").join(index, ["chave", "valor"], "left_anti"))
+    contrib = checkpointed(keys.where("acrescenta").join(req.select("chave", "valor").distinct(), ["chave", "valor"], "left_semi"))
     accepted = sorted(_accepted_months(req, contrib, months))
     if accepted:
         sl_ok = sl.where(F.col("ano_mes_coleta").isin(accepted))
-        fact_ok = fact.where(F.col("ano_mes_coleta").isin(accepted))
+        fact_ok = G.fact_contracts(sl_ok, run_ts, label)
         dims = {
             "dim_modalidades": G.dim_contract_type(sl_ok, types0),
             "dim_situacoes": G.dim_status(sl_ok, statuses0),
             "dim_orgaos": G.dim_buyer(sl_ok, buyers0),
             "dim_fornecedores": G.dim_supplier(sl_ok, suppliers0),
-            "dim_tempo": G.dim_calendar_extend(calendar0, fact_ok),
+            "dim_tempo": G.dim_calendar_extend(calendar0, G.fact_rows(sl_ok)),
+            "chaves": G.first_months(keys.where(F.col("mes").isin(accepted)), index),
         }
         carga = warehouse.new_carga()
         for name, df in dims.items():
@@ -391,7 +391,7 @@ def gold_incremental_load(
                 [(f"dim:{n}", "", carga, run_ts, None) for n in dims], LOG_SCHEMA
             )
         )
-        _write_months(warehouse, "fato_contratos", "gold", fact_ok, accepted, run_ts)
+        write_months(warehouse, "fato_contratos", "gold", fact_ok, accepted, run_ts)
     return warehouse.read_months("gold", "fato_contratos", FACT_SCHEMA).where(F.col("ano_mes_coleta").isin(accepted))
 
 
@@ -418,14 +418,15 @@ def late_month_refresh(
         recent = raw.select(_yyyymm(F.col("mes_coleta")).alias("m")).distinct().orderBy(F.col("m").desc()).limit(7)
         months = sorted(r[0] for r in recent.collect())
     chosen = raw.where(_yyyymm(F.col("mes_coleta")).isin(months))
-    _write_months(warehouse, "silver", "silver", silver_with_lineage(chosen, run_ts), months, run_ts, ["ano_mes_coleta", "id"], load_audit(chosen))
+    write_months(warehouse, "silver", "silver", silver_with_lineage(chosen, run_ts), months, run_ts, ["ano_mes_coleta", "id"], chosen)
     silver_now = warehouse.read_months("silver", "silver", SILVER_SCHEMA_WITH_LINEAGE)
     refreshed = silver_now.where(F.col("ano_mes_coleta").isin(months))
     fact = G.fact_contracts(refreshed, run_ts, label)
     calendar = warehouse.read_dim("dim_tempo", None) or G.dim_calendar(spark)
     carga = warehouse.new_carga()
     dims = {
-        "dim_tempo": G.dim_calendar_extend(calendar, fact),
+        "dim_tempo": G.dim_calendar_extend(calendar, G.fact_rows(refreshed)),
+        "chaves": G.first_months(G.month_keys(silver_now), G.stored_keys(calendar, stored_types, stored_buyers, stored_suppliers)),
         "dim_modalidades": G.dim_contract_type(silver_now, stored_types),
         "dim_situacoes": G.dim_status(silver_now),
         "dim_orgaos": G.dim_buyer(silver_now, stored_buyers),
@@ -434,5 +435,5 @@ def late_month_refresh(
     for name, df in dims.items():
         write_parquet(df, warehouse.path("dims", name, f"carga={carga}"), mode="overwrite")
     warehouse.append_log(spark.createDataFrame([(f"dim:{n}", "", carga, run_ts, None) for n in dims], LOG_SCHEMA))
-    _write_months(warehouse, "fato_contratos", "gold", fact, months, run_ts)
+    write_months(warehouse, "fato_contratos", "gold", fact, months, run_ts)
     return warehouse.read_months("gold", "fato_contratos", FACT_SCHEMA).where(F.col("ano_mes_coleta").isin(months))

@@ -10,6 +10,7 @@ means an over-cap first copy removes its contract from the month.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,9 @@ def dedup_keep_first(flat: DataFrame) -> DataFrame:
     return keep_first(flat, ["mes_coleta", "id"], ["pagina", "posicao"])
 
 
-def clean_strings(df: DataFrame) -> DataFrame:
-    """Strip Unicode white space from the 25 fields; NULL, None, nan and NaN become ''."""
-    return df.select(*LINEAGE, *[clean_text(F.col(c)).alias(c) for c in FLAT_COLUMNS])
+def clean_strings(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Strip Unicode white space from the 25 fields; NULL, None, nan and NaN become ''. `carry` names columns to pass on."""
+    return df.select(*LINEAGE, *carry, *[clean_text(F.col(c)).alias(c) for c in FLAT_COLUMNS])
 
 
 def coerce_numbers(df: DataFrame) -> DataFrame:
@@ -89,16 +90,19 @@ def silver_with_lineage(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) ->
 
 def clean_first_copies(first: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Everything after the first-copy rule: strings, numbers, cap, lineage, dates."""
-    typed = coerce_numbers(clean_strings(first))
-    capped = _under_cap(typed)
-    lineage = capped.withColumns(
+    return _under_cap(clean_copies(first, run_ts))
+
+
+def clean_copies(copies: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, carry: Sequence[str] = ()) -> DataFrame:
+    """Silver columns of flat records, whatever their value; `carry` names columns to pass on."""
+    lineage = coerce_numbers(clean_strings(copies, carry)).withColumns(
         {
             "ano_mes_coleta": F.regexp_replace(F.col("mes_coleta"), "_", ""),
             "data_coleta": _lit_ts(run_ts),
         }
     )
     dated = _with_parsed_dates(lineage)
-    return dated.select(*[F.col(n).cast(t).alias(n) for n, t in SILVER_COLUMNS], "pagina", "posicao")
+    return dated.select(*[F.col(n).cast(t).alias(n) for n, t in SILVER_COLUMNS], "pagina", "posicao", *carry)
 
 
 def silver_contracts(raw: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -131,6 +135,25 @@ def load_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def audit_of_load(raw: DataFrame, written: DataFrame) -> DataFrame:
+    """load_audit of months whose silver rows are written already, without picking first copies again.
+
+    `written` has linhas, the rows written, per ano_mes_coleta. Of the raw records only
+    the few over the cap are looked at closely: one counts if no copy of it comes before.
+    """
+    place = F.struct("pagina", "posicao")
+    rows = flatten_records(raw).select(
+        "mes_coleta", F.struct("id").alias("_id"), place.alias("_place"), (amount_or_zero(clean_text(F.col("valor_global"))) > VALUE_CAP).alias("_over")
+    )
+    over = rows.where("_over").groupBy("mes_coleta", "_id").agg(F.min("_place").alias("_first_over"))
+    beaten = rows.join(over, ["mes_coleta", "_id"]).groupBy("mes_coleta", "_id").agg((F.min("_place") == F.first("_first_over")).alias("_first"))
+    capped = beaten.where("_first").groupBy("mes_coleta").agg(F.count(F.lit(1)).alias("acima_teto"))
+    read = raw.groupBy("mes_coleta").agg(F.count(F.lit(1)).alias("lidos")).join(capped, "mes_coleta", "left")
+    counted = read.withColumn("ano_mes_coleta", F.regexp_replace("mes_coleta", "_", "")).join(written, "ano_mes_coleta", "left")
+    counted = counted.fillna(0, ["acima_teto", "linhas"])
+    return counted.select("ano_mes_coleta", "lidos", (F.col("lidos") - F.col("acima_teto") - F.col("linhas")).alias("duplicados"), "acima_teto", F.col("linhas").alias("gravados"))
+
+
 def raw_null_profile(raw: DataFrame) -> DataFrame:
     """Per collection month, the percentage of true NULLs in each renamed field, above zero only."""
     flat = flatten_records(raw)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pregao.functions.dates import bounded_date, wall_time
 from pregao.functions.text import bounded_text
 from pregao.operators.picks import keep_first
-from pregao.operators.ranking import positions_within
+from pregao.operators.ranking import ranks_by_range
 from pregao.plans.silver import DEFAULT_RUN_TS
 from pregao.schemas import DATE_COLUMNS, FACT_COLUMNS
 
@@ -184,6 +184,17 @@ def dim_supplier(silver: DataFrame, stored: DataFrame | None = None) -> DataFram
 # ---------------------------------------------------------------- facts
 
 
+def _foreign_keys() -> dict[str, Column]:
+    """The fact columns that point to a dimension, from silver."""
+    return {
+        "orgao_entidade_id": bounded_text(F.col("orgao_entidade_id"), 50),
+        "cnpj_contratada": bounded_text(F.col("cnpj_contratada"), 14),
+        "id_modalidade": _nonzero_int(F.col("modalidade_id")),
+        "id_situacao": _nonzero_int(F.col("situacao_contrato_id")),
+        **{c: bounded_date(F.col(c)) for c in DATE_COLUMNS},
+    }
+
+
 def fact_rows(silver: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, label: str = DEFAULT_LABEL) -> DataFrame:
     """Fact columns of each silver row, before the surrogate key."""
     money = {c: F.round(F.col(c), 2).try_cast("decimal(18,2)") for c in ("valor_inicial", "valor_global", "valor_parcelas")}
@@ -196,11 +207,7 @@ def fact_rows(silver: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, label: st
         bounded_text(F.col("processo"), 100).alias("processo"),
         _nonzero_int(F.col("categoria_processo_id")).alias("categoria_processo_id"),
         bounded_text(F.col("categoria_processo_nome"), 100).alias("categoria_processo"),
-        bounded_text(F.col("orgao_entidade_id"), 50).alias("orgao_entidade_id"),
-        bounded_text(F.col("cnpj_contratada"), 14).alias("cnpj_contratada"),
-        _nonzero_int(F.col("modalidade_id")).alias("id_modalidade"),
-        _nonzero_int(F.col("situacao_contrato_id")).alias("id_situacao"),
-        *[bounded_date(F.col(c)).alias(c) for c in DATE_COLUMNS],
+        *[key.alias(c) for c, key in _foreign_keys().items()],
         *[v.alias(k) for k, v in money.items()],
         bounded_text(F.col("ano_mes_coleta"), 6).alias("ano_mes_coleta"),
         wall_time(run_ts).alias("data_carga"),
@@ -212,17 +219,13 @@ def fact_contracts(silver: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, labe
     """Every silver row as a fact with id_contrato = yyyyMM * 10^9 + rank of its id in the month.
 
     silver must carry pagina and posicao (silver_with_lineage); they break
-    ties between ids that only became equal after stripping. Ranks come
-    from distributed positions, so no month is gathered in one task, and
-    the output stays range-partitioned by month, ready for a partitioned
-    write with few files per month.
+    ties between ids that only became equal after stripping. Silver is read
+    for the ids first, so it should be a stored table. Each range of a month's
+    ids comes out in one task, so a write by month makes few files.
     """
     rows = fact_rows(silver, run_ts, label).withColumn("_g", F.struct(F.col("ano_mes_coleta")))
-    ranked, _ = positions_within(rows, ["_id_raw", "pagina", "posicao"])
-    ranked = ranked.withColumn(
-        "id_contrato",
-        F.col("ano_mes_coleta").cast("bigint") * F.lit(1_000_000_000) + F.col("_pos") + 1,
-    )
+    ranked = ranks_by_range(rows, "_id_raw", ["pagina", "posicao"])
+    ranked = ranked.withColumn("id_contrato", F.col("ano_mes_coleta").cast("bigint") * F.lit(1_000_000_000) + F.col("_rank"))
     return ranked.select(*[F.col(n).cast(t).alias(n) if n == "id_contrato" else F.col(n) for n, t in FACT_COLUMNS])
 
 
@@ -231,40 +234,36 @@ def fact_contracts(silver: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, labe
 _FK_COLUMNS = ["orgao_entidade_id", "cnpj_contratada", "id_modalidade", "id_situacao", *DATE_COLUMNS]
 
 
-def key_contributions(silver: DataFrame, fact: DataFrame) -> DataFrame:
-    """(chave, valor, mes): the dimension keys each collection month adds.
+def month_keys(silver: DataFrame) -> DataFrame:
+    """(mes, chave, valor, linhas, acrescenta): the foreign keys of each month's facts, in one pass over silver.
 
-    Buyers and suppliers: every key seen in the month. Contract types and
-    statuses: ids whose first row in the month has a non-blank name.
-    Calendar: the dates the month's facts use.
+    linhas counts the facts that hold the key. acrescenta tells whether the month
+    itself adds it to its dimension: types and statuses only if the month's first
+    row with that id has a name, all others always.
     """
-
-    def seen(key: Column, name: Column | None, chave: str) -> DataFrame:
-        rows = silver.select(
-            key.alias("_key"), F.col("ano_mes_coleta").alias("_mes"), "pagina", "posicao",
-            (name if name is not None else F.lit("x")).alias("_name"),
-        ).where(F.col("_key").isNotNull())
-        if name is not None:
-            rows = keep_first(rows, ["_key", "_mes"], FIRST_IN_MONTH).where(F.col("_name").isNotNull())
-        return rows.select(F.lit(chave).alias("chave"), F.col("_key").cast("string").alias("valor"), F.col("_mes").alias("mes"))
-
-    def code(c: str) -> Column:
-        return F.when(F.col(c) != 0, F.col(c)).try_cast("int")
-
-    parts = [
-        seen(bounded_text(F.col("orgao_entidade_id"), 50), None, "orgao_entidade_id"),
-        seen(bounded_text(F.col("cnpj_contratada"), 14), None, "cnpj_contratada"),
-        seen(code("modalidade_id"), bounded_text(F.col("modalidade_nome"), 100), "id_modalidade"),
-        seen(code("situacao_contrato_id"), bounded_text(F.col("situacao_contrato_nome"), 100), "id_situacao"),
-    ]
-    days = fact.select(F.col("ano_mes_coleta").alias("mes"), F.explode(F.array(*[F.col(c) for c in DATE_COLUMNS])).alias("d"))
-    days = days.where(F.col("d").isNotNull())
-    for c in DATE_COLUMNS:
-        parts.append(days.select(F.lit(c).alias("chave"), F.col("d").cast("string").alias("valor"), "mes"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    named = {"id_modalidade": "modalidade_nome", "id_situacao": "situacao_contrato_nome"}
+    pairs = F.array(*[
+        F.struct(
+            F.lit(c).alias("chave"), key.cast("string").alias("valor"),
+            (bounded_text(F.col(named[c]), 100).isNotNull() if c in named else F.lit(True)).alias("_named"),
+        )
+        for c, key in _foreign_keys().items()
+    ])
+    place = F.col("pagina").cast("bigint") * (1 << 32) + F.col("posicao")
+    rows = silver.select(F.col("ano_mes_coleta").alias("mes"), place.alias("_place"), F.inline(pairs)).where(F.col("valor").isNotNull())
+    return rows.groupBy("mes", "chave", "valor").agg(F.count(F.lit(1)).alias("linhas"), F.min_by("_named", "_place").alias("acrescenta"))
+
+
+def first_months(added: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """(chave, valor, desde): the first month from which each key is in its dimension.
+
+    `added` is month_keys of the months that load; `before` has such rows of the
+    star as it was.
+    """
+    found = added.where("acrescenta").select("chave", "valor", F.col("mes").alias("desde"))
+    if before is not None:
+        found = found.unionByName(before)
+    return found.groupBy("chave", "valor").agg(F.min("desde").alias("desde"))
 
 
 def stored_keys(
@@ -274,7 +273,7 @@ def stored_keys(
     stored_suppliers: DataFrame | None = None,
     stored_statuses: DataFrame | None = None,
 ) -> DataFrame | None:
-    """(chave, valor) of keys the dimensions hold before any month loads."""
+    """(chave, valor, desde) of keys the dimensions hold before any month loads; desde is '000000'."""
     parts = []
     if stored_types is not None:
         parts.append(stored_types.select(F.lit("id_modalidade").alias("chave"), F.col("id_modalidade").cast("int").cast("string").alias("valor")))
@@ -292,27 +291,7 @@ def stored_keys(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
-
-
-def dimension_key_months(
-    silver: DataFrame,
-    calendar: DataFrame,
-    fact: DataFrame,
-    stored_types: DataFrame | None,
-    stored_buyers: DataFrame | None,
-    stored_suppliers: DataFrame | None,
-) -> DataFrame:
-    """(chave, valor, desde): the first month from which each dimension key exists.
-
-    Stored keys and default calendar days exist from the start ('000000').
-    A key a month adds exists in the dimensions as they stand after that month.
-    """
-    contrib = key_contributions(silver, fact).select("chave", "valor", F.col("mes").alias("desde"))
-    stored = stored_keys(calendar, stored_types, stored_buyers, stored_suppliers)
-    if stored is not None:
-        contrib = contrib.unionByName(stored.withColumn("desde", F.lit("000000")))
-    return contrib.groupBy("chave", "valor").agg(F.min("desde").alias("desde"))
+    return out.withColumn("desde", F.lit("000000"))
 
 
 def fact_key_usage(fact: DataFrame) -> DataFrame:
@@ -346,7 +325,7 @@ def integrity_check(
     stored_suppliers: DataFrame | None = None,
 ) -> DataFrame:
     """(ano_mes_coleta, chave, violacoes) for every month and key with unresolved fact rows."""
-    keys = dimension_key_months(silver, calendar, fact, stored_types, stored_buyers, stored_suppliers)
+    keys = first_months(month_keys(silver), stored_keys(calendar, stored_types, stored_buyers, stored_suppliers))
     return integrity_violations(fact_key_usage(fact), keys)
 
 

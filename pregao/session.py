@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -53,6 +53,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared checkpoint folder until nothing uses them any more."""
+    shared_dir(df.sparkSession)
+    # Persist first: an eager checkpoint otherwise computes its input twice.
+    cached = df.persist()
+    kept = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return kept
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of a writing job."""
     base = shared_dir(spark)

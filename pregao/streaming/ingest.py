@@ -1,12 +1,13 @@
 """Streaming ingestion of raw records and landed page files.
 
-Raw records may arrive in any order and batching. The first-copy rule is
-a streaming aggregation keyed by (collection month, raw id) that keeps the
-row with the smallest (page, position); its state lives in the checkpoint,
-so a restart neither loses nor repeats rows. Each micro-batch's updated
-winners are written under kept/batch=<id>; a replayed batch finds its
-folder complete and skips it. Silver is the silver clean of the best kept
-copy per key, so a lower copy arriving later replaces an earlier one.
+Raw records may arrive in any order and batching. Silver lies by collection
+month, and is itself what the first-copy rule needs to remember: each
+micro-batch is merged with the stored rows of the months it touches, the copy
+with the smallest (page, position) wins, and those months get a new version.
+Other months are neither read nor written. A first copy over the value cap
+stays stored, marked, so that later copies don't take its place. A batch that
+is replayed after a stop gives the same months again. Merging pays when a
+batch holds many files of few months, as a collection lands them.
 """
 
 from __future__ import annotations
@@ -15,24 +16,30 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pregao.functions.money import exact_sum
-from pregao.plans.incremental import manifest_from_status, page_status
+from pregao.operators.picks import keep_first
+from pregao.plans.incremental import SILVER_SCHEMA_WITH_LINEAGE, Warehouse, manifest_from_status, page_status, write_months
 from pregao.plans.raw import flatten_records
-from pregao.plans.silver import DEFAULT_RUN_TS, clean_first_copies, dedup_keep_first
-from pregao.schemas import FLAT_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS
+from pregao.plans.silver import DEFAULT_RUN_TS, VALUE_CAP, clean_copies, dedup_keep_first
+from pregao.schemas import RAW_SCHEMA, SILVER_COLUMNS
 from pregao.sources.store import is_complete, write_parquet
 
 PAGE_SCHEMA = "arquivo string, mes_coleta string, pagina int, gravado_em timestamp_ntz, conteudo string"
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+#: Most files in a micro-batch.
+FILES_PER_BATCH = 1000
+#: Stored rows keep the id as it was sent, which the first-copy rule compares.
+STORED_SCHEMA = T.StructType([*SILVER_SCHEMA_WITH_LINEAGE.fields, T.StructField("id_enviado", T.StringType())])
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session chose another store.
 
-    The first-copy state has one entry per (month, raw id), which grows with
+    The manifest's state has one entry per landed file, which grows with
     the history; RocksDB keeps it on local disk instead of the JVM heap.
     """
     current = spark.conf.get(STATE_PROVIDER_CONF, None)
@@ -55,12 +62,12 @@ def table_pattern(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
-def read_raw_stream(spark: SparkSession, folder: str, name_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_raw_stream(spark: SparkSession, folder: str, name_glob: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw record files arriving in a folder (optionally only names matching a glob)."""
     return _stream(spark, RAW_SCHEMA, folder, name_glob, files_per_batch)
 
 
-def read_page_stream(spark: SparkSession, folder: str, name_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_page_stream(spark: SparkSession, folder: str, name_glob: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Landed page-file rows arriving in a folder (optionally only names matching a glob)."""
     return _stream(spark, PAGE_SCHEMA, folder, name_glob, files_per_batch)
 
@@ -75,33 +82,34 @@ def _batch_writer(folder: str, partition_by: list[str] | None = None):
     return write
 
 
-def first_copies_stream(raw_stream: DataFrame) -> DataFrame:
-    """Streaming best copy per (collection month, raw id): smallest (page, position)."""
-    flat = flatten_records(raw_stream)
-    payload = F.struct(*[F.col(c) for c in ["mes_coleta", "pagina", "posicao", *FLAT_COLUMNS]])
-    best = flat.groupBy("mes_coleta", "id").agg(
-        F.min_by(payload, F.struct("pagina", "posicao")).alias("_best")
-    )
-    return best.select("_best.*")
+def merge_batch(warehouse: Warehouse, batch: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> list[str]:
+    """Merge raw records into the months of silver that they belong to; returns those months (yyyyMM)."""
+    flat = flatten_records(batch)
+    months = sorted(r[0] for r in flat.select(F.regexp_replace("mes_coleta", "_", "")).distinct().collect())
+    if months:
+        new = clean_copies(dedup_keep_first(flat.withColumn("id_enviado", F.col("id"))), run_ts, ["id_enviado"])
+        held = warehouse.read_months("silver", "silver", STORED_SCHEMA).where(F.col("ano_mes_coleta").isin(months))
+        merged = keep_first(held.unionByName(new), ["ano_mes_coleta", "id_enviado"], ["pagina", "posicao"])
+        write_months(warehouse, "silver", "silver", merged, months, run_ts, ["ano_mes_coleta", "id_enviado"])
+    return months
 
 
-def start_silver_ingest(raw_stream: DataFrame, root: str, available_now: bool = True):
-    """Start the first-copy stream writing kept copies under root/kept; returns the query."""
-    use_rocksdb_state(raw_stream.sparkSession)
-    q = (
-        first_copies_stream(raw_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/_checkpoint/silver")
-        .foreachBatch(_batch_writer(f"{root}/kept"))
-    )
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-    return q.start()
+def read_ingested(spark: SparkSession, root: str) -> DataFrame:
+    """Silver as ingested so far."""
+    rows = Warehouse(spark, root).read_months("silver", "silver", STORED_SCHEMA)
+    return rows.where(F.col("valor_global") <= VALUE_CAP).select(*[n for n, _ in SILVER_COLUMNS])
 
 
-def silver_from_kept(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Silver rows from every kept copy so far (the lowest copy per key wins)."""
-    kept = spark.read.parquet(f"{root}/kept").drop("batch")
-    return clean_first_copies(dedup_keep_first(kept), run_ts).select(*[n for n, _ in SILVER_COLUMNS])
+def start_silver_ingest(raw_stream: DataFrame, root: str, available_now: bool = True, run_ts: dt.datetime = DEFAULT_RUN_TS):
+    """Start merging raw records into silver under root; returns the query."""
+    warehouse = Warehouse(raw_stream.sparkSession, root)
+
+    def sink(batch: DataFrame, _: int) -> None:
+        merge_batch(warehouse, batch, run_ts)
+
+    q = raw_stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint/silver").foreachBatch(sink)
+    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
+    return q.start()
 
 
 def monthly_totals(silver: DataFrame) -> DataFrame:
@@ -114,34 +122,21 @@ def monthly_totals(silver: DataFrame) -> DataFrame:
 
 
 def start_monthly_totals(raw_stream: DataFrame, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS):
-    """First-copy stream whose sink also refreshes the running totals of the months each batch touched."""
-    use_rocksdb_state(raw_stream.sparkSession)
-    kept_dir = f"{root}/kept"
-    totals_dir = f"{root}/totals"
-    keep = _batch_writer(kept_dir)
+    """Merge raw records into silver, and renew the running totals of the months that each batch touches."""
+    warehouse = Warehouse(raw_stream.sparkSession, root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keep(batch, batch_id)
-        target = f"{totals_dir}/batch={batch_id}"
-        if is_complete(batch.sparkSession, target):
+        spark, months = batch.sparkSession, merge_batch(warehouse, batch, run_ts)
+        if not months:
             return
-        spark = batch.sparkSession
-        months = batch.select(F.regexp_replace("mes_coleta", "_", "").alias("ano_mes_coleta")).distinct()
-        silver = silver_from_kept(spark, root, run_ts)
-        touched = silver.join(F.broadcast(months), "ano_mes_coleta", "left_semi")
-        totals = months.join(monthly_totals(touched), "ano_mes_coleta", "left").select(
+        touched = read_ingested(spark, root).where(F.col("ano_mes_coleta").isin(months))
+        wanted = spark.createDataFrame([(m,) for m in months], "ano_mes_coleta string")
+        totals = wanted.join(monthly_totals(touched), "ano_mes_coleta", "left").select(
             "ano_mes_coleta", F.coalesce("qtd", F.lit(0)).cast("bigint").alias("qtd"), "valor_total"
         )
-        write_parquet(totals, target, mode="overwrite")
+        write_parquet(totals, f"{root}/totals/batch={batch_id}", mode="overwrite")
 
-    return (
-        first_copies_stream(raw_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/_checkpoint/totals")
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return raw_stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint/totals").foreachBatch(sink).trigger(availableNow=True).start()
 
 
 def read_monthly_totals(spark: SparkSession, root: str) -> DataFrame:

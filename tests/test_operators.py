@@ -1,7 +1,7 @@
 import numpy as np
 
 from pregao.operators.quantiles import box_stats, exact_quantiles
-from pregao.operators.ranking import group_key, positions_within
+from pregao.operators.ranking import group_key, positions_within, ranks_by_range
 
 
 def test_exact_quantiles_match_numpy_with_skewed_and_null_groups(spark):
@@ -43,3 +43,14 @@ def test_positions_are_a_permutation_per_group(spark):
     for g, pairs in by.items():
         pairs.sort()
         assert [p for _, p in pairs] == list(range(len(pairs)))
+
+
+def test_ranks_by_range_equal_sorting_each_group(spark):
+    rows = [("big", f"{k * 7919 % 3001:05d}", k) for k in range(3000)] + [(None, "b", 2), (None, "b", 1), (None, "a", 9), ("one", "", 0)]
+    df = spark.createDataFrame(rows, "grp string, k string, t int").repartition(5).select(group_key(["grp"]).alias("_g"), "k", "t")
+    found = {(r._g.grp, r.k, r.t): r._rank for r in ranks_by_range(df, "k", ["t"], partitions=6).collect()}
+    expected = {}
+    for group in {g for g, *_ in rows}:
+        expected |= {r: n for n, r in enumerate(sorted((r for r in rows if r[0] == group), key=lambda r: r[1:]), 1)}
+    assert found == expected
+    assert ranks_by_range(df.limit(0), "k").count() == 0

@@ -78,11 +78,19 @@ def test_gold_load_rejects_month_with_orphan_type_and_refresh_replaces(spark):
     added = I.gold_incremental_load(sl, none, types, buyers, sups, wh)
     assert sorted(r.ano_mes_coleta for r in added.collect()) == ["202401", "202403"]
     assert I.gold_incremental_load(sl, none, types, buyers, sups, wh).count() == 0
+    # The index of keys tells later loads since when a type has a name.
+    index = wh.read_dim("chaves", None).where("chave = 'id_modalidade'")
+    assert [(r.valor, r.desde) for r in index.collect()] == [("1", "202401")]
+    later = silver_with_lineage(raw_frame(spark, [
+        record("2024_04", 1, 0, numeroControlePNCP="D", valorGlobal="4", tipoContrato={"id": "1", "nome": ""}),
+        record("2024_05", 1, 0, numeroControlePNCP="E", valorGlobal="5", tipoContrato={"id": "5", "nome": ""}),
+    ]))
+    assert [r.ano_mes_coleta for r in I.gold_incremental_load(later, none, types, buyers, sups, wh).collect()] == ["202404"]
     refreshed = raw.where(F.col("mes_coleta") != "2024_03")
     out = I.late_month_refresh(refreshed, types, buyers, sups, wh, months=["202403"])
     assert out.count() == 0
     facts = wh.read_months("gold", "fato_contratos", I.FACT_SCHEMA)
-    assert sorted(r.ano_mes_coleta for r in facts.collect()) == ["202401"]
+    assert sorted(r.ano_mes_coleta for r in facts.collect()) == ["202401", "202404"]
 
 
 def test_refresh_plan_rules(spark):

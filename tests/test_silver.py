@@ -27,6 +27,8 @@ def test_first_copy_per_month_and_cap(spark):
     a = audit["202401"]
     assert (a.lidos, a.duplicados, a.acima_teto, a.gravados) == (8, 4, 1, 3)
     assert a.lidos == a.duplicados + a.acima_teto + a.gravados
+    written = silver.groupBy("ano_mes_coleta").agg(F.count("*").alias("linhas"))
+    assert {r.ano_mes_coleta: r for r in S.audit_of_load(raw_frame(spark, recs), written).collect()} == audit
 
 
 def test_company_supplier_alias_and_strings(spark):
