@@ -11,6 +11,7 @@ the content count, short ones too, except parts that say they are something else
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,7 +25,7 @@ TRACKED_INLINE = frozenset("a span label time".split())
 SILENT = frozenset("script style noscript template title head svg math iframe object".split())
 #: Elements that can stand in a head; any other ends it, since its end tag is optional.
 HEAD_PARTS = frozenset("base basefont bgsound link meta title style script noscript template".split())
-OTHER_PARTS = frozenset("nav header footer aside form button select textarea dialog menu".split())
+OTHER_PARTS = frozenset("nav header footer aside button select textarea dialog menu".split())
 #: Words of class, id and role that mark parts beside the article.
 OTHER_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus "
@@ -35,17 +36,25 @@ NAME = re.compile(r"[a-z]+")
 CLOSES_PARAGRAPH = frozenset("p div article section main ul ol li table tr td h1 h2 h3 h4 h5 h6 blockquote pre figure footer header nav aside form hr".split())
 #: Share of the clustered text that articles and main part must hold to be the whole content.
 HELD = 0.5
+#: Share of a page's text that must lie outside the parts that only a name, or being a form, marks as beside the article.
+LEFT = 0.2
 #: Characters a tag from which a line is plain text; more do not count, so one long paragraph leaves the others their weight.
 DENSE = 100
 
 
 class _Lines(HTMLParser):
-    """Collects lines as (element, text, tags); elements as (parent, tag, counts as other)."""
+    """Collects lines as (element, text, tags); elements as (parent, tag, counts as other).
+
+    `doubtful` holds the elements that a name or being a form marks as beside the
+    article. Their text is collected, since such marks also stand on what encloses it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.elements: list[tuple[int, str, bool]] = [(-1, "", False)]
         self.open: list[int] = [0]
+        self.names: Counter[str] = Counter()
+        self.doubtful: set[int] = set()
         self.lines: list[tuple[int, str, int]] = []
         self.parts: list[str] = []
         self.tags = 0
@@ -59,9 +68,12 @@ class _Lines(HTMLParser):
         self.parts.clear()
 
     def close_to(self, tag: str, within: frozenset[str] = frozenset()) -> None:
+        if not self.names[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             name = self.elements[self.open[k]][1]
             if name == tag:
+                self.names.subtract(self.elements[e][1] for e in self.open[k:])
                 del self.open[k:]
                 return
             if name in within:
@@ -82,23 +94,29 @@ class _Lines(HTMLParser):
             else:
                 self.end_line()
         if tag in CLOSES_PARAGRAPH:
-            self.close_to("p", OTHER_PARTS | {"div", "article", "section", "main", "li", "td", "blockquote"})
+            self.close_to("p", OTHER_PARTS | {"form", "div", "article", "section", "main", "li", "td", "blockquote"})
         if tag == "li":
             self.close_to("li", frozenset(("ul", "ol", "menu")))
         if tag in VOID:
             return
         above = self.elements[self.open[-1]]
-        other = above[2] or tag in OTHER_PARTS or tag in SILENT
+        other, beside = above[2] or tag in OTHER_PARTS or tag in SILENT, tag == "form"
         # The first article is never something else; later ones are if a whole name says so, as those of comments do.
         later, self.articles = tag == "article" and self.articles > 0, self.articles + (tag == "article")
         if not other and (later or tag not in ("html", "body", "article", "main")):
             for name, value in attrs:
                 if name in ("class", "id", "role") and value and not OTHER_NAMES.isdisjoint(value.lower().split() if later else NAME.findall(value.lower())):
-                    other = True
+                    beside = True
                 elif name == "hidden" or name == "aria-hidden" and value == "true":
                     other = True
+        if tag == "main" or tag == "article" and not later:
+            # What encloses the article isn't beside it.
+            self.doubtful.difference_update(self.open)
         self.elements.append((self.open[-1], tag, other))
         self.open.append(len(self.elements) - 1)
+        self.names[tag] += 1
+        if beside and not other:
+            self.doubtful.add(len(self.elements) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -127,6 +145,33 @@ def clusters(ratios: np.ndarray, radius: int = 2) -> np.ndarray:
     return (smooth >= smooth.std()) | (smooth == smooth.max())
 
 
+def _without_other_parts(page: _Lines) -> list[tuple[int, str, int]]:
+    """The lines outside doubtful elements, each with all the tags since the one before it.
+
+    While those elements hold nearly all text of the page, the largest ones are
+    taken for what encloses the article, or for its parts.
+    """
+    doubtful, total = set(page.doubtful), sum(len(text) for _, text, _ in page.lines)
+    while True:
+        outermost = [0] * len(page.elements)
+        for e in range(1, len(outermost)):
+            outermost[e] = outermost[page.elements[e][0]] or e * (e in doubtful)
+        held: Counter[int] = Counter()
+        for element, text, _ in page.lines:
+            held[outermost[element]] += len(text)
+        if held.pop(0, 0) >= LEFT * total or not held:
+            break
+        most = max(held.values())
+        doubtful.difference_update(e for e, size in held.items() if 2 * size >= most)
+    kept, passed = [], 0
+    for element, text, tags in page.lines:
+        passed += tags
+        if not outermost[element]:
+            kept.append((element, text, passed))
+            passed = 0
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article of a page in reading order, its blocks joined by single spaces; empty for null or pages without text."""
     if not html:
@@ -135,7 +180,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = _without_other_parts(page)
     if not lines:
         return ""
     parents = [p for p, _, _ in page.elements]
