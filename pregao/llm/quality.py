@@ -88,7 +88,8 @@ class QualityModel:
         return self.mapped(found) @ self.weights
 
     def probability(self, found: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.steps, self.raw(found), side="left")
+        # Levels are fitted to rounded values.
+        at = np.searchsorted(self.steps, np.round(self.raw(found), 3), side="left")
         return self.levels[np.minimum(at, len(self.levels) - 1)]
 
     def score(self, text):
