@@ -162,7 +162,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataF
     """(doc_id, chunk, ids) for every chunk of every text of `docs` (doc_id, text).
 
     A text's ids are those of its chunks in order. Null and empty texts give
-    one chunk without ids. Ids must be unique. A text starts with an implied space, as the
+    one chunk without ids. A doc_id may be null or repeated; each row gives chunks of its own. A text starts with an implied space, as the
     format has it; among equally good segmentations any may be chosen.
     """
     width = vocabulary.longest
@@ -170,10 +170,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataF
         raise ValueError("chunks must be longer than pieces")
     text = F.coalesce("text", F.lit(""))
     spaced = F.when(text == "", "").otherwise(F.concat(F.lit(" "), text))
-    sized = docs.select("doc_id", spaced.alias("text")).withColumn("size", F.length("text"))
+    sized = docs.select("doc_id", spaced.alias("text")).withColumns({"size": F.length("text"), "row_key": F.monotonically_increasing_id()})
     numbers = F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / chunk).cast("int") - 1, F.lit(0)))
-    cut = sized.select("doc_id", "size", "text", F.explode(numbers).alias("chunk")).select(
-        "doc_id", "chunk", (F.col("size") > chunk).alias("long"), F.least(F.lit(chunk), F.col("size") - F.col("chunk") * chunk).alias("size"),
+    cut = sized.select("row_key", "doc_id", "size", "text", F.explode(numbers).alias("chunk")).select(
+        "row_key", "doc_id", "chunk", (F.col("size") > chunk).alias("long"), F.least(F.lit(chunk), F.col("size") - F.col("chunk") * chunk).alias("size"),
         # One piece more than the chunk, since the last may cross its end.
         F.substring("text", F.col("chunk") * chunk + 1, F.lit(chunk + width)).alias("text"),
     )
@@ -195,15 +195,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataF
     def traced(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("chunk")
         offsets = crossings([np.asarray(m, float).reshape(width, width) for m in rows.matrix])
-        return pd.DataFrame({"doc_id": rows.doc_id, "chunk": rows.chunk, "enter": offsets[:-1], "leave": offsets[1:]})
+        return pd.DataFrame({"row_key": rows.row_key, "chunk": rows.chunk, "enter": offsets[:-1], "leave": offsets[1:]})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     short = cut.where("not long").select("doc_id", "chunk", "text", F.lit(0).alias("enter"), F.col("size").cast("int").alias("end"))
     parts = stored(cut.where("long"))
-    scored = parts.select("doc_id", "chunk", matrices("text", "size").alias("matrix"))
+    scored = parts.select("row_key", "chunk", matrices("text", "size").alias("matrix"))
     # A text is at most 2 GB, so its matrices take some hundred megabytes at most.
-    found = scored.groupBy("doc_id").applyInPandas(traced, f"doc_id {id_type}, chunk int, enter int, leave int")
-    joined = parts.join(found, ["doc_id", "chunk"]).select("doc_id", "chunk", "text", "enter", (F.col("size") + F.col("leave")).cast("int").alias("end"))
+    found = scored.groupBy("row_key").applyInPandas(traced, "row_key long, chunk int, enter int, leave int")
+    joined = parts.join(found, ["row_key", "chunk"]).select("doc_id", "chunk", "text", "enter", (F.col("size") + F.col("leave")).cast("int").alias("end"))
     return short.union(joined).mapInArrow(encoded, f"doc_id {id_type}, chunk int, ids array<int>")
 
 
