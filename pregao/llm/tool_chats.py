@@ -9,6 +9,7 @@ call before what it needs. Arguments are checked against the tool's schema.
 from __future__ import annotations
 
 import json
+import math
 import re
 
 import pandas as pd
@@ -24,7 +25,12 @@ TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "null":
 
 def canonical(value: object) -> str:
     """JSON text with sorted keys, no spaces and no escapes that it doesn't need."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _encodable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+
+
+def _encodable(text: str) -> str:
+    """The text with halves of surrogate pairs, which UTF-8 can't hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def problem(value: object, schema: dict, path: str = "arguments") -> str | None:
@@ -60,10 +66,16 @@ def _no_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _finite(digits: str) -> float:
+    if math.isinf(number := float(digits)):
+        raise ValueError(f"{digits} is too large")
+    return number
+
+
 def call_message(call_id: str | None, name: str | None, arguments: str | None, schema: str | None) -> tuple[str, str | None]:
     """A call as canonical JSON, with what is wrong with it or None. Arguments that are no JSON object stay as text."""
     try:
-        value = json.loads(arguments or "", parse_constant=_no_constant)
+        value = json.loads(arguments or "", parse_constant=_no_constant, parse_float=_finite)
     except (ValueError, RecursionError):
         value = arguments
     if not isinstance(value, dict):
@@ -71,8 +83,11 @@ def call_message(call_id: str | None, name: str | None, arguments: str | None, s
     elif schema is None:
         wrong = "unknown tool"
     else:
-        wrong = problem(value, json.loads(schema))
-    return canonical({"role": "assistant", "tool_call": {"id": call_id, "name": name, "arguments": value}}), wrong
+        try:
+            wrong = problem(value, json.loads(schema))
+        except (ValueError, TypeError, AttributeError):
+            wrong = "broken schema"
+    return canonical({"role": "assistant", "tool_call": {"id": call_id, "name": name, "arguments": value}}), wrong and _encodable(wrong)
 
 
 def steps(calls: DataFrame) -> DataFrame:

@@ -164,3 +164,8 @@ def test_encoded_texts_come_back(spark):
     encoded = subwords.encode(documents(spark, rows), vocabulary, chunk=100)
     found = subwords.decode(encoded, vocabulary).orderBy("doc_id", "chunk").collect()
     assert {i: "".join(r.text for r in found if r.doc_id == i) for i in range(1, 6)} == {i: t or "" for i, t, _ in rows}
+    # Rows without an id and with the same one keep their long texts.
+    odd = subwords.encode(documents(spark, [(None, "z" * 250, "a"), (7, "v" * 250, "a"), (7, "w" * 250, "a")]), vocabulary, chunk=100)
+    pieces = [(r.doc_id, r.chunk, r.text) for r in subwords.decode(odd, vocabulary).collect()]
+    assert len(pieces) == 9
+    assert [sum(t.count(c) for i, _, t in pieces if i == doc) for doc, c in [(None, "z"), (7, "v"), (7, "w")]] == [250] * 3

@@ -1,5 +1,6 @@
 """Parts of the corpus operators that need no Spark session, against plain versions of the same rules."""
 
+import json
 import os
 import re
 
@@ -105,6 +106,19 @@ def test_main_text_without_articles_of_comments():
     assert main_text.main_text(page) == "one two three"
 
 
+SENTENCES = " ".join(f"This is sentence number {i} of a made-up page." for i in range(20))
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar">{}<div class="sidebar"><p>Other news</p></div></div>',
+    '<div class="elementor-widget">{}</div>',
+    '<form id="aspnetForm"><div class="menu"><a href="/">Home</a></div>{}</form>',
+    '<div class="no-sidebar"><article>{}</article><div class="comments"><p>' + "A reader's opinion. " * 80 + "</p></div></div>",
+])
+def test_main_text_inside_elements_named_like_other_parts(page):
+    assert main_text.main_text(f"<html><body>{page.format(f'<h1>Title</h1><p>{SENTENCES}</p>')}</body></html>") == f"Title {SENTENCES}"
+
+
 def test_main_text_of_odd_pages():
     assert [main_text.main_text(p) for p in (None, "", "<p>", "plain  words", "<nav>menu</nav>")] == ["", "", "", "plain words", ""]
     assert main_text.main_text("<p>x " * 5000) == " ".join(["x"] * 5000)
@@ -136,6 +150,11 @@ def test_tag_probabilities_equal_those_over_all_taggings():
         assert np.allclose(tagged[start:start + n], weights[:, 1] / weights.sum(1))
 
 
+def test_levels_are_looked_up_at_the_values_they_were_fitted_to():
+    model = quality.QualityModel(np.zeros(1), np.ones(1), np.zeros((1, 1)), np.zeros(1), np.array([0.5004, 0.0]), np.array([0.5, 0.9]), np.array([0.1, 0.8]))
+    assert list(model.probability(np.zeros((1, 1)))) == [0.1]
+
+
 def test_isotonic_levels_rise():
     steps, levels = quality.isotonic(np.arange(5.0), np.array([0, 1, 0, 1, 1.0]), np.ones(5))
     assert steps.tolist() == [0, 2, 4] and levels.tolist() == [0, 0.5, 1]
@@ -150,6 +169,17 @@ def test_chi_square_law():
     assert all(abs((draws < x).mean() - neighbours.chi_square_below(x)) < 0.02 for x in (1, 5, 8, 15))
 
 
+def test_values_that_json_or_utf8_cannot_hold():
+    schema = '{"properties":{"n":{"type":"integer"}}, "additionalProperties":false}'
+    for arguments, schema, wrong in [
+        ('{"n":1e999}', schema, "arguments are not a JSON object"), ('{"n":1e300}', schema, None), ('{"\\ud800":1}', schema, "arguments.\\ud800 is unknown"),
+        ('{"n":1}', "{", "broken schema"), ('{"n":1}', "[]", "broken schema"), ('{"n":1}', '{"properties":3}', "broken schema"),
+    ]:
+        message, found = tool_chats.call_message("a", "tool", arguments, schema)
+        assert found == wrong
+        assert json.loads(message.encode())["tool_call"]["id"] == "a" and "Infinity" not in message
+
+
 def test_arguments_against_schema():
     schema = {"type": "object", "required": ["q"], "additionalProperties": False, "properties": {"q": {"type": "string"}, "n": {"type": "integer", "maximum": 5}}}
     cases = {'{"q":"x","n":5}': None, '{"n":1}': "arguments.q is missing", '{"q":1}': "arguments.q is not of type string", '{"q":"","n":6}': "arguments.n is out of range", '{"q":"","n":true}': "arguments.n is not of type integer", '{"q":"","z":1}': "arguments.z is unknown"}
