@@ -480,6 +480,13 @@ def gold_incremental_load(spark, folder):
     )
 
 
+def contract_summaries(spark, folder):
+    """Store the summaries of every collection month and read them back."""
+    facts, wh = star(spark, folder).fact, _warehouse(spark, "summaries")
+    I.renew_summaries(wh, facts, sorted(r[0] for r in facts.select("ano_mes_coleta").distinct().collect()))
+    return I.read_summaries(wh)
+
+
 def late_month_refresh(spark, folder):
     t = inputs(spark, folder)
     wh = _warehouse(spark, "refresh")

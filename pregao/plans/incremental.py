@@ -7,6 +7,7 @@ run live under a warehouse folder:
   fato_contratos/ano_mes_coleta=YYYYMM/carga=<run>/   fact rows of a month
   dims/<table>/carga=<run>/                       a whole dimension version
   dims/chaves/carga=<run>/                        index of the dimensions' keys with the month each first appeared
+  resumos/ano_mes_coleta=YYYYMM/carga=<run>/      summaries of a month's facts
   auditoria/carga=<run>/                          rows read, dropped and written per silver month
   cargas/                                         load log, appended
 
@@ -32,7 +33,7 @@ from pregao.functions.dates import wall_time
 from pregao.plans import star as G
 from pregao.plans.raw import page_record_count
 from pregao.plans.silver import DEFAULT_RUN_TS, audit_of_load, silver_with_lineage
-from pregao.schemas import FACT_SCHEMA, SILVER_COLUMNS, struct_of
+from pregao.schemas import FACT_SCHEMA, SILVER_COLUMNS, SUMMARY_SCHEMA, struct_of
 from pregao.session import checkpointed
 from pregao.sources.store import path_exists, write_parquet
 
@@ -335,6 +336,22 @@ def _accepted_months(req: DataFrame, contrib: DataFrame, months: list[str]) -> s
         accepted = new
 
 
+def write_facts(warehouse: Warehouse, fact: DataFrame, months: list[str], run_ts: dt.datetime = DEFAULT_RUN_TS) -> None:
+    """Write the facts of the given months, replacing earlier ones, and renew the months' summaries from what was written."""
+    write_months(warehouse, "fato_contratos", "gold", fact, months, run_ts)
+    renew_summaries(warehouse, warehouse.read_months("gold", "fato_contratos", FACT_SCHEMA), months, run_ts)
+
+
+def renew_summaries(warehouse: Warehouse, fact: DataFrame, months: list[str], run_ts: dt.datetime = DEFAULT_RUN_TS) -> None:
+    """Store the summaries of the given months; those of other months stay."""
+    chosen = fact.where(F.col("ano_mes_coleta").isin(months))
+    write_months(warehouse, "resumos", "resumos", G.contract_summaries(chosen), months, run_ts, ["ano_mes_coleta"])
+
+
+def read_summaries(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read_months("resumos", "resumos", SUMMARY_SCHEMA)
+
+
 def gold_incremental_load(
     silver_all: DataFrame,
     loads: DataFrame,
@@ -391,7 +408,7 @@ def gold_incremental_load(
                 [(f"dim:{n}", "", carga, run_ts, None) for n in dims], LOG_SCHEMA
             )
         )
-        write_months(warehouse, "fato_contratos", "gold", fact_ok, accepted, run_ts)
+        write_facts(warehouse, fact_ok, accepted, run_ts)
     return warehouse.read_months("gold", "fato_contratos", FACT_SCHEMA).where(F.col("ano_mes_coleta").isin(accepted))
 
 
@@ -435,5 +452,5 @@ def late_month_refresh(
     for name, df in dims.items():
         write_parquet(df, warehouse.path("dims", name, f"carga={carga}"), mode="overwrite")
     warehouse.append_log(spark.createDataFrame([(f"dim:{n}", "", carga, run_ts, None) for n in dims], LOG_SCHEMA))
-    write_months(warehouse, "fato_contratos", "gold", fact, months, run_ts)
+    write_facts(warehouse, fact, months, run_ts)
     return warehouse.read_months("gold", "fato_contratos", FACT_SCHEMA).where(F.col("ano_mes_coleta").isin(months))

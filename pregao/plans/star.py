@@ -229,6 +229,25 @@ def fact_contracts(silver: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, labe
     return ranked.select(*[F.col(n).cast(t).alias(n) if n == "id_contrato" else F.col(n) for n, t in FACT_COLUMNS])
 
 
+def contract_summaries(fact: DataFrame) -> DataFrame:
+    """Number and value of the facts by collection month, signing month, type and category, all and positive ones.
+
+    A collection month's rows depend on its facts alone, so they can be kept and
+    renewed with the month. Summing them gives the totals over any months.
+    """
+    value, positive = F.col("valor_global"), F.col("valor_global") > 0
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)")
+
+    return fact.groupBy(
+        "ano_mes_coleta", F.year("data_assinatura").alias("ano"), F.month("data_assinatura").alias("mes"), "id_modalidade", "categoria_processo"
+    ).agg(
+        F.count(F.lit(1)).alias("contratos"), total(value).alias("valor_total"),
+        F.count_if(positive).alias("contratos_positivos"), total(F.when(positive, value)).alias("valor_positivo"),
+    )
+
+
 # ---------------------------------------------------------------- integrity
 
 _FK_COLUMNS = ["orgao_entidade_id", "cnpj_contratada", "id_modalidade", "id_situacao", *DATE_COLUMNS]

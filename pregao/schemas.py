@@ -20,6 +20,7 @@ _TYPES = {
     "date": T.DateType(),
     "timestamp_ntz": T.TimestampNTZType(),
     "decimal(18,2)": T.DecimalType(18, 2),
+    "decimal(38,2)": T.DecimalType(38, 2),
 }
 
 
@@ -164,3 +165,18 @@ BUYER_SCHEMA = struct_of(
 SUPPLIER_SCHEMA = struct_of(
     _pairs("cnpj_contratada string, nome_contratada string, nome_razao_social string, ni_fornecedor string")
 )
+
+#: Sums of facts by collection month and by what dashboards group by.
+SUMMARY_SCHEMA = struct_of(
+    [
+        ("ano_mes_coleta", "string"),
+        ("ano", "int"),
+        ("mes", "int"),
+        ("id_modalidade", "int"),
+        ("categoria_processo", "string"),
+        ("contratos", "bigint"),
+        ("valor_total", "decimal(38,2)"),
+        ("contratos_positivos", "bigint"),
+        ("valor_positivo", "decimal(38,2)"),
+    ]
+)

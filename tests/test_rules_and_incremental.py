@@ -86,11 +86,16 @@ def test_gold_load_rejects_month_with_orphan_type_and_refresh_replaces(spark):
         record("2024_05", 1, 0, numeroControlePNCP="E", valorGlobal="5", tipoContrato={"id": "5", "nome": ""}),
     ]))
     assert [r.ano_mes_coleta for r in I.gold_incremental_load(later, none, types, buyers, sups, wh).collect()] == ["202404"]
+    def summaries():
+        return {r.ano_mes_coleta: (r.contratos, int(r.valor_total), int(r.valor_positivo)) for r in I.read_summaries(wh).collect()}
+
+    assert summaries() == {"202401": (1, 1, 1), "202403": (1, 3, 3), "202404": (1, 4, 4)}
     refreshed = raw.where(F.col("mes_coleta") != "2024_03")
     out = I.late_month_refresh(refreshed, types, buyers, sups, wh, months=["202403"])
     assert out.count() == 0
     facts = wh.read_months("gold", "fato_contratos", I.FACT_SCHEMA)
     assert sorted(r.ano_mes_coleta for r in facts.collect()) == ["202401", "202404"]
+    assert set(summaries()) == {"202401", "202404"}
 
 
 def test_refresh_plan_rules(spark):
