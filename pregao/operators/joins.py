@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +25,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     merged = [F.coalesce(left[k], renamed[f"_r_{k}"]).alias(k) for k in keys]
     rest = [c for c in joined.columns if c not in keys and not c.startswith("_r_")]
     return joined.select(*merged, *[joined[c] if c in right.columns else left[c] for c in rest])
+
+
+#: Rows of keys and numbers that every executor can hold (some 10 MB).
+FEW_ROWS = 100_000
+
+
+def broadcast_for(stored: DataFrame, limit: int = FEW_ROWS) -> Callable[[DataFrame], DataFrame]:
+    """How to join tables that have about as many rows as `stored`: broadcast up to `limit` rows, else shuffled as they are.
+
+    For narrow rows. They are counted, so pass stored ones.
+    """
+    return F.broadcast if stored.limit(limit + 1).count() <= limit else lambda rows: rows

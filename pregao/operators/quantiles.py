@@ -2,24 +2,34 @@
 
 A quantile p of n sorted values sits at 0-based position (n - 1) * p; the
 result interpolates between the values at the floor and the ceiling of
-that position. Equal values are counted first, so a value that half the rows
-share is one row; running counts over the distinct values (see ranking) then
-tell which value holds a position, and no task holds a whole group.
+that position. The values are selected by counting, neither sorted nor stored:
+
+1. An approximate percentile on either side of each wanted one cuts a group's values into ranges.
+2. One pass counts the rows of each range, which tells the range that holds a position.
+3. One pass counts the distinct values of those narrow ranges only.
+
+The counts are exact, so a poor cut costs time but never changes a result, and
+no task holds a whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pregao.operators.ranking import GROUP, group_key, spans_within
+from pregao.operators.joins import broadcast_for
+from pregao.operators.ranking import GROUP, group_key
+from pregao.session import checkpointed
+
+#: Accuracy of the approximate percentiles that cut the ranges; a range between two of them holds about 4 / ACCURACY of a group.
+ACCURACY = 10_000
 
 
 def _values(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
     vals = df.select(group_key(group_cols).alias(GROUP), F.col(value).cast("double").alias("_v"))
-    return vals.where(F.col("_v").isNotNull()).groupBy(GROUP, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    return vals.where(F.col("_v").isNotNull())
 
 
 def _ungroup(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -27,25 +37,48 @@ def _ungroup(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return df.select(*cols, *[c for c in df.columns if c != GROUP])
 
 
-def _quantiles_keyed(counted: DataFrame, probs: Mapping[str, float]) -> DataFrame:
-    """Quantiles per group of values `_v` that occur `_w` times each."""
-    placed, sizes = spans_within(counted, "_v", "_w")
-    wanted = sizes.select(GROUP, "_n", *[((F.col("_n") - 1) * float(p)).alias(f"_at_{q}") for q, p in probs.items()])
+def _quantiles_keyed(vals: DataFrame, probs: Mapping[str, float]) -> DataFrame:
+    """Quantiles of the values `_v` of each group."""
+    margin = 2 / ACCURACY
+    sides = sorted({min(max(p + side, 0.0), 1.0) for p in probs.values() for side in (-margin, margin)})
+    # Stored, since approximate percentiles may differ from one computation to the next.
+    cuts = checkpointed(vals.groupBy(GROUP).agg(F.percentile_approx("_v", sides, ACCURACY).alias("_cuts")))
+    per_group = broadcast_for(cuts)
+    passed = F.size(F.filter("_cuts", lambda cut: cut <= F.col("_v")))
+    ranged = vals.join(per_group(cuts), GROUP).select(GROUP, "_v", passed.alias("_range"))
+
+    group = Window.partitionBy(GROUP)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy(GROUP, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).withColumn("_n", F.sum("_rows").over(group))
+
+    def position(p: float) -> Column:
+        return (F.col("_n") - 1) * float(p)
 
-    def value_at(position: Column) -> Column:
-        return F.max(F.when((F.col("_start") <= position) & (position < F.col("_start") + F.col("_w")), F.col("_v")))
+    def within(at: Column, start: str, rows: str) -> Column:
+        return (F.col(start) <= at) & (at < F.col(start) + F.col(rows))
 
-    aggs = [F.first("_n").alias("n")]
-    for q in probs:
-        at = F.col(f"_at_{q}")
-        aggs += [F.first(at).alias(f"_at_{q}"), value_at(F.floor(at)).alias(f"_vlo_{q}"), value_at(F.ceil(at)).alias(f"_vhi_{q}")]
-    gathered = placed.join(wanted, GROUP).groupBy(GROUP).agg(*aggs)
-    return gathered.select(
+    ends = [end(position(p)) for p in probs.values() for end in (F.floor, F.ceil)]
+    holding = sizes.where(F.exists(F.array(*ends), lambda at: within(at, "_before", "_rows"))).drop("_rows")
+
+    counted = ranged.join(per_group(holding), [GROUP, "_range"]).groupBy(GROUP, "_n", "_range", "_before", "_v").agg(
+        F.count(F.lit(1)).alias("_w")
+    )
+    smaller = Window.partitionBy(GROUP, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("_start", F.col("_before") + F.coalesce(F.sum("_w").over(smaller), F.lit(0)))
+
+    def value_at(at: Column) -> Column:
+        return F.max(F.when(within(at, "_start", "_w"), F.col("_v")))
+
+    found = placed.groupBy(GROUP, "_n").agg(
+        *[value_at(end(position(p))).alias(f"_{side}_{q}") for q, p in probs.items() for side, end in (("lo", F.floor), ("hi", F.ceil))]
+    )
+    return found.select(
         GROUP,
-        F.col("n").cast("bigint").alias("n"),
+        F.col("_n").cast("bigint").alias("n"),
         *[
-            (F.col(f"_vlo_{q}") + (F.col(f"_vhi_{q}") - F.col(f"_vlo_{q}")) * (F.col(f"_at_{q}") - F.floor(f"_at_{q}"))).alias(q)
-            for q in probs
+            (F.col(f"_lo_{q}") + (F.col(f"_hi_{q}") - F.col(f"_lo_{q}")) * (position(p) - F.floor(position(p)))).alias(q)
+            for q, p in probs.items()
         ],
     )
 
@@ -67,17 +100,17 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame
     joined back to the values; one partial aggregation finishes.
     """
     vals = _values(df, group_cols, value)
-    q = _quantiles_keyed(vals, {"q1": 0.25, "mediana": 0.5, "q3": 0.75})
+    q = checkpointed(_quantiles_keyed(vals, {"q1": 0.25, "mediana": 0.5, "q3": 0.75}))
     fences = q.select(
         GROUP,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo_f"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi_f"),
     )
-    tails = vals.join(fences, GROUP).groupBy(GROUP).agg(
+    tails = vals.join(broadcast_for(q)(fences), GROUP).groupBy(GROUP).agg(
         F.min(F.when(F.col("_v") >= F.col("_lo_f"), F.col("_v"))).alias("whisker_baixo"),
         F.max(F.when(F.col("_v") <= F.col("_hi_f"), F.col("_v"))).alias("whisker_alto"),
-        F.coalesce(F.sum(F.when(F.col("_v") < F.col("_lo_f"), F.col("_w"))), F.lit(0)).cast("bigint").alias("outliers_baixo"),
-        F.coalesce(F.sum(F.when(F.col("_v") > F.col("_hi_f"), F.col("_w"))), F.lit(0)).cast("bigint").alias("outliers_alto"),
+        F.count_if(F.col("_v") < F.col("_lo_f")).alias("outliers_baixo"),
+        F.count_if(F.col("_v") > F.col("_hi_f")).alias("outliers_alto"),
     )
     out = q.join(tails, GROUP).select(
         GROUP, "n", "q1", "mediana", "q3", "whisker_baixo", "whisker_alto", "outliers_baixo", "outliers_alto"

@@ -114,23 +114,3 @@ def ranks_by_range(df: DataFrame, key: str, ties: Sequence[str] = (), partitions
     inside = Window.partitionBy(GROUP, "_range").orderBy(key, *ties)
     placed = ranged(df).withColumn("_place", F.row_number().over(inside)).join(F.broadcast(offsets), [GROUP, "_range"])
     return placed.withColumn("_rank", F.col("_before") + F.col("_place")).drop("_range", "_before", "_place")
-
-
-def spans_within(df: DataFrame, value: str, weight: str) -> tuple[DataFrame, DataFrame]:
-    """Add `_start`, the summed weight of all smaller values of the row's `_g` group.
-
-    `df` has one row per group and value. Returns (rows with `_start`, one row
-    per group with its total weight `_n`). Built like positions_within, with
-    weights in place of single rows.
-    """
-    shared_dir(df.sparkSession)
-    dealt = df.repartitionByRange(_partitions(df, None), GROUP, value).withColumn("_pid", F.spark_partition_id()).persist()
-    rows = dealt.checkpoint(eager=True)
-    dealt.unpersist()
-    inside = Window.partitionBy("_pid", GROUP).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    per_part = rows.groupBy("_pid", GROUP).agg(F.sum(weight).alias("_sum"))
-    before = Window.partitionBy(GROUP).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_pid", GROUP, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_base"))
-    local = rows.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-    placed = local.join(offsets, ["_pid", GROUP]).withColumn("_start", F.col("_base") + F.col("_local")).drop("_pid", "_local", "_base")
-    return placed, per_part.groupBy(GROUP).agg(F.sum("_sum").alias("_n"))

@@ -54,3 +54,14 @@ def test_ranks_by_range_equal_sorting_each_group(spark):
         expected |= {r: n for n, r in enumerate(sorted((r for r in rows if r[0] == group), key=lambda r: r[1:]), 1)}
     assert found == expected
     assert ranks_by_range(df.limit(0), "k").count() == 0
+
+
+def test_quantiles_of_large_groups_read_few_values(spark):
+    # more values than the approximate percentiles keep exactly, half of them equal, in one of two groups
+    values = np.concatenate([np.full(30_000, 7.25), np.random.default_rng(3).lognormal(3, 2, 30_000)])
+    df = spark.createDataFrame([("big", float(v)) for v in values] + [("small", 1.0)], "g string, v double").repartition(6)
+    probs = {"lowest": 0.0, "p01": 0.01, "med": 0.5, "p999": 0.999, "highest": 1.0}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert got["big"].n == len(values) and got["small"].med == 1.0
+    assert np.allclose([got["big"][q] for q in probs], np.quantile(values, list(probs.values())), rtol=1e-12)
+    assert exact_quantiles(df.limit(0), ["g"], "v", probs).count() == 0
