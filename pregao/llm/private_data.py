@@ -25,8 +25,12 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: A web address that names a user or carries an identifier in its query.
 URL = re.compile(r"://[^\s<>\"']*(?:@|[?&](?:user|email|token|session|id)=)[^\s<>\"']*")
-#: What follows the name of a secret: a separator and a value of at least eight characters with a digit.
-SECRET = re.compile(r"[\"']?\s?[=:]\s?[\"']?(?=[^\s\"',;]*[0-9])([^\s\"',;]{8,})")
+URL_END = re.compile(r"[\s<>\"']|$")
+#: What follows the name of a secret, up to its value.
+SEPARATOR = re.compile(r"[\"']?\s?[=:]\s?[\"']?")
+#: The value of a secret; it has at least eight characters and a digit.
+VALUE = re.compile(r"[^\s\"',;]*")
+DIGIT = re.compile("[0-9]")
 ACCOUNT = re.compile(r"(?:\s?(?:number|no\.?|nr\.?))?\s?[:#]?\s?([A-Z]{0,2}[0-9](?:[\x20-]?[0-9A-Z]){6,30})(?![0-9A-Za-z])")
 SECRET_NAMES = ("password", "passwd", "token", "secret", "api_key", "apikey", "access_key")
 ACCOUNT_NAMES = ("iban", "account", "passport", "konto", "cuenta", "compte")
@@ -65,7 +69,8 @@ def spans(text: str | None) -> list[tuple[str, int, int]]:
     """All (kind, start, end) of a text by start, then kind; places are code points, the end exclusive.
 
     Spans of one kind never overlap; those of different kinds can. A
-    candidate that fails its check is skipped whole. Null counts as empty.
+    candidate that fails its check is skipped whole, so the work grows in
+    proportion to the text, whatever it repeats. Null counts as empty.
     """
     if not text:
         return []
@@ -96,12 +101,18 @@ def spans(text: str | None) -> list[tuple[str, int, int]]:
             if at >= free["phone"] and (m := PHONE.match(text, at)):
                 take("phone", at, m.end(), 9 <= len(_digits(m[0])) <= 15)
         elif anchor == "url":
-            if at >= free["url"] and (m := URL.match(text, last - 2)):
-                take("url", at, m.end())
-        else:
-            value = (SECRET if anchor == "secret" else ACCOUNT).match(text, last + 1)
-            if value and value.start(1) >= free[anchor]:
-                take(anchor, *value.span(1))
+            if at >= free["url"]:
+                # Without a user or identifier from here on, schemes later in the same address have none either.
+                m = URL.match(text, last - 2)
+                take("url", at, m.end() if m else URL_END.search(text, last + 1).start(), bool(m))
+        elif anchor == "secret":
+            m = SEPARATOR.match(text, last + 1)
+            if m and m.end() >= free["secret"]:
+                # If this value is too short or has no digit, so has any that starts inside it.
+                start, end = VALUE.match(text, m.end()).span()
+                take("secret", start, end, end - start >= 8 and bool(DIGIT.search(text, start, end)))
+        elif (m := ACCOUNT.match(text, last + 1)) and m.start(1) >= free["account"]:
+            take("account", *m.span(1))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
