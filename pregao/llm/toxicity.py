@@ -43,7 +43,7 @@ def _count_beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     seen, toxic = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch.text, batch.label):
-            words = set(WORD.findall(text.lower()))
+            words = set(_words(text))
             found = {(n, w[:n]) for w in words for n in BEGINNINGS}
             seen.update(found)
             if label:
@@ -106,7 +106,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: list[str]) -> list[np.ndarray]:
         """Each text's word probabilities."""
-        words = [WORD.findall(t.lower()) for t in texts]
+        words = [_words(t) for t in texts]
         lengths = np.array([len(w) for w in words])
         order = np.argsort(-lengths, kind="stable")
         order = order[lengths[order] > 0]
@@ -150,7 +150,6 @@ class ToxicityModel:
             for part in _slices(texts.fillna("")):
                 for content, tagged in zip(part, self.probabilities(part)):
                     hit = tagged > 0.5
-                    # Lower-casing can lengthen a text, so places are counted in the text itself.
                     spans = [m.span() for m in WORD.finditer(content)] if hit.any() else []
                     out.append([{"start": a, "end": b, "probability": float(p)} for (a, b), p in zip(spans, tagged) if p > 0.5])
             return pd.Series(out, dtype=object)
@@ -158,6 +157,13 @@ class ToxicityModel:
         return of(text)
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text in lower case, one for each match of WORD in the text itself."""
+    lower = text.lower()
+    # Some capitals become two characters, of which the second would split a word.
+    return WORD.findall(lower) if len(lower) == len(text) else [w.lower() for w in WORD.findall(text)]
+
+
 def _slices(texts: pd.Series) -> Iterator[list[str]]:
     part, size = [], 0
     for text in texts:
@@ -173,7 +179,7 @@ def _slices(texts: pd.Series) -> Iterator[list[str]]:
 def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """All words of each text, in sequences of at most SEQUENCE."""
     for batch in batches:
-        cut = [(words[k:k + SEQUENCE], label) for words, label in ((WORD.findall(t.lower()), l) for t, l in zip(batch.text, batch.label)) for k in range(0, len(words), SEQUENCE)]
+        cut = [(words[k:k + SEQUENCE], label) for words, label in ((_words(t), l) for t, l in zip(batch.text, batch.label)) for k in range(0, len(words), SEQUENCE)]
         yield pd.DataFrame({"words": pd.Series([w for w, _ in cut], dtype=object), "label": np.array([l for _, l in cut], "int32")})
 
 
