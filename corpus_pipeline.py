@@ -47,7 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """The pieces of all documents with their text and training sequence."""
     rows = tables.numbered(docs)
     plan = packing.pack(queries.packable(rows.withColumn("doc_id", F.col("row_key"))), queries.SEQUENCE_CHARS)
-    return packing.sequences(rows, plan, "row_key")
+    return packing.sequences(rows, plan, queries.SEQUENCE_CHARS, "row_key")
 
 
 STAGES = [

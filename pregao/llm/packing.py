@@ -84,12 +84,15 @@ def pack(docs: DataFrame, capacity: int) -> DataFrame:
     return dealt.groupBy("block").applyInPandas(packed, f"bin_id long, doc_id {id_type}, start long, length long")
 
 
-def sequences(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The plan's pieces with their text; lengths must have counted code points.
+def sequences(docs: DataFrame, plan: DataFrame, capacity: int, key: str = "doc_id") -> DataFrame:
+    """The plan's pieces with their text; capacity is the plan's, and its lengths must have counted code points.
 
     `key` names the column of `docs` that the plan has as doc_id. It must be
-    unique; the documents' own ids, which the result has, need not be.
+    unique; the documents' own ids, which the result has, need not be. A text
+    is cut in one pass, and its pieces travel by themselves.
     """
-    texts = docs.select(F.col(key).alias("text_id"), F.col("doc_id").alias("own_id"), "text")
-    piece = F.substring(F.coalesce("text", F.lit("")), (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-    return plan.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("bin_id", F.col("own_id").alias("doc_id"), "start", "length", piece.alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    pieces = F.when(F.length(text) <= capacity, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{capacity}}}"), F.lit(0)))
+    texts = docs.select(F.col(key).alias("text_id"), F.col("doc_id").alias("own_id"), F.posexplode(pieces).alias("piece", "text"))
+    here = F.col("doc_id").eqNullSafe(F.col("text_id")) & (F.col("start") == F.col("piece").cast("long") * capacity)
+    return plan.join(texts, here).select("bin_id", F.col("own_id").alias("doc_id"), "start", "length", "text")
