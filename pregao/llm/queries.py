@@ -130,5 +130,5 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Subword ids of every document; long texts have one row per chunk."""
+    """Subword ids of every document and whether they decode to its text; long texts have one row per chunk."""
     return subwords.encode(read(spark, folder, "documents"), subwords.Vocabulary.load())

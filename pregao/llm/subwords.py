@@ -15,8 +15,8 @@ import os
 import re
 import struct
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -114,6 +114,15 @@ class Vocabulary:
             self.words[word] = array("i", ids).tobytes()
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
+    @cached_property
+    def spellings(self) -> dict[int, bytes]:
+        """What each id stands for, in UTF-8."""
+        return {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+
+    def decode(self, ids: Iterable[int]) -> bytes:
+        """The text of ids in UTF-8, with plain spaces."""
+        return b"".join(map(self.spellings.__getitem__, ids)).replace(SPACE.encode(), b" ")
+
     def matrix(self, text: str, size: int) -> np.ndarray:
         """Best scores from offset i after the chunk's start to offset j after its end, at `size`; text goes on beyond it."""
         width = self.longest
@@ -159,9 +168,11 @@ def crossings(matrices: list[np.ndarray]) -> list[int]:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataFrame:
-    """(doc_id, chunk, ids) for every chunk of every text of `docs` (doc_id, text).
+    """(doc_id, chunk, ids, restored) for every chunk of every text of `docs` (doc_id, text).
 
-    A text's ids are those of its chunks in order. Null and empty texts give
+    A text's ids are those of its chunks in order. Each chunk is decoded again;
+    restored says whether that gave the same text, which fails only where a
+    text holds the vocabulary's own sign for a space. Null and empty texts give
     one chunk without ids. A doc_id may be null or repeated; each row gives chunks of its own. A text starts with an implied space, as the
     format has it; among equally good segmentations any may be chosen.
     """
@@ -190,7 +201,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataF
                 found = [vocabulary.encode(t[a:b].replace(" ", SPACE)) for t, a, b in zip(texts, starts, ends)]
                 bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("chunk"), ids], ["doc_id", "chunk", "ids"])
+                restored = pa.array([vocabulary.decode(i.tolist()) == t[a:b].encode() for i, t, a, b in zip(found, texts, starts, ends)], pa.bool_())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("chunk"), ids, restored], ["doc_id", "chunk", "ids", "restored"])
 
     def traced(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("chunk")
@@ -204,19 +216,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataF
     # A text is at most 2 GB, so its matrices take some hundred megabytes at most.
     found = scored.groupBy("row_key").applyInPandas(traced, "row_key long, chunk int, enter int, leave int")
     joined = parts.join(found, ["row_key", "chunk"]).select("doc_id", "chunk", "text", "enter", (F.col("size") + F.col("leave")).cast("int").alias("end"))
-    return short.union(joined).mapInArrow(encoded, f"doc_id {id_type}, chunk int, ids array<int>")
+    return short.union(joined).mapInArrow(encoded, f"doc_id {id_type}, chunk int, ids array<int>, restored boolean")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, chunk, text): the text of each chunk's ids, without the implied space at the start of a text."""
-    names = {i: p for p, (i, _) in vocabulary.pieces.items()}
-    values = {i: b for b, i in enumerate(vocabulary.byte_ids)}
-
-    def text_of(ids: list[int]) -> str:
-        return b"".join(bytes([values[i]]) if i in values else names[i].encode("utf-8") for i in ids).decode("utf-8", "replace").replace(SPACE, " ")
 
     @F.pandas_udf("string")
     def of(ids: pd.Series, chunks: pd.Series) -> pd.Series:
-        return pd.Series([text_of(i)[int(c == 0):] for i, c in zip(ids, chunks)], dtype=object)
+        return pd.Series([vocabulary.decode(i).decode("utf-8", "replace")[int(c == 0):] for i, c in zip(ids, chunks)], dtype=object)
 
     return encoded.select("doc_id", "chunk", of("ids", "chunk").alias("text"))
