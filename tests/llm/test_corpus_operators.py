@@ -86,8 +86,10 @@ def test_packing_keeps_every_piece(spark):
     plan = packing.pack(docs, 10).toPandas()
     assert sorted(plan.length) == [0, 0, 1, 3, 3, 5, 10, 10] and (plan.groupby("bin_id").length.sum() <= 10).all()
     assert packing.pack(docs.limit(0), 10).count() == 0
-    texts = packing.sequences(docs.limit(1), packing.pack(docs.limit(1), 10)).orderBy("start").collect()
-    assert "".join(r.text for r in texts) == rows[0][1]
+    once = documents(spark, [(1, "é\n😀 " * 6 + "end", "a"), (2, None, "a"), (3, "abcdefghij", None), (None, "z", "b")])
+    texts = packing.sequences(once, packing.pack(once.withColumn("length", F.length("text")).withColumn("copies", F.col("text")), 10), 10).orderBy("start").collect()
+    assert {i: "".join(r.text for r in texts if r.doc_id == i) for i in (1, 2, 3, None)} == {r.doc_id: r.text or "" for r in once.collect()}
+    assert all(len(r.text) == r.length for r in texts) and len(texts) == 6
 
 
 def test_near_copies_of_other_sources_are_packed_apart(spark):
@@ -164,6 +166,8 @@ def test_encoded_texts_come_back(spark):
     encoded = subwords.encode(documents(spark, rows), vocabulary, chunk=100)
     found = subwords.decode(encoded, vocabulary).orderBy("doc_id", "chunk").collect()
     assert {i: "".join(r.text for r in found if r.doc_id == i) for i in range(1, 6)} == {i: t or "" for i, t, _ in rows}
+    assert all(r.restored for r in encoded.collect())
+    assert [r.restored for r in subwords.encode(documents(spark, [(1, "a▁b", "a")]), vocabulary).collect()] == [False]
     # Rows without an id and with the same one keep their long texts.
     odd = subwords.encode(documents(spark, [(None, "z" * 250, "a"), (7, "v" * 250, "a"), (7, "w" * 250, "a")]), vocabulary, chunk=100)
     pieces = [(r.doc_id, r.chunk, r.text) for r in subwords.decode(odd, vocabulary).collect()]

@@ -67,6 +67,14 @@ def test_anchored_kinds_and_masking():
     assert private_data.masked(None) is None and private_data.masked("") == "" and private_data.spans(None) == []
 
 
+def test_private_data_in_texts_that_repeat_an_anchor():
+    # Made-up texts: reading each scheme or name to the end of the run anew would take hours.
+    for anchor in ("http://", "token=", "account:", "a@", "1.", "+1"):
+        assert [s for s in private_data.spans(anchor * 200_000) if s[0] in ("url", "secret")] == []
+    text = "http://a.example/http://b.example/?id=7 token=short,secret=token=abc1defg"
+    assert [text[a:b] for k, a, b in private_data.spans(text) if k in ("url", "secret")] == ["http://a.example/http://b.example/?id=7", "token=abc1defg"]
+
+
 PAGE = (
     "<html><head><title>No</title><style>p{}</style><script>var t='</p>'</script></head><body><nav><a href=/>menu</a></nav>"
     "<div class='ad'>buy</div>{}<section id=comments><p>reader says a lot of words here, really a lot of them</p></section><footer>&copy; me</footer>"
@@ -150,6 +158,12 @@ def test_tag_probabilities_equal_those_over_all_taggings():
         assert np.allclose(tagged[start:start + n], weights[:, 1] / weights.sum(1))
 
 
+def test_toxic_words_are_found_at_their_places():
+    # made-up word; lower-casing the whole text would split its first word in two
+    for text in ("İstanbul is zorgblat today", "Istanbul is ZORGBLAT today"):
+        assert toxicity._words(text)[2] == "zorgblat" and len(toxicity._words(text)) == len(toxicity.WORD.findall(text)) == 4
+
+
 def test_levels_are_looked_up_at_the_values_they_were_fitted_to():
     model = quality.QualityModel(np.zeros(1), np.ones(1), np.zeros((1, 1)), np.zeros(1), np.array([0.5004, 0.0]), np.array([0.5, 0.9]), np.array([0.1, 0.8]))
     assert list(model.probability(np.zeros((1, 1)))) == [0.1]
