@@ -69,6 +69,8 @@ class MatchRegex(Rule):
 
 @dataclass(frozen=True)
 class Between(Rule):
+    """Numbers inside an inclusive range. The whole text must be the number: with white space around it, it is unexpected."""
+
     min_value: float | None = None
     max_value: float | None = None
     name = "expect_column_values_to_be_between"

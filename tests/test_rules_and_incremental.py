@@ -144,3 +144,9 @@ def test_stopped_run_leaves_nothing_visible_and_month_by_month_equals_one_run(sp
     got = sorted(tuple(r) for r in I.read_silver(spark, stepwise.root).collect())
     assert got == expected
     assert len(expected) == 6
+
+
+def test_numbers_with_outer_white_space_are_unexpected(spark):
+    df = spark.createDataFrame([("5",), ("5.0",), ("1e1",), (" 5",), ("5 ",), ("",), ("NaN",), ("11",), (None,)], "v string")
+    found = rules.evaluate(df, [rules.Between("v", min_value=0, max_value=10)]).first()
+    assert (found.element_count, found.missing_count, found.unexpected_count, found.success) == (9, 1, 5, False)
