@@ -88,6 +88,13 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
     return pd.concat(out, ignore_index=True)
 
 
+def _different(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows without repetitions. All rows of an id are in one block, so none is elsewhere."""
+    if rows.vec_id.is_unique:
+        return rows
+    return rows[~pd.DataFrame({"vec_id": rows.vec_id, "v": [v.tobytes() for v in rows.v]}, index=rows.index).duplicated()]
+
+
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, certainty: float = 0.98) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k rows of largest inner product, the query itself left out.
 
@@ -96,7 +103,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, certainty: float = 0
     of all blocks are merged. `certainty` is the probability, for each
     neighbour, that the search does not stop before it. Vectors that are null,
     zero, or have null or non-finite components take no part; vectors of
-    different length never meet.
+    different length never meet. Rows with the same id and vector count once.
     """
     vector = F.col("embedding").cast("array<double>")
     points = stored(rows.select("vec_id", vector.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")).where(usable(vector)))
@@ -114,6 +121,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, certainty: float = 0
     def searched(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
+        left, right = _different(left), _different(right)
         return search(left.vec_id.to_numpy(), np.stack(left.v), right.vec_id.to_numpy(), np.stack(right.v), k, longest, certainty)
 
     keys = ["dimensions", "row_block", "query_block"]

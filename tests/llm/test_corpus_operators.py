@@ -80,6 +80,13 @@ def test_nearest_neighbours_reach_their_recall(spark, monkeypatch):
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_take_one_place_among_neighbours(spark):
+    vectors = np.random.default_rng(5).normal(size=(60, 8))
+    once = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = [sorted(map(tuple, neighbours.nearest(rows, F.col("vec_id") % 20 == 0, 5).collect())) for rows in (once, once.union(once).union(once))]
+    assert found[0] == found[1] and len(found[0]) == 15
+
+
 def test_packing_keeps_every_piece(spark):
     rows = [(1, "x" * 25, "a"), (2, None, "a"), (3, "", None), (4, "abc", "b"), (4, "abc", "b"), (None, "z", "b")]
     docs = documents(spark, rows).withColumn("length", F.length("text")).withColumn("copies", F.col("text"))
