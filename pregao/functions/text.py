@@ -6,6 +6,10 @@ because records arrive padded with tabs, line breaks and no-break spaces.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +47,27 @@ def bounded_text(c: Column, n: int | None = None) -> Column:
 def like_escape_backslash(term: str) -> str:
     """Make a search term safe for LIKE: a backslash is literal, % and _ stay wildcards."""
     return term.replace("\\", "\\\\")
+
+
+@cache
+def _accented() -> tuple[str, str]:
+    """Letters with accents in lower case, and the same letters without."""
+    accented, plain = [], []
+    for c in map(chr, range(0x80, sys.maxunicode + 1)):
+        parts = unicodedata.normalize("NFD", c)
+        if len(parts) > 1 and c == c.lower():
+            base = [p for p in parts if unicodedata.category(p) != "Mn"]
+            if len(base) == 1 and base[0].isalpha():
+                accented.append(c)
+                plain.append(base[0])
+    return "".join(accented), "".join(plain)
+
+
+def without_accents(c: Column) -> Column:
+    """Lower-case text without accents, be they part of a letter or characters of their own."""
+    return F.regexp_replace(F.translate(F.lower(c), *_accented()), r"\p{Mn}+", "")
+
+
+def words(c: Column) -> Column:
+    """The longest runs of letters and digits of a text, in lower case and without accents; none for a null text."""
+    return F.regexp_extract_all(without_accents(F.coalesce(c, F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))

@@ -16,8 +16,10 @@ from pregao.operators import rules
 from pregao.plans import analytics as A
 from pregao.plans import audits
 from pregao.plans import charts as C
+from pregao.plans import current as N
 from pregao.plans import exploration as X
 from pregao.plans import incremental as I
+from pregao.plans import name_search as NS
 from pregao.plans import profiling as P
 from pregao.plans import validation as V
 from pregao.plans import raw as R
@@ -95,6 +97,11 @@ def star(spark: SparkSession, folder: str) -> G.Star:
     )
 
 
+def _stored_names(spark: SparkSession, folder: str) -> str:
+    """Index the star's names once per snapshot of its inputs; returns the folder the index is in."""
+    return built_once(spark, "names", snapshot_key(spark, folder, STAR_INPUTS), lambda out: NS.write_index(star(spark, folder), out))
+
+
 # raw layer
 
 
@@ -264,11 +271,11 @@ def buyer_root_concentration(spark, folder):
 
 
 def search_buyer(spark, folder):
-    return A.search_buyer(star(spark, folder), "saúde")
+    return A.search_buyer(NS.narrowed(star(spark, folder), _stored_names(spark, folder), "buyers", "saúde"), "saúde")
 
 
 def search_supplier(spark, folder):
-    return A.search_supplier(star(spark, folder), "comercio")
+    return A.search_supplier(NS.narrowed(star(spark, folder), _stored_names(spark, folder), "suppliers", "comercio"), "comercio")
 
 
 def named_metrics(spark, folder):
@@ -507,6 +514,18 @@ def contract_versions(spark, folder):
     return audits.contract_versions(silver_lineage(spark, folder))
 
 
+def supplier_groups(spark, folder):
+    return N.supplier_groups(silver_lineage(spark, folder))
+
+
+def commitment_schedule(spark, folder):
+    return N.commitment_schedule(silver_lineage(spark, folder))
+
+
+def object_search(spark, folder):
+    return N.object_search(silver_lineage(spark, folder))
+
+
 def star_snapshot_by_month(spark, folder):
     """Facts and names as they stood after the last month of the load log."""
     t = inputs(spark, folder)
