@@ -20,6 +20,7 @@ from pregao.plans import current as N
 from pregao.plans import exploration as X
 from pregao.plans import incremental as I
 from pregao.plans import name_search as NS
+from pregao.plans import nightly
 from pregao.plans import profiling as P
 from pregao.plans import validation as V
 from pregao.plans import raw as R
@@ -503,6 +504,15 @@ def late_month_refresh(spark, folder):
     return I.late_month_refresh(t.contratos_bronze, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold, wh)
 
 
+def nightly_update(spark, folder):
+    """Load what the log lacks or what was collected again since, into a fresh warehouse beside the logged loads."""
+    t = inputs(spark, folder)
+    return nightly.nightly_update(
+        t.contratos_bronze, t.manifestos, t.carregamentos, t.modalidades_gold, t.orgaos_gold, t.fornecedores_gold,
+        _warehouse(spark, "nightly"), held=silver_lineage(spark, folder),
+    )
+
+
 # audits
 
 

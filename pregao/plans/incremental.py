@@ -336,6 +336,14 @@ def _accepted_months(req: DataFrame, contrib: DataFrame, months: list[str]) -> s
         accepted = new
 
 
+def write_dims(warehouse: Warehouse, dims: dict[str, DataFrame], run_ts: dt.datetime = DEFAULT_RUN_TS) -> None:
+    """Write new versions of whole dimensions, then log them together."""
+    carga = warehouse.new_carga()
+    for name, df in dims.items():
+        write_parquet(df, warehouse.path("dims", name, f"carga={carga}"), mode="overwrite")
+    warehouse.append_log(warehouse.spark.createDataFrame([(f"dim:{n}", "", carga, run_ts, None) for n in dims], LOG_SCHEMA))
+
+
 def write_facts(warehouse: Warehouse, fact: DataFrame, months: list[str], run_ts: dt.datetime = DEFAULT_RUN_TS) -> None:
     """Write the facts of the given months, replacing earlier ones, and renew the months' summaries from what was written."""
     write_months(warehouse, "fato_contratos", "gold", fact, months, run_ts)
@@ -400,14 +408,7 @@ def gold_incremental_load(
             "dim_tempo": G.dim_calendar_extend(calendar0, G.fact_rows(sl_ok)),
             "chaves": G.first_months(keys.where(F.col("mes").isin(accepted)), index),
         }
-        carga = warehouse.new_carga()
-        for name, df in dims.items():
-            write_parquet(df, warehouse.path("dims", name, f"carga={carga}"), mode="overwrite")
-        warehouse.append_log(
-            spark.createDataFrame(
-                [(f"dim:{n}", "", carga, run_ts, None) for n in dims], LOG_SCHEMA
-            )
-        )
+        write_dims(warehouse, dims, run_ts)
         write_facts(warehouse, fact_ok, accepted, run_ts)
     return warehouse.read_months("gold", "fato_contratos", FACT_SCHEMA).where(F.col("ano_mes_coleta").isin(accepted))
 
@@ -440,7 +441,6 @@ def late_month_refresh(
     refreshed = silver_now.where(F.col("ano_mes_coleta").isin(months))
     fact = G.fact_contracts(refreshed, run_ts, label)
     calendar = warehouse.read_dim("dim_tempo", None) or G.dim_calendar(spark)
-    carga = warehouse.new_carga()
     dims = {
         "dim_tempo": G.dim_calendar_extend(calendar, G.fact_rows(refreshed)),
         "chaves": G.first_months(G.month_keys(silver_now), G.stored_keys(calendar, stored_types, stored_buyers, stored_suppliers)),
@@ -449,8 +449,6 @@ def late_month_refresh(
         "dim_orgaos": G.dim_buyer(silver_now, stored_buyers),
         "dim_fornecedores": G.dim_supplier(silver_now, stored_suppliers),
     }
-    for name, df in dims.items():
-        write_parquet(df, warehouse.path("dims", name, f"carga={carga}"), mode="overwrite")
-    warehouse.append_log(spark.createDataFrame([(f"dim:{n}", "", carga, run_ts, None) for n in dims], LOG_SCHEMA))
+    write_dims(warehouse, dims, run_ts)
     write_facts(warehouse, fact, months, run_ts)
     return warehouse.read_months("gold", "fato_contratos", FACT_SCHEMA).where(F.col("ano_mes_coleta").isin(months))
