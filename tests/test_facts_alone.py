@@ -16,3 +16,8 @@ def test_facts_are_built_without_dimensions(spark, tmp_path):
     assert [(r.id_contrato, r.id_contrato_pncp, str(r.data_assinatura)) for r in found] == [
         (202401_000000001 + i, f"c{i}", "2024-01-05") for i in range(3)
     ]
+
+
+def test_seasonality_reads_facts_only(spark, tmp_path):
+    found = jobs.seasonality_all_values(spark, folder_of_raw_records(spark, tmp_path)).collect()
+    assert [tuple(r) for r in found] == [(2024, 1, 6.0, 3)]
