@@ -27,6 +27,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.select(*merged, *[joined[c] if c in right.columns else left[c] for c in rest])
 
 
+def join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join on a key that many rows lack: these rows match nothing and are spread by another column instead of meeting in one task."""
+    spread = F.when(F.col(key).isNull(), F.xxhash64(spread_by)).otherwise(F.xxhash64(key))
+    return left.withColumn("_spread", spread).join(right.withColumn("_spread", F.xxhash64(key)), [key, "_spread"], "left").drop("_spread")
+
+
 #: Rows of keys and numbers that every executor can hold (some 10 MB).
 FEW_ROWS = 100_000
 

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pregao.operators.joins import join_spreading_nulls
 from pregao.operators.quantiles import exact_quantiles
 from pregao.plans.star import Star, dim_buyer, dim_calendar, dim_calendar_extend, dim_contract_type, dim_status, dim_supplier
 
@@ -116,10 +117,10 @@ def star_as_of(fact: DataFrame, silver: DataFrame, loads: DataFrame, types: Data
 
 def facts_with_names(star: Star) -> DataFrame:
     """Every fact row with the names that the star's dimensions hold for its keys; nulls where a key is null or unknown."""
-    named = (
-        star.fact.join(star.types, "id_modalidade", "left").join(star.statuses, "id_situacao", "left")
-        .join(star.buyers, "orgao_entidade_id", "left").join(star.suppliers.drop("ni_fornecedor"), "cnpj_contratada", "left")
-    )
+    # Types and statuses are small code lists with a few very frequent ids, so the facts aren't gathered by them.
+    named = star.fact.join(F.broadcast(star.types), "id_modalidade", "left").join(F.broadcast(star.statuses), "id_situacao", "left")
+    named = join_spreading_nulls(named, star.buyers, "orgao_entidade_id", "id_contrato")
+    named = join_spreading_nulls(named, star.suppliers.drop("ni_fornecedor"), "cnpj_contratada", "id_contrato")
     return named.select(
         *star.fact.columns, "nome_orgao", "codigo_unidade", "nome_unidade", "nome_contratada", "nome_razao_social", "nome_modalidade", "nome_situacao"
     )
