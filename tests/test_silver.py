@@ -93,3 +93,18 @@ def test_recent_months_scan(spark):
     assert sorted(r.mes_coleta for r in R.recent_months_scan(df, 2).collect()) == ["2024_02", "2024_03", "2024_03"]
     assert R.recent_months_scan(df, None).count() == 4
     assert R.recent_months_scan(df, 10).count() == 4
+
+
+def test_only_repeated_ids_leave_their_partition(spark):
+    rows = [record(posicao=i, numeroControlePNCP=f"c{i}") for i in range(8)]
+    rows += [record(pagina=2, numeroControlePNCP="c0"), record("2024_02", numeroControlePNCP="c1"), record(pagina=3), record(pagina=4), record(pagina=4)]
+    flat = R.flatten_records(raw_frame(spark, rows)).withColumn("_read", F.spark_partition_id())
+
+    def places(df):
+        return sorted((r.mes_coleta, r.id or "", r.pagina, r.posicao) for r in df.collect())
+
+    found = S.first_copies_of_stored(flat)
+    assert places(found) == places(S.dedup_keep_first(flat)) == places(S.first_copies_of_stored(flat, most_repeated=0))
+    assert len(places(found)) == 10
+    unique = found.where("id NOT IN ('c0')").withColumn("_now", F.spark_partition_id()).collect()
+    assert len(unique) == 8 and all(r._now == r._read for r in unique)
