@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pregao.functions.text import words
+from pregao.functions.text import accented_words, words, words_starting_like
 from pregao.operators.picks import keep_first
 from pregao.plans.star import fact_rows
 from pregao.session import checkpointed
@@ -83,9 +83,10 @@ def object_search(silver: DataFrame, termos: str = DEFAULT_WORDS, n: int = 50) -
         raise ValueError(f"n must be in [1, 500], got {n}")
     terms = sorted(set(silver.sparkSession.range(1).select(words(F.lit(termos))).first()[0]))
     place = ["id", "ano_mes_coleta", "pagina", "posicao"]
-    read = silver.where("id <> ''").select(*place, words(F.col("objeto_contrato")).alias("_all"))
-    found = F.array(*[F.size("_all") - F.size(F.array_remove("_all", t)) for t in terms]).cast("array<int>")
-    counted = checkpointed(_newest(read.select(*place, F.size("_all").alias("_words"), found.alias("_found"))))
+    read = silver.where("id <> ''").select(*place, accented_words(F.col("objeto_contrato")).alias("_all"))
+    read = read.select(*place, F.size("_all").alias("_words"), words_starting_like(F.col("_all"), terms).alias("_like"))
+    found = F.array(*[F.size("_like") - F.size(F.array_remove("_like", t)) for t in terms]).cast("array<int>")
+    counted = checkpointed(_newest(read.select(*place, "_words", found.alias("_found"))))
     total = counted.agg(F.count("*"), F.avg("_words"), *[F.count_if(F.col("_found")[i] > 0) for i in range(len(terms))]).first()
     matching = counted.where(F.exists("_found", lambda f: f > 0)).withColumn("pontos", _relevance(len(terms), total[0], total[1] or 1.0, list(total[2:])))
     best = matching.orderBy(F.col("pontos").desc(), "id").limit(n)

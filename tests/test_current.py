@@ -4,7 +4,9 @@ import math
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from pregao.functions.text import accented_words, words, words_starting_like
 from pregao.plans import current
 from pregao.plans.silver import silver_with_lineage
 from tests.rows import raw_frame, record
@@ -69,3 +71,13 @@ def test_descriptions_are_ranked_by_their_words(spark):
     assert current.object_search(silver.where("false")).collect() == []
     with pytest.raises(ValueError):
         current.object_search(silver, "mesa", 0)
+
+
+def test_words_that_start_like_a_term_are_those_of_the_whole_text(spark):
+    texts = ["Oxigênio, OXIGÊNIO e óleo", " ́ombro ó́x-2ª via", "İlha ônibus ́", "", None]
+    found = accented_words(F.col("t"))
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        words(F.col("t")).alias("all"), F.size(found).alias("n"), words_starting_like(found, ["oxigenio", "2"]).alias("like")
+    ).collect()
+    assert [(r.n, r.like) for r in rows] == [(len(r.all), [w for w in r.all if w[0] in "o2"]) for r in rows]
+    assert rows[0].like == ["oxigenio", "oxigenio", "oleo"]
