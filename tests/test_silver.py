@@ -108,3 +108,13 @@ def test_only_repeated_ids_leave_their_partition(spark):
     assert len(places(found)) == 10
     unique = found.where("id NOT IN ('c0')").withColumn("_now", F.spark_partition_id()).collect()
     assert len(unique) == 8 and all(r._now == r._read for r in unique)
+
+
+def test_the_value_cap_is_checked_before_records_are_cleaned(spark):
+    values = [" 10000000000 ", " 10000000000.01", "1e11", "1e999", "NaN", None, "-5"]
+    raw = raw_frame(spark, [record(posicao=i, numeroControlePNCP=f"c{i}", valorGlobal=v) for i, v in enumerate(values)])
+    cleaned = S.clean_first_copies(R.flatten_records(raw))
+    assert {r.id: r.valor_global for r in cleaned.collect()} == {"c0": 1e10, "c3": 0.0, "c4": 0.0, "c5": 0.0, "c6": -5.0}
+    # A filter on the cleaned value would repeat its cleaning, missing tokens included.
+    filters = [line for line in cleaned._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("None" in line for line in filters)
